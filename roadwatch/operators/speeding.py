@@ -51,14 +51,15 @@ def _check_segments(start_segment: int, end_segment: int) -> tuple[int, int]:
 
 
 def eastbound_range_reports(reports: DataFrame, start_segment: int, end_segment: int,
-                            direction: int = EASTBOUND) -> DataFrame:
+                            direction: int = EASTBOUND, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reports heading ``direction`` with ``start_segment <= seg <= end_segment``.
 
     Rows with a null among the columns the report reads are dropped.  A
-    range with its start above its end keeps nothing.
+    range with its start above its end keeps nothing.  ``keep`` names
+    further columns to carry along.
     """
     start_segment, end_segment = _check_segments(start_segment, end_segment)
-    return (reports.select(*SPEEDING_COLUMNS).dropna()
+    return (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
             .filter((F.col("dir") == int(direction))
                     & (F.col("seg") >= start_segment) & (F.col("seg") <= end_segment)))
 
@@ -128,7 +129,7 @@ def invalid_speed_checks(checks: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def _reports_per_check(reports: DataFrame, checks: DataFrame) -> DataFrame:
+def reports_per_check(reports: DataFrame, checks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each eastbound report with every valid check whose range holds its segment.
 
     When the checks' ranges are narrow (the usual case), each check is
@@ -136,7 +137,7 @@ def _reports_per_check(reports: DataFrame, checks: DataFrame) -> DataFrame:
     Spark broadcasts once it has measured the expanded side, and shuffles
     otherwise.  Very wide ranges fall back to a range join.
     """
-    eastbound = (reports.select(*SPEEDING_COLUMNS).dropna()
+    eastbound = (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
                  .filter(F.col("dir") == EASTBOUND))
     ranged = checks.filter(F.col("start_segment") <= F.col("end_segment"))
     span = ranged.agg(F.sum(F.col("end_segment").cast("long")
@@ -157,7 +158,7 @@ def speeding_vehicles_by_check(reports: DataFrame, checks: DataFrame) -> DataFra
     Each check brings its own window length, segment range and limit.
     Columns: check_id, first_time, xway, n_vehicles, vids.
     """
-    paired = _reports_per_check(reports, valid_speed_checks(checks))
+    paired = reports_per_check(reports, valid_speed_checks(checks))
     per_vehicle = vehicle_window_aggregate(
         paired, F.col("window_seconds"), keys=("check_id", "window_seconds", "speed_limit"))
     rows = per_vehicle.filter(above_limit(F.col("speed_limit")))

@@ -27,29 +27,39 @@ VEHICLE_WINDOW_SPEED_COLUMNS = ("window_start", "vid", "first_time", "xway", "n_
                                 "speed_sum", "avg_speed", "avg_speed_trunc")
 
 
-def vehicle_window_aggregate(reports: DataFrame, window_seconds: int | Column = HOUR_SECONDS,
-                             keys: tuple[str, ...] = ()) -> DataFrame:
-    """Group reports by ``keys``, window and vehicle.
+def vehicle_partials(reports: DataFrame, window_seconds: int | Column = HOUR_SECONDS,
+                     keys: tuple[str, ...] = (), weight: str | None = None) -> DataFrame:
+    """Mergeable per-vehicle aggregates: n_reports, speed_sum and first_key.
 
-    ``reports`` must already be filtered and free of nulls in the columns it
-    reads.  ``window_seconds`` is a length or a per-row column.  Returns
-    ``keys``, ``window_start``, ``vid``, ``first_time``, ``xway``,
-    ``n_reports``, ``speed_sum``, ``avg_speed`` (exact) and
-    ``avg_speed_trunc`` (rounded toward zero; null for a decimal speed sum).
+    ``weight`` names a column counting how many identical reports a row
+    stands for (copies collapsed upstream); without it each row is one
+    report.  Partials with the same keys, window and vehicle merge with
+    :func:`merge_vehicle_partials`.
     """
     if not isinstance(window_seconds, Column):
         window_seconds = check_window_seconds(window_seconds)
-    start = window_start(F.col("time"), window_seconds)
-    grouped = (reports
-               .withColumn("window_start", start)
-               .groupBy(*keys, "window_start", "vid")
-               .agg(F.count(F.lit(1)).alias("n_reports"),
-                    F.sum("speed").alias("speed_sum"),
-                    F.min(first_report_key(F.col("time"), F.col("window_start"),
-                                           F.col("xway"))).alias("first_key")))
-    integral = dict(grouped.dtypes)["speed_sum"] in ("bigint", "int")
+    n = F.col(weight) if weight else F.lit(1)
+    return (reports
+            .withColumn("window_start", window_start(F.col("time"), window_seconds))
+            .groupBy(*keys, "window_start", "vid")
+            .agg(F.sum(n).cast("long").alias("n_reports"),
+                 F.sum(F.col("speed") * n).alias("speed_sum"),
+                 F.min(first_report_key(F.col("time"), F.col("window_start"),
+                                        F.col("xway"))).alias("first_key")))
+
+
+def merge_vehicle_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Combine partial rows of the same keys, window and vehicle."""
+    return (partials.groupBy(*keys, "window_start", "vid")
+            .agg(F.sum("n_reports").alias("n_reports"), F.sum("speed_sum").alias("speed_sum"),
+                 F.min("first_key").alias("first_key")))
+
+
+def finish_vehicle_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Turn merged partials into first_time, xway and the two averages."""
+    integral = dict(partials.dtypes)["speed_sum"] in ("bigint", "int")
     trunc = F.expr("speed_sum div n_reports") if integral else F.lit(None).cast("bigint")
-    return grouped.select(
+    return partials.select(
         *keys,
         "window_start", "vid",
         first_time_of(F.col("first_key"), F.col("window_start")).alias("first_time"),
@@ -59,6 +69,19 @@ def vehicle_window_aggregate(reports: DataFrame, window_seconds: int | Column =
         trunc.alias("avg_speed_trunc"))
 
 
+def vehicle_window_aggregate(reports: DataFrame, window_seconds: int | Column = HOUR_SECONDS,
+                             keys: tuple[str, ...] = ()) -> DataFrame:
+    """Group reports by ``keys``, window and vehicle.
+
+    ``reports`` must already be filtered and free of nulls in the columns it
+    reads.  ``window_seconds`` is a length or a per-row column.  Returns
+    ``keys``, ``window_start``, ``vid``, ``first_time``, ``xway``,
+    ``n_reports``, ``speed_sum``, ``avg_speed`` (exact) and
+    ``avg_speed_trunc`` (rounded toward zero; null for a decimal speed sum).
+    """
+    return finish_vehicle_partials(vehicle_partials(reports, window_seconds, keys), keys)
+
+
 def vehicle_window_speed(reports: DataFrame, window_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Per window and vehicle over all reports with time, vid, speed and xway set.
 
