@@ -43,12 +43,12 @@ FLUSH_BATCH_ID = (1 << 62)
 END_OF_TIME = (1 << 62)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
@@ -93,7 +93,7 @@ class WindowedStreamJob:
         """Largest time seen before ``batch_id``: a number, or per key a DataFrame."""
         path = self.paths(state_dir)["progress"]
         keys = list(self.lateness_keys)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             return None
         seen = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
         if keys:
@@ -119,11 +119,11 @@ class WindowedStreamJob:
                   .checkpoint(eager=True))
 
         partials = self.partial(tagged.filter(~F.col("late")))
-        _write_batch(partials.withColumn("batch_id", F.lit(batch_id)), paths["partials"],
+        write_batch(partials.withColumn("batch_id", F.lit(batch_id)), paths["partials"],
                      ("window_end", "batch_id"))
         late = tagged.agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0))
                           .alias("n_late")).withColumn("batch_id", F.lit(batch_id))
-        _write_batch(late, paths["late"], ("batch_id",))
+        write_batch(late, paths["late"], ("batch_id",))
 
         new_max = tagged.groupBy(*keys).agg(F.max("time").alias("batch_max"))
         if keys:
@@ -133,7 +133,7 @@ class WindowedStreamJob:
             bounds = new_max.withColumn("carried_max", F.lit(carried).cast("long"))
         bounds = bounds.withColumn("max_time", F.greatest("batch_max", "carried_max"))
         self._emit_closed(spark, state_dir, batch_id, bounds)
-        _write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
+        write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
                      paths["progress"], ("batch_id",))
 
     def _emit_closed(self, spark: SparkSession, state_dir: str, batch_id: int,
@@ -144,7 +144,7 @@ class WindowedStreamJob:
         closing now have ``carried_max < window_end <= max_time``.
         """
         paths = self.paths(state_dir)
-        if not _exists(spark, paths["partials"]):
+        if not path_exists(spark, paths["partials"]):
             return
         keys = list(self.lateness_keys)
         limits = bounds.select(*keys, F.coalesce("carried_max", F.lit(-END_OF_TIME)).alias("low"),
@@ -163,7 +163,7 @@ class WindowedStreamJob:
                         .drop("low", "high"))
         closed = self.merge(partials.drop("batch_id"))
         for name, out in self.emit(closed).items():
-            _write_batch(out.withColumn("batch_id", F.lit(batch_id)),
+            write_batch(out.withColumn("batch_id", F.lit(batch_id)),
                          os.path.join(paths["outputs"], name), ("batch_id",))
 
     def flush(self, spark: SparkSession, state_dir: str) -> None:
@@ -173,13 +173,13 @@ class WindowedStreamJob:
         """
         paths = self.paths(state_dir)
         keys = list(self.lateness_keys)
-        if not _exists(spark, paths["progress"]):
+        if not path_exists(spark, paths["progress"]):
             return
         seen = spark.read.parquet(paths["progress"]).filter(F.col("batch_id") < FLUSH_BATCH_ID)
         bounds = (seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
                   .withColumn("max_time", F.lit(END_OF_TIME).cast("long")))
         self._emit_closed(spark, state_dir, FLUSH_BATCH_ID, bounds)
-        _write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
+        write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
                      paths["progress"], ("batch_id",))
 
     # ---------------------------------------------------------------- running
@@ -205,13 +205,13 @@ class WindowedStreamJob:
     def output(self, spark: SparkSession, state_dir: str, name: str, schema) -> DataFrame:
         """Everything emitted so far to output ``name`` (without its batch id)."""
         path = os.path.join(self.paths(state_dir)["outputs"], name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
         return spark.read.parquet(path).select(*schema.fieldNames())
 
     def late_count(self, spark: SparkSession, state_dir: str) -> int:
         """Number of late (dropped) reports so far."""
         path = self.paths(state_dir)["late"]
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             return 0
         return spark.read.parquet(path).agg(F.sum("n_late")).first()[0] or 0
