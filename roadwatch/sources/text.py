@@ -133,3 +133,30 @@ def rejected_files(parsed: DataFrame, status: DataFrame) -> DataFrame:
     bad_lines = parsed.filter(F.col("problem").isNotNull()).select(
         "file_name", "line_no", F.col("bad_value").alias("value"), "problem")
     return first_bad.join(bad_lines, ["file_name", "line_no"], "left")
+
+
+# ---------------------------------------------------------------- whole files
+
+def file_lines(content: Column) -> Column:
+    """The lines of a whole file's text, as the line reader would split them.
+
+    One final line feed ends the last line rather than starting an empty
+    one; a carriage return before it stays part of the line.
+    """
+    return F.split(F.regexp_replace(content, r"\n\z", ""), "\n", -1)
+
+
+def line_is_readable(line: Column, rule: LineRule) -> Column:
+    """True when ``line`` has enough fields and every field ``rule`` reads is valid."""
+    fields = split_fields(line)
+    ok = F.size(fields) >= rule.min_fields
+    for _, index, parse_type, _ in rule.integer_fields:
+        ok = ok & strict_integer(field_text(fields, index), parse_type).isNotNull()
+    for _, index in rule.decimal_fields:
+        ok = ok & strict_decimal(field_text(fields, index)).isNotNull()
+    return ok
+
+
+def first_unreadable_line(lines: Column, rule: LineRule) -> Column:
+    """1-based number of the first line ``rule`` cannot read, or 0 when all are readable."""
+    return F.array_position(F.transform(lines, lambda line: ~line_is_readable(line, rule)), True)
