@@ -28,9 +28,11 @@ SPEEDING_COLUMNS = ("time", "vid", "speed", "xway", "dir", "seg")
 SPEEDING_ROW_COLUMNS = ("window_start", "vid", "xway", "first_time", "n_reports", "avg_speed")
 SPEEDING_REPORT_COLUMNS = ("first_time", "xway", "n_vehicles", "vids")
 
-# Largest number of (check, segment) pairs expanded for the equi-join of
-# reports to speed checks; wider segment ranges use a range join instead.
+# Largest number of (check, segment block) rows expanded for the join of
+# reports to speed checks; wider ranges use wider blocks.
 MAX_EXPANDED_CHECK_SEGMENTS = 1_000_000
+# Expanded check rows (about 40 bytes each) small enough to broadcast.
+BROADCAST_CHECK_BLOCKS = 100_000
 
 
 def above_limit(speed_limit) -> F.Column:
@@ -132,24 +134,38 @@ def invalid_speed_checks(checks: DataFrame) -> DataFrame:
 def reports_per_check(reports: DataFrame, checks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each eastbound report with every valid check whose range holds its segment.
 
-    When the checks' ranges are narrow (the usual case), each check is
-    expanded to one row per segment and joined on ``seg``: a hash join that
-    Spark broadcasts once it has measured the expanded side, and shuffles
-    otherwise.  Very wide ranges fall back to a range join.
+    A range join written as an equi-join: segments are cut into blocks of
+    ``block`` consecutive values, each check is expanded to the blocks its
+    range touches, each report joins the checks of its own block, and the
+    exact range test runs after the join.  ``block`` is 1 (one row per
+    check and segment) unless the ranges are so wide that the expanded side
+    would pass ``MAX_EXPANDED_CHECK_SEGMENTS`` rows; it is then widened to
+    keep that side bounded.  The expanded side is broadcast when its
+    measured size allows, and shuffled on the block otherwise.
     """
     eastbound = (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
                  .filter(F.col("dir") == EASTBOUND))
     ranged = checks.filter(F.col("start_segment") <= F.col("end_segment"))
-    span = ranged.agg(F.sum(F.col("end_segment").cast("long")
-                            - F.col("start_segment") + 1).alias("span")).first()["span"] or 0
-    check_cols = ["check_id", "window_seconds", "speed_limit"]
-    if span <= MAX_EXPANDED_CHECK_SEGMENTS:
-        per_segment = ranged.select(*check_cols, F.explode(
-            F.sequence(F.col("start_segment"), F.col("end_segment"))).alias("seg"))
-        return eastbound.join(per_segment, "seg")
-    cond = ((eastbound["seg"] >= ranged["start_segment"])
-            & (eastbound["seg"] <= ranged["end_segment"]))
-    return eastbound.join(ranged.select(*check_cols, "start_segment", "end_segment"), cond)
+    span = ranged.agg(F.sum(F.col("end_segment").cast("long") - F.col("start_segment") + 1)
+                      .alias("span")).first()["span"] or 0
+    block = max(1, -(-span // MAX_EXPANDED_CHECK_SEGMENTS))
+
+    def block_of(col: str) -> F.Column:
+        c = F.col(col).cast("long")
+        return (c - F.pmod(c, F.lit(block))) / block
+
+    per_block = ranged.select(
+        "check_id", "window_seconds", "speed_limit",
+        F.col("start_segment").alias("check_start"), F.col("end_segment").alias("check_end"),
+        F.explode(F.sequence(block_of("start_segment").cast("long"),
+                             block_of("end_segment").cast("long"))).alias("seg_block"))
+    n_blocks = per_block.count()
+    if n_blocks <= BROADCAST_CHECK_BLOCKS:
+        per_block = F.broadcast(per_block)
+    paired = (eastbound.withColumn("seg_block", block_of("seg").cast("long"))
+              .join(per_block, "seg_block")
+              .filter((F.col("seg") >= F.col("check_start")) & (F.col("seg") <= F.col("check_end"))))
+    return paired.drop("seg_block", "check_start", "check_end")
 
 
 def speeding_vehicles_by_check(reports: DataFrame, checks: DataFrame) -> DataFrame:
