@@ -218,3 +218,26 @@ UNION ALL
 SELECT 'fastest', vid, xway, avg_speed FROM hours
 QUALIFY row_number() OVER (PARTITION BY h ORDER BY avg_speed DESC, vid) = 1
 """
+
+SPEEDING_VEHICLES_LINES_SQL = f"""
+WITH {_FIELDS_SQL},
+speeds AS (
+  SELECT fields.*, CASE WHEN regexp_full_match(trim(s.f[3], ' \t\r\n'),
+                        '[+-]?(NaN|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+                   THEN TRY_CAST(trim(s.f[3], ' \t\r\n') AS DOUBLE) END AS dspeed
+  FROM fields JOIN split s USING (file_name, line_no)),
+checked AS (SELECT *, NOT (n >= 7 AND time IS NOT NULL AND vid IS NOT NULL AND dspeed IS NOT NULL
+                           AND xway IS NOT NULL AND dir IS NOT NULL AND seg IS NOT NULL) AS bad
+            FROM speeds),
+good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0),
+per_vehicle AS (
+  SELECT floor(time / 1800) AS w, vid, first(xway ORDER BY time, xway) AS xway,
+         min(time) AS first_time, sum(dspeed) / count(*) AS avg_speed
+  FROM checked JOIN good USING (file_name)
+  WHERE dir = 0 AND seg BETWEEN 44 AND 50
+  GROUP BY 1, vid)
+SELECT CAST(min(first_time) AS BIGINT) AS first_time, xway, count(*) AS n_vehicles,
+       '[ ' || string_agg(CAST(vid AS VARCHAR), ' - ' ORDER BY vid) || ' ]' AS vids
+FROM per_vehicle WHERE avg_speed > 60 AND NOT isnan(avg_speed)
+GROUP BY w, xway
+"""

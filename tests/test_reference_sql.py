@@ -13,6 +13,7 @@ import pytest
 from roadwatch.operators import arrival, exit_lanes, quality, segment_speed, speeding
 from roadwatch.operators.vehicle_speed import VEHICLE_WINDOW_SPEED_SQL
 from roadwatch.plans import ingest, reports
+from roadwatch.streaming import ingest as stream_ingest
 from roadwatch.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -45,6 +46,7 @@ CASES = {
     "ingest_reports_quarantine": (ingest.ingest_reports_quarantine,
                                   ingest.INGEST_REPORTS_QUARANTINE_SQL),
     "exit_lane_counts_lines": (ingest.exit_lane_counts_lines, ingest.EXIT_LANE_COUNTS_LINES_SQL),
+    "speeding_vehicles_lines": (ingest.speeding_vehicles_lines, ingest.SPEEDING_VEHICLES_LINES_SQL),
     "segment_speed_report_lines": (ingest.segment_speed_report_lines,
                                    ingest.SEGMENT_SPEED_REPORT_LINES_SQL),
     "exit_lane_counts_stream": (streams.exit_lane_counts_stream,
@@ -57,6 +59,8 @@ CASES = {
                                     streams.SEGMENT_SPEED_REPORT_STREAM_SQL),
     "speeding_vehicles_by_check_stream": (streams.speeding_vehicles_by_check_stream,
                                           streams.SPEEDING_VEHICLES_BY_CHECK_STREAM_SQL),
+    "ingest_reports_stream": (stream_ingest.ingest_reports_stream,
+                              ingest.INGEST_REPORTS_QUARANTINE_SQL),
 }
 
 
