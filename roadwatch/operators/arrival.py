@@ -11,7 +11,8 @@ row to one task:
 
 1. Rows with the same ``recv_seq`` are copies of one arrival; they collapse
    first (map-side), keeping their number, so even a huge group of copies
-   becomes one row.
+   becomes one row.  The collapsed arrivals are checkpointed to the shared
+   checkpoint folder, since the next steps read them several times.
 2. Arrivals are cut into contiguous ``recv_seq`` ranges of similar size,
    using approximate quantiles.
 3. Each range gets the maximum of all ranges before it, from a table with
@@ -93,6 +94,9 @@ def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col
     DataFrame of ``keys`` and ``carried_max``.
     The column is null when nothing came before.
     """
+    # Counting, cutting ranges and the running maximum each read the arrivals:
+    # checkpoint them once rather than recompute their shuffle three times.
+    rows = rows.checkpoint(eager=True)
     ranged = _arrival_ranges(rows, seq_col, arrivals_per_range)
     range_max = ranged.groupBy(*keys, "arrival_range").agg(F.max(time_col).alias("range_max"))
     earlier_ranges = Window.partitionBy(*keys).orderBy("arrival_range").rowsBetween(

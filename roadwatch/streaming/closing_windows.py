@@ -11,7 +11,7 @@ result is the same for any batching, stop and restart:
   distributed running maximum of :mod:`roadwatch.operators.arrival`,
   starting from the maximum carried over from earlier batches;
 * accepted rows are reduced to mergeable partial aggregates per window and
-  key, stored in a state folder partitioned by window end;
+  key, stored in a state folder partitioned by blocks of window ends;
 * windows whose end the stream has now passed are merged from their
   partials and emitted, once, to the outputs;
 * at the end of a finite input, :meth:`WindowedStreamJob.flush` emits the
@@ -41,6 +41,15 @@ from roadwatch.operators.arrival import collapse_copies, with_max_time_before
 FLUSH_BATCH_ID = (1 << 62)
 # Largest time: recorded by the flush, so any later arrival is late.
 END_OF_TIME = (1 << 62)
+# Partials are stored in folders by blocks of window ends this long, so that
+# finding the windows that close reads few folders without making one folder
+# per (possibly one-minute) window.
+END_BLOCK_SECONDS = 3600
+
+
+def _end_block(window_end) -> Column:
+    end = window_end if isinstance(window_end, Column) else F.lit(window_end)
+    return F.floor(end.cast("double") / END_BLOCK_SECONDS).cast("long")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -118,9 +127,10 @@ class WindowedStreamJob:
                                                  F.lit(False)))
                   .checkpoint(eager=True))
 
-        partials = self.partial(tagged.filter(~F.col("late")))
-        write_batch(partials.withColumn("batch_id", F.lit(batch_id)), paths["partials"],
-                     ("window_end", "batch_id"))
+        partials = (self.partial(tagged.filter(~F.col("late")))
+                    .withColumn("end_block", _end_block(F.col("window_end")))
+                    .withColumn("batch_id", F.lit(batch_id)))
+        write_batch(partials, paths["partials"], ("end_block", "batch_id"))
         late = tagged.agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0))
                           .alias("n_late")).withColumn("batch_id", F.lit(batch_id))
         write_batch(late, paths["late"], ("batch_id",))
@@ -152,16 +162,18 @@ class WindowedStreamJob:
         overall = limits.agg(F.min("low").alias("low"), F.max("high").alias("high")).first()
         if overall["high"] is None:
             return
+        low, high = overall["low"], overall["high"]
         partials = (spark.read.parquet(paths["partials"])
                     .filter((F.col("batch_id") <= batch_id)
-                            & (F.col("window_end") > overall["low"])
-                            & (F.col("window_end") <= overall["high"])))
+                            & (F.col("end_block") >= _end_block(low))
+                            & (F.col("end_block") <= _end_block(high))
+                            & (F.col("window_end") > low) & (F.col("window_end") <= high)))
         if keys:
             partials = (partials.join(F.broadcast(limits), keys)
                         .filter((F.col("window_end") > F.col("low"))
                                 & (F.col("window_end") <= F.col("high")))
                         .drop("low", "high"))
-        closed = self.merge(partials.drop("batch_id"))
+        closed = self.merge(partials.drop("batch_id", "end_block"))
         for name, out in self.emit(closed).items():
             write_batch(out.withColumn("batch_id", F.lit(batch_id)),
                          os.path.join(paths["outputs"], name), ("batch_id",))
