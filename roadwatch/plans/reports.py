@@ -146,6 +146,45 @@ def speeding_vehicles_by_check_report(spark: SparkSession, tables_dir: str) -> D
     return speeding.speeding_vehicles_by_check(read_position_reports(spark, tables_dir), checks)
 
 
+# ------------------------------------------------------------ filtered report streams
+
+def exit_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exit-lane reports the exit-lane count reads: time, xway, lane."""
+    return (read_position_reports(spark, tables_dir).select("time", "xway", "lane").dropna()
+            .filter(F.col("lane") == exit_lanes.EXIT_LANE))
+
+
+def eastbound_range_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eastbound reports in segments 44-50 that the speeding report reads."""
+    return speeding.eastbound_range_reports(read_position_reports(spark, tables_dir),
+                                            SPEEDING_START_SEGMENT, SPEEDING_END_SEGMENT)
+
+
+def segment_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment-47 reports that the segment speed report reads."""
+    return (read_position_reports(spark, tables_dir)
+            .select(*segment_speed.SEGMENT_COLUMNS).dropna()
+            .filter(F.col("seg") == SEGMENT))
+
+
+# Reference SQL (DuckDB) for the filtered report streams.
+EXIT_REPORTS_SQL = """
+SELECT time, xway, lane FROM position_reports
+WHERE lane = 4 AND time IS NOT NULL AND xway IS NOT NULL
+"""
+
+EASTBOUND_RANGE_REPORTS_SQL = """
+SELECT time, vid, speed, xway, dir, seg FROM position_reports
+WHERE dir = 0 AND seg BETWEEN 44 AND 50
+  AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL AND xway IS NOT NULL
+"""
+
+SEGMENT_REPORTS_SQL = """
+SELECT time, vid, speed, xway, seg FROM position_reports
+WHERE seg = 47 AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL AND xway IS NOT NULL
+"""
+
+
 # ------------------------------------------------------------ quality jobs
 
 def dedup_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:

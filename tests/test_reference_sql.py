@@ -37,6 +37,10 @@ CASES = {
     "fastest_vehicle_all": (reports.fastest_vehicle_all_report,
                             segment_speed.FASTEST_VEHICLE_ALL_SQL),
     "segment_speed_report": (reports.segment_speed_report, segment_speed.SEGMENT_SPEED_REPORT_SQL),
+    "exit_reports": (reports.exit_reports_report, reports.EXIT_REPORTS_SQL),
+    "eastbound_range_reports": (reports.eastbound_range_reports_report,
+                                reports.EASTBOUND_RANGE_REPORTS_SQL),
+    "segment_reports": (reports.segment_reports_report, reports.SEGMENT_REPORTS_SQL),
     "dedup_reports": (reports.dedup_reports_report, quality.DEDUP_REPORTS_SQL),
     "report_range_violations": (reports.report_range_violations_report,
                                 quality.REPORT_RANGE_VIOLATIONS_SQL),
