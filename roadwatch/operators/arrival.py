@@ -106,8 +106,11 @@ def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col
     earlier_rows = (Window.partitionBy(*keys, "arrival_range").orderBy(seq_col)
                     .rangeBetween(Window.unboundedPreceding, -1))
     within = ranged.withColumn("within_range", F.max(time_col).over(earlier_rows))
-    # One row per key and range: bounded by MAX_ARRIVAL_RANGES per key.
-    joined = within.join(F.broadcast(before_range), [*keys, "arrival_range"], "left")
+    # One row per key and range.  Without keys that is at most
+    # MAX_ARRIVAL_RANGES rows, safe to broadcast; with keys it grows with
+    # their number, so adaptive execution decides from its measured size.
+    small_side = before_range if keys else F.broadcast(before_range)
+    joined = within.join(small_side, [*keys, "arrival_range"], "left")
     parts = [F.col("before_range"), F.col("within_range")]
     drop = ["arrival_range", "before_range", "within_range"]
     if isinstance(carried, DataFrame):

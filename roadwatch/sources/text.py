@@ -160,3 +160,22 @@ def line_is_readable(line: Column, rule: LineRule) -> Column:
 def first_unreadable_line(lines: Column, rule: LineRule) -> Column:
     """1-based number of the first line ``rule`` cannot read, or 0 when all are readable."""
     return F.array_position(F.transform(lines, lambda line: ~line_is_readable(line, rule)), True)
+
+
+def read_report_files(spark, path: str) -> DataFrame:
+    """Read a folder of landed report files into report lines.
+
+    Returns file_name, line_no (1-based), value and landed_at (the file's
+    modification time), the layout of the ``report_lines`` table, so every
+    text job runs the same on raw files.  Each file is read whole, which
+    keeps its lines together with their numbers; report files are small
+    (thousands of lines), so a file is a modest single value.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                     .alias("landed_at"),
+                     file_lines(F.col("value")).alias("lines")))
+    return files.select("file_name", F.posexplode("lines").alias("position", "value"),
+                        "landed_at").select(
+        "file_name", (F.col("position") + 1).cast("long").alias("line_no"), "value", "landed_at")

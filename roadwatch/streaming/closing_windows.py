@@ -169,7 +169,7 @@ class WindowedStreamJob:
                             & (F.col("end_block") <= _end_block(high))
                             & (F.col("window_end") > low) & (F.col("window_end") <= high)))
         if keys:
-            partials = (partials.join(F.broadcast(limits), keys)
+            partials = (partials.join(limits, keys)
                         .filter((F.col("window_end") > F.col("low"))
                                 & (F.col("window_end") <= F.col("high")))
                         .drop("low", "high"))
