@@ -21,18 +21,12 @@ from roadwatch.operators import exit_lanes, segment_speed, speeding
 from roadwatch.plans import reports as std
 from roadwatch.session import work_area
 from roadwatch.sources import text
-from roadwatch.sources.sinks import write_csv, write_table
+from roadwatch.sources.sinks import path_exists, write_csv, write_table
 from roadwatch.sources.tables import REPORT_FIELDS, read_report_lines
 
 TYPED_COLUMNS = ("file_name", "line_no") + REPORT_FIELDS
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 # ---------------------------------------------------------------- file ingest
 
 def report_file_status(lines: DataFrame) -> DataFrame:
@@ -53,7 +47,7 @@ def load_report_files(spark: SparkSession, lines: DataFrame, table: str) -> Data
     status = text.file_status(parsed).persist()
     files_path = os.path.join(table, "files")
     new_files = status.filter(F.col("accepted")).select("file_name", "n_lines")
-    if _table_exists(spark, files_path):
+    if path_exists(spark, files_path):
         new_files = new_files.join(spark.read.parquet(files_path).select("file_name"),
                                    "file_name", "left_anti")
     new_files = new_files.checkpoint(eager=True)

@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.windows import window_start
 from roadwatch.operators.arrival import collapse_copies, with_max_time_before
+from roadwatch.sources.sinks import path_exists, replace_partitions
 
 # Batch id under which the end-of-input flush is recorded; it sorts after
 # every real micro-batch.
@@ -52,17 +53,6 @@ def _end_block(window_end) -> Column:
     return F.floor(end.cast("double") / END_BLOCK_SECONDS).cast("long")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
-def write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 @dataclass(frozen=True)
 class WindowedStreamJob:
     """A windowed report run continuously over arriving reports.
@@ -104,7 +94,9 @@ class WindowedStreamJob:
         keys = list(self.lateness_keys)
         if not path_exists(spark, path):
             return None
-        seen = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+        # Earlier batches, and a flush already made (it closes every window).
+        seen = spark.read.parquet(path).filter((F.col("batch_id") < batch_id)
+                                               | (F.col("batch_id") == FLUSH_BATCH_ID))
         if keys:
             return seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
         return seen.agg(F.max("max_time")).first()[0]
@@ -130,10 +122,10 @@ class WindowedStreamJob:
         partials = (self.partial(tagged.filter(~F.col("late")))
                     .withColumn("end_block", _end_block(F.col("window_end")))
                     .withColumn("batch_id", F.lit(batch_id)))
-        write_batch(partials, paths["partials"], ("end_block", "batch_id"))
+        replace_partitions(partials, paths["partials"], ("end_block", "batch_id"))
         late = tagged.agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0))
                           .alias("n_late")).withColumn("batch_id", F.lit(batch_id))
-        write_batch(late, paths["late"], ("batch_id",))
+        replace_partitions(late, paths["late"], ("batch_id",))
 
         new_max = tagged.groupBy(*keys).agg(F.max("time").alias("batch_max"))
         if keys:
@@ -143,7 +135,7 @@ class WindowedStreamJob:
             bounds = new_max.withColumn("carried_max", F.lit(carried).cast("long"))
         bounds = bounds.withColumn("max_time", F.greatest("batch_max", "carried_max"))
         self._emit_closed(spark, state_dir, batch_id, bounds)
-        write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
+        replace_partitions(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
                      paths["progress"], ("batch_id",))
 
     def _emit_closed(self, spark: SparkSession, state_dir: str, batch_id: int,
@@ -175,7 +167,7 @@ class WindowedStreamJob:
                         .drop("low", "high"))
         closed = self.merge(partials.drop("batch_id", "end_block"))
         for name, out in self.emit(closed).items():
-            write_batch(out.withColumn("batch_id", F.lit(batch_id)),
+            replace_partitions(out.withColumn("batch_id", F.lit(batch_id)),
                          os.path.join(paths["outputs"], name), ("batch_id",))
 
     def flush(self, spark: SparkSession, state_dir: str) -> None:
@@ -191,7 +183,7 @@ class WindowedStreamJob:
         bounds = (seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
                   .withColumn("max_time", F.lit(END_OF_TIME).cast("long")))
         self._emit_closed(spark, state_dir, FLUSH_BATCH_ID, bounds)
-        write_batch(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
+        replace_partitions(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
                      paths["progress"], ("batch_id",))
 
     # ---------------------------------------------------------------- running

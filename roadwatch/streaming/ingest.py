@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.plans.ingest import TYPED_COLUMNS
 from roadwatch.session import work_area
 from roadwatch.sources import text
+from roadwatch.sources.sinks import path_exists, replace_partitions
 from roadwatch.sources.tables import REPORT_LINES_SCHEMA, stream_table
-from roadwatch.streaming.closing_windows import path_exists, write_batch
 
 
 class ReportIngestStream:
@@ -49,13 +49,13 @@ class ReportIngestStream:
                       .select("file_name"))
             parsed = parsed.join(loaded, "file_name", "left_anti")
         parsed = parsed.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-        write_batch(parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS, "batch_id"),
+        replace_partitions(parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS, "batch_id"),
                      self.rows, ("batch_id",))
-        write_batch(parsed.filter(F.col("problem").isNotNull())
+        replace_partitions(parsed.filter(F.col("problem").isNotNull())
                      .select("file_name", "line_no", F.col("bad_value").alias("value"),
                              F.col("problem").alias("reason"), "batch_id"),
                      self.quarantine, ("batch_id",))
-        write_batch(parsed.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("n_lines")),
+        replace_partitions(parsed.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("n_lines")),
                      self.files, ("batch_id",))
 
     def start(self, source: DataFrame, checkpoint_location: str,

@@ -75,6 +75,22 @@ def test_windows_are_emitted_only_when_closed(spark):
                      [(10, 0, 4, 1), (3700, 0, 4, 1)])
 
 
+def test_arrivals_after_a_flush_are_late(spark):
+    work = tempfile.mkdtemp(prefix="stream-flushed-")
+    row = lambda t, i: pa.table({"time": [t], "vid": [1], "speed": [50], "xway": [0], "lane": [4],
+                                 "dir": [0], "seg": [11], "pos": [0], "recv_seq": [i]},
+                                schema=ARROW_SCHEMA)
+    land(f"{work}/landing", [row(10, 0)])
+    job = streams.exit_lane_counts_job()
+    state = f"{work}/state"
+    job.run_to_end(source(spark, f"{work}/landing"), state, f"{work}/checkpoint")
+    land(f"{work}/landing", [row(20, 1), row(99999, 2)], first_index=1)
+    job.run_to_end(source(spark, f"{work}/landing"), state, f"{work}/checkpoint")
+    assert_same_rows(job.output(spark, state, "counts", streams.EXIT_LANE_COUNTS_SCHEMA).collect(),
+                     [(10, 0, 4, 1)])
+    assert job.late_count(spark, state) == 2
+
+
 STREAM_CASES = {
     "exit_lane_counts": (lambda spark, tables: streams.exit_lane_counts_job(), "counts",
                          streams.EXIT_LANE_COUNTS_SCHEMA, streams.EXIT_LANE_COUNTS_STREAM_SQL),
