@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.windows import window_start
-from roadwatch.operators.arrival import collapse_copies, with_max_time_before
+from roadwatch.operators.arrival import ARRIVALS_PER_RANGE, collapse_copies, with_max_time_before
 from roadwatch.sources.sinks import path_exists, replace_partitions
 
 # Batch id under which the end-of-input flush is recorded; it sorts after
@@ -65,6 +65,7 @@ class WindowedStreamJob:
     job's keys; ``merge`` combines partials of closed windows; ``emit``
     turns merged rows into one DataFrame per named output.  With
     ``lateness_keys``, lateness is judged separately per key value.
+    ``arrivals_per_range`` sizes the sorted ranges of the running maximum.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -73,6 +74,7 @@ class WindowedStreamJob:
     merge: Callable[[DataFrame], DataFrame]
     emit: Callable[[DataFrame], dict[str, DataFrame]]
     lateness_keys: tuple[str, ...] = field(default_factory=tuple)
+    arrivals_per_range: int = ARRIVALS_PER_RANGE
 
     # ---------------------------------------------------------------- layout
 
@@ -112,7 +114,8 @@ class WindowedStreamJob:
         arrivals = collapse_copies(rows, rows.columns)
         carried = self._progress_before(spark, state_dir, batch_id)
         length = self._window_length()
-        tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried)
+        tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried,
+                                       arrivals_per_range=self.arrivals_per_range)
                   .withColumn("window_start", window_start(F.col("time"), length))
                   .withColumn("window_end", F.col("window_start") + length)
                   .withColumn("late", F.coalesce(F.col("max_time_before") >= F.col("window_end"),
