@@ -8,7 +8,7 @@ breaking each documented rule, and write reports back out as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadwatch.functions.formatting import report_line
@@ -65,22 +65,32 @@ def report_range_violations(reports: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(rules)}, {stack}) AS (rule, n_rows)")
 
 
-def export_report_lines(reports: DataFrame) -> DataFrame:
+def _incomplete() -> F.Column:
+    any_null = F.lit(False)
+    for c in REPORT_FIELDS:
+        any_null = any_null | F.col(c).isNull()
+    return any_null
+
+
+def export_report_lines(reports: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Reports as text in the input format: eight comma-separated integers.
 
     Rows with a null among the eight fields cannot be written in that format
-    and give no line; repeated rows are all kept.  Column: value.
+    and give no line; repeated rows are all kept.  Column: value.  With an
+    ``observation``, the number of rows left out (``n_left_out``) is
+    gathered while the lines are written, in the same pass.
     """
-    complete = reports.select(*REPORT_FIELDS).dropna()
+    fields = reports.select(*REPORT_FIELDS)
+    if observation is not None:
+        fields = fields.observe(observation,
+                                F.count(F.when(_incomplete(), F.lit(1))).alias("n_left_out"))
+    complete = fields.dropna()
     return complete.select(report_line(*[F.col(c) for c in REPORT_FIELDS]).alias("value"))
 
 
 def count_incomplete_reports(reports: DataFrame) -> DataFrame:
     """Number of rows with a null among the eight report fields (left out of exports)."""
-    any_null = F.lit(False)
-    for c in REPORT_FIELDS:
-        any_null = any_null | F.col(c).isNull()
-    return reports.agg(F.count(F.when(any_null, F.lit(1))).alias("n_left_out"))
+    return reports.agg(F.count(F.when(_incomplete(), F.lit(1))).alias("n_left_out"))
 
 
 # Reference SQL (DuckDB) for the quality jobs.

@@ -12,7 +12,7 @@ from scheduled pipelines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,8 +202,10 @@ def export_reports_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Reports written as text lines; rows with nulls are counted and left out."""
     reports = read_position_reports(spark, tables_dir)
     area = work_area(spark, "export_reports_csv")
-    write_text(quality.export_report_lines(reports), f"{area}/lines")
-    write_table(quality.count_incomplete_reports(reports), f"{area}/left_out")
+    left_out = Observation("export_left_out")
+    write_text(quality.export_report_lines(reports, left_out), f"{area}/lines")
+    write_table(spark.createDataFrame([(left_out.get["n_left_out"],)], "n_left_out long"),
+                f"{area}/left_out")
     return spark.read.text(f"{area}/lines")
 
 

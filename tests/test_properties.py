@@ -62,3 +62,15 @@ def test_approximate_vehicles_within_ten_percent(spark, data_dir):
     assert exact.keys() == approx.keys()
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.1 * n
+
+
+def test_export_counts_left_out_rows_in_the_same_pass(spark, data_dir):
+    from pyspark.sql import Observation
+
+    from roadwatch.operators.quality import count_incomplete_reports, export_report_lines
+    reports = spark.read.parquet(os.path.join(data_dir, "odd", "position_reports.parquet"))
+    observation = Observation("left_out")
+    n_lines = export_report_lines(reports, observation).count()
+    left_out = observation.get["n_left_out"]
+    assert left_out == count_incomplete_reports(reports).first()[0] > 0
+    assert n_lines + left_out == reports.count()
