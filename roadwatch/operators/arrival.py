@@ -84,7 +84,8 @@ def _arrival_ranges(rows: DataFrame, seq_col: str, arrivals_per_range: int) -> D
 
 def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col: str = "time",
                          keys: tuple[str, ...] = (), carried: DataFrame | int | None = None,
-                         arrivals_per_range: int = ARRIVALS_PER_RANGE) -> DataFrame:
+                         arrivals_per_range: int = ARRIVALS_PER_RANGE,
+                         max_rows: int | None = None) -> DataFrame:
     """Add ``max_time_before``: the largest ``time_col`` among earlier arrivals.
 
     Earlier means a smaller ``seq_col`` with the same ``keys``.  ``rows``
@@ -92,27 +93,37 @@ def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col
     ``carried``, when given, is the maximum already seen before these rows
     (earlier micro-batches of a stream): a number, or with ``keys`` a
     DataFrame of ``keys`` and ``carried_max``.
-    The column is null when nothing came before.
+    The column is null when nothing came before.  ``max_rows``, an upper
+    bound on the number of rows known beforehand (a count taken before
+    copies collapsed), lets a small input skip cutting ranges altogether.
     """
-    # Counting, cutting ranges and the running maximum each read the arrivals:
-    # checkpoint them once rather than recompute their shuffle three times.
-    rows = rows.checkpoint(eager=True)
-    ranged = _arrival_ranges(rows, seq_col, arrivals_per_range)
-    range_max = ranged.groupBy(*keys, "arrival_range").agg(F.max(time_col).alias("range_max"))
-    earlier_ranges = Window.partitionBy(*keys).orderBy("arrival_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before_range = range_max.select(
-        *keys, "arrival_range", F.max("range_max").over(earlier_ranges).alias("before_range"))
-    earlier_rows = (Window.partitionBy(*keys, "arrival_range").orderBy(seq_col)
-                    .rangeBetween(Window.unboundedPreceding, -1))
-    within = ranged.withColumn("within_range", F.max(time_col).over(earlier_rows))
-    # One row per key and range.  Without keys that is at most
-    # MAX_ARRIVAL_RANGES rows, safe to broadcast; with keys it grows with
-    # their number, so adaptive execution decides from its measured size.
-    small_side = before_range if keys else F.broadcast(before_range)
-    joined = within.join(small_side, [*keys, "arrival_range"], "left")
+    if max_rows is not None and max_rows <= arrivals_per_range:
+        # Small enough for one sorted range: no ranges to cut or combine.
+        earlier = (Window.partitionBy(*keys).orderBy(seq_col)
+                   .rangeBetween(Window.unboundedPreceding, -1))
+        joined = (rows.withColumn("before_range", F.lit(None).cast("long"))
+                  .withColumn("within_range", F.max(time_col).over(earlier)))
+    else:
+        # Counting, cutting ranges and the running maximum each read the
+        # arrivals: checkpoint them once rather than recompute their shuffle.
+        ranged = _arrival_ranges(rows.checkpoint(eager=True), seq_col, arrivals_per_range)
+        range_max = ranged.groupBy(*keys, "arrival_range").agg(F.max(time_col).alias("range_max"))
+        earlier_ranges = Window.partitionBy(*keys).orderBy("arrival_range").rowsBetween(
+            Window.unboundedPreceding, -1)
+        before_range = range_max.select(
+            *keys, "arrival_range",
+            F.max("range_max").over(earlier_ranges).alias("before_range"))
+        earlier_rows = (Window.partitionBy(*keys, "arrival_range").orderBy(seq_col)
+                        .rangeBetween(Window.unboundedPreceding, -1))
+        within = ranged.withColumn("within_range", F.max(time_col).over(earlier_rows))
+        # One row per key and range.  Without keys that is at most
+        # MAX_ARRIVAL_RANGES rows, safe to broadcast; with keys it grows with
+        # their number, so adaptive execution decides from its measured size.
+        small_side = before_range if keys else F.broadcast(before_range)
+        joined = (within.join(small_side, [*keys, "arrival_range"], "left")
+                  .drop("arrival_range"))
     parts = [F.col("before_range"), F.col("within_range")]
-    drop = ["arrival_range", "before_range", "within_range"]
+    drop = ["before_range", "within_range"]
     if isinstance(carried, DataFrame):
         joined = joined.join(carried.select(*keys, "carried_max"), list(keys), "left")
         parts.append(F.col("carried_max"))
@@ -137,9 +148,10 @@ def late_reports(reports: DataFrame, window_seconds: int = HOUR_SECONDS,
     listed.  Columns: recv_seq, time, vid, max_time_before.
     """
     window_seconds = check_window_seconds(window_seconds)
-    arrivals = collapse_copies(reports.select("recv_seq", "time", "vid"),
-                               ["recv_seq", "time", "vid"])
-    tagged = with_max_time_before(arrivals, arrivals_per_range=arrivals_per_range)
+    rows = reports.select("recv_seq", "time", "vid")
+    arrivals = collapse_copies(rows, ["recv_seq", "time", "vid"])
+    tagged = with_max_time_before(arrivals, arrivals_per_range=arrivals_per_range,
+                                  max_rows=rows.count())
     late = tagged.filter(late_flag(window_seconds))
     return expand_copies(late).select("recv_seq", "time", "vid", "max_time_before")
 

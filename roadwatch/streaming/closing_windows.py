@@ -81,7 +81,7 @@ class WindowedStreamJob:
     @staticmethod
     def paths(state_dir: str) -> dict[str, str]:
         return {name: os.path.join(state_dir, name)
-                for name in ("progress", "partials", "outputs", "late")}
+                for name in ("progress", "partials", "outputs")}
 
     def _window_length(self) -> Column:
         if isinstance(self.window_seconds, str):
@@ -115,7 +115,8 @@ class WindowedStreamJob:
         carried = self._progress_before(spark, state_dir, batch_id)
         length = self._window_length()
         tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried,
-                                       arrivals_per_range=self.arrivals_per_range)
+                                       arrivals_per_range=self.arrivals_per_range,
+                                       max_rows=rows.count())
                   .withColumn("window_start", window_start(F.col("time"), length))
                   .withColumn("window_end", F.col("window_start") + length)
                   .withColumn("late", F.coalesce(F.col("max_time_before") >= F.col("window_end"),
@@ -126,11 +127,9 @@ class WindowedStreamJob:
                     .withColumn("end_block", _end_block(F.col("window_end")))
                     .withColumn("batch_id", F.lit(batch_id)))
         replace_partitions(partials, paths["partials"], ("end_block", "batch_id"))
-        late = tagged.agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0))
-                          .alias("n_late")).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(late, paths["late"], ("batch_id",))
-
-        new_max = tagged.groupBy(*keys).agg(F.max("time").alias("batch_max"))
+        new_max = tagged.groupBy(*keys).agg(
+            F.max("time").alias("batch_max"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0)).alias("n_late"))
         if keys:
             bounds = (new_max.join(carried, keys, "full") if isinstance(carried, DataFrame)
                       else new_max.withColumn("carried_max", F.lit(None).cast("long")))
@@ -138,8 +137,9 @@ class WindowedStreamJob:
             bounds = new_max.withColumn("carried_max", F.lit(carried).cast("long"))
         bounds = bounds.withColumn("max_time", F.greatest("batch_max", "carried_max"))
         self._emit_closed(spark, state_dir, batch_id, bounds)
-        replace_partitions(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
-                     paths["progress"], ("batch_id",))
+        replace_partitions(bounds.select(*keys, "max_time", F.coalesce("n_late", F.lit(0)).alias("n_late"))
+                           .withColumn("batch_id", F.lit(batch_id)),
+                           paths["progress"], ("batch_id",))
 
     def _emit_closed(self, spark: SparkSession, state_dir: str, batch_id: int,
                      bounds: DataFrame) -> None:
@@ -153,7 +153,7 @@ class WindowedStreamJob:
             return
         keys = list(self.lateness_keys)
         limits = bounds.select(*keys, F.coalesce("carried_max", F.lit(-END_OF_TIME)).alias("low"),
-                               F.col("max_time").alias("high")).checkpoint(eager=True)
+                               F.col("max_time").alias("high"))
         overall = limits.agg(F.min("low").alias("low"), F.max("high").alias("high")).first()
         if overall["high"] is None:
             return
@@ -186,8 +186,9 @@ class WindowedStreamJob:
         bounds = (seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
                   .withColumn("max_time", F.lit(END_OF_TIME).cast("long")))
         self._emit_closed(spark, state_dir, FLUSH_BATCH_ID, bounds)
-        replace_partitions(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
-                     paths["progress"], ("batch_id",))
+        replace_partitions(bounds.select(*keys, "max_time", F.lit(0).cast("long").alias("n_late"))
+                           .withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
+                           paths["progress"], ("batch_id",))
 
     # ---------------------------------------------------------------- running
 
@@ -218,7 +219,7 @@ class WindowedStreamJob:
 
     def late_count(self, spark: SparkSession, state_dir: str) -> int:
         """Number of late (dropped) reports so far."""
-        path = self.paths(state_dir)["late"]
+        path = self.paths(state_dir)["progress"]
         if not path_exists(spark, path):
             return 0
         return spark.read.parquet(path).agg(F.sum("n_late")).first()[0] or 0
