@@ -13,11 +13,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import exit_lanes, segment_speed, speeding
+from roadwatch.operators import exit_lanes, speeding
 from roadwatch.plans import reports as std
 from roadwatch.session import work_area
 from roadwatch.sources import text
@@ -68,23 +70,45 @@ def ingest_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- line ingest
 
-def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of valid lines, quarantined invalid lines with a reason).
+@contextmanager
+def parsed_once(lines: DataFrame, rule: text.LineRule):
+    """The distinct parsed lines, kept while one job reads them several times.
 
-    Together they hold every distinct (file_name, line_no) exactly once.
+    A job that writes two outputs (rows and quarantine, or counts and
+    rejected files) would otherwise scan, parse and deduplicate the text once
+    per output.  The kept copy spills to disk when memory is short, and a
+    lost executor's part is recomputed from the text.
     """
-    parsed = text.distinct_lines(text.parse_lines(lines, text.REPORT_LINE))
+    parsed = text.distinct_lines(text.parse_lines(lines, rule)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of valid lines, quarantined invalid lines with a reason)."""
     valid = parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS)
     invalid = parsed.filter(F.col("problem").isNotNull()).select(
         "file_name", "line_no", F.col("bad_value").alias("value"), F.col("problem").alias("reason"))
     return valid, invalid
 
 
+def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of valid lines, quarantined invalid lines with a reason).
+
+    Together they hold every distinct (file_name, line_no) exactly once.
+    """
+    return split_parsed(text.distinct_lines(text.parse_lines(lines, text.REPORT_LINE)))
+
+
 def write_quarantine_ingest(lines: DataFrame, rows_target: str, quarantine_target: str) -> None:
     """Append valid lines to the typed table and invalid ones to the quarantine."""
-    valid, invalid = quarantine_split(lines)
-    valid.write.mode("append").parquet(rows_target)
-    invalid.write.mode("append").parquet(quarantine_target)
+    with parsed_once(lines, text.REPORT_LINE) as parsed:
+        valid, invalid = split_parsed(parsed)
+        valid.write.mode("append").parquet(rows_target)
+        invalid.write.mode("append").parquet(quarantine_target)
 
 
 def ingest_reports_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,41 +121,43 @@ def ingest_reports_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- reports from text
 
-def _accepted(lines: DataFrame, rule: text.LineRule, rejected_target: str) -> DataFrame:
-    parsed = text.distinct_lines(text.parse_lines(lines, rule))
-    status = text.file_status(parsed)
-    write_table(text.rejected_files(parsed, status), rejected_target)
-    return text.accepted_lines(parsed, status)
+@contextmanager
+def accepted_text(lines: DataFrame, rule: text.LineRule, rejected_target: str):
+    """The lines of accepted files; rejected files are written to ``rejected_target``."""
+    with parsed_once(lines, rule) as parsed:
+        status = text.file_status(parsed)
+        write_table(text.rejected_files(parsed, status), rejected_target)
+        yield text.accepted_lines(parsed, status)
 
 
 def exit_lane_counts_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly exit-lane counts from the raw text of whole readable files."""
     area = work_area(spark, "exit_lane_counts_lines")
-    accepted = _accepted(read_report_lines(spark, tables_dir), text.EXIT_LANE_LINE,
-                         f"{area}/rejected_files")
-    write_csv(exit_lanes.exit_lane_counts(accepted), f"{area}/counts")
+    with accepted_text(read_report_lines(spark, tables_dir), text.EXIT_LANE_LINE,
+                       f"{area}/rejected_files") as accepted:
+        write_csv(exit_lanes.exit_lane_counts(accepted), f"{area}/counts")
     return spark.read.schema(std.EXIT_LANE_COUNTS_SCHEMA).csv(f"{area}/counts")
 
 
 def speeding_vehicles_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speeding vehicles from raw text, where a speed may be a decimal number."""
     area = work_area(spark, "speeding_vehicles_lines")
-    accepted = _accepted(read_report_lines(spark, tables_dir), text.SPEEDING_LINE,
-                         f"{area}/rejected_files")
-    result = speeding.speeding_vehicles(accepted, std.SPEEDING_WINDOW,
-                                        std.SPEEDING_START_SEGMENT, std.SPEEDING_END_SEGMENT,
-                                        std.SPEEDING_LIMIT)
-    write_csv(result, f"{area}/speeding")
+    with accepted_text(read_report_lines(spark, tables_dir), text.SPEEDING_LINE,
+                       f"{area}/rejected_files") as accepted:
+        result = speeding.speeding_vehicles(accepted, std.SPEEDING_WINDOW,
+                                            std.SPEEDING_START_SEGMENT,
+                                            std.SPEEDING_END_SEGMENT, std.SPEEDING_LIMIT)
+        write_csv(result, f"{area}/speeding")
     return spark.read.schema(std.SPEEDING_VEHICLES_SCHEMA).csv(f"{area}/speeding")
 
 
 def segment_speed_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment 47's hourly averages and fastest vehicles from raw text."""
     area = work_area(spark, "segment_speed_report_lines")
-    accepted = _accepted(read_report_lines(spark, tables_dir), text.SEGMENT_LINE,
-                         f"{area}/rejected_files")
     averages, fastest = f"{area}/averages", f"{area}/fastest"
-    std.write_segment_speed_report(accepted, std.SEGMENT, averages, fastest)
+    with accepted_text(read_report_lines(spark, tables_dir), text.SEGMENT_LINE,
+                       f"{area}/rejected_files") as accepted:
+        std.write_segment_speed_report(accepted, std.SEGMENT, averages, fastest)
     schema = std.SPEED_ROW_SCHEMA
     return (spark.read.schema(schema).csv(averages).select(F.lit("average").alias("output"), "*")
             .unionByName(spark.read.schema(schema).csv(fastest)
