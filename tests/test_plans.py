@@ -36,3 +36,14 @@ def test_speed_reports_use_hash_aggregates_and_no_python(reports, report_of):
     plan = plan_text(report_of(reports))
     assert "SortAggregate" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("report_of,exchanges", [
+    (exit_lane_counts, 1),
+    (lambda d: segment_avg_speed(d, 47), 1),
+    (lambda d: speeding_vehicles(d, 1800, 44, 50, 60), 2),
+    (lambda d: fastest_vehicle(d, 47), 2),
+])
+def test_shuffles_per_report(reports, report_of, exchanges):
+    plan = plan_text(report_of(reports))
+    assert plan.count("Exchange hashpartitioning") == exchanges
