@@ -1,7 +1,7 @@
 """The three classic report jobs, from landed text files to CSV outputs.
 
 Each takes the folder (or file) of landed report files and the output
-paths, the way the original jobs took ``--input`` and ``--output``:
+paths as arguments:
 
 * :func:`run_exit_lane_job` - hourly exit-lane counts per expressway;
 * :func:`run_speeding_job` - speeding eastbound vehicles in a segment range;

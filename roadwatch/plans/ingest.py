@@ -6,8 +6,8 @@
   other lines, and quarantine the others with a reason.
 * ``*_lines`` reports: the classic jobs run straight from text.  Each reads
   only the fields it needs; a file with any line it cannot read is rejected
-  whole (and reported with its first such line), as the original jobs
-  failed on such input.
+  whole (and reported with its first such line), since a report built from
+  part of a file would be silently incomplete.
 """
 
 from __future__ import annotations
