@@ -4,9 +4,10 @@ Collectors land report files (headerless lines of comma-separated
 integers) into a folder.  This job reads each file whole as it lands, so a
 file is one row and validating it is a per-row expression: a file with any
 line the job cannot read is rejected whole (a count from part of a file
-would be silently incomplete) and reported with its first unreadable line.  Lines of accepted
-files feed an hourly event-time count with a zero-delay watermark; each
-hour's rows are appended once the stream has passed the hour's end.
+would be silently incomplete) and reported with its first unreadable line.
+Lines of accepted files feed an hourly event-time count with a zero-delay
+watermark; each hour's rows are appended once the stream has passed the
+hour's end.
 
 This is Spark's own stateful streaming (watermark, window, append mode,
 checkpoint).  A report is late when a report of an earlier micro-batch had
