@@ -45,27 +45,24 @@ def load_report_files(spark: SparkSession, lines: DataFrame, table: str) -> Data
     ``table/files``.  A file already listed there is not loaded again, so a
     redelivered file adds nothing.  Returns the status of every file seen.
     """
-    parsed = text.distinct_lines(text.parse_lines(lines, text.REPORT_LINE)).persist()
-    status = text.file_status(parsed).persist()
     files_path = os.path.join(table, "files")
-    new_files = status.filter(F.col("accepted")).select("file_name", "n_lines")
-    if path_exists(spark, files_path):
-        new_files = new_files.join(spark.read.parquet(files_path).select("file_name"),
-                                   "file_name", "left_anti")
-    new_files = new_files.checkpoint(eager=True)
-    rows = parsed.join(new_files.select("file_name"), "file_name", "left_semi")
-    rows.select(*TYPED_COLUMNS).write.mode("append").parquet(os.path.join(table, "rows"))
-    new_files.write.mode("append").parquet(files_path)
-    result = status.select("file_name", "n_lines", "n_bad", "first_bad_line", "accepted")
-    parsed.unpersist()
-    return result
+    with parsed_once(lines, text.REPORT_LINE) as parsed:
+        status = text.file_status(parsed).checkpoint(eager=True)
+        new_files = status.filter(F.col("accepted")).select("file_name", "n_lines")
+        if path_exists(spark, files_path):
+            new_files = new_files.join(spark.read.parquet(files_path).select("file_name"),
+                                       "file_name", "left_anti")
+        new_files = new_files.checkpoint(eager=True)
+        rows = parsed.join(new_files.select("file_name"), "file_name", "left_semi")
+        rows.select(*TYPED_COLUMNS).write.mode("append").parquet(os.path.join(table, "rows"))
+        new_files.write.mode("append").parquet(files_path)
+    return status.select("file_name", "n_lines", "n_bad", "first_bad_line", "accepted")
 
 
 def ingest_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate each landed file and load the accepted ones; returns the file status."""
     table = os.path.join(work_area(spark, "ingest_report_files"), "reports")
-    status = load_report_files(spark, read_report_lines(spark, tables_dir), table)
-    return status.checkpoint(eager=True)
+    return load_report_files(spark, read_report_lines(spark, tables_dir), table)
 
 
 # ---------------------------------------------------------------- line ingest

@@ -94,3 +94,17 @@ def test_file_status_and_quarantine_cover_every_line_once(spark):
     keys = valid.select("file_name", "line_no").union(invalid.select("file_name", "line_no"))
     assert keys.distinct().count() == keys.count() == 6
     assert invalid.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_loaded_files_are_not_loaded_again(spark):
+    import tempfile
+
+    from roadwatch.plans.ingest import load_report_files
+    good = lines_df(spark, ["1,2,50,0,4,0,11,5", "2,2,50,0,4,0,11,5"], "a.csv")
+    bad = lines_df(spark, ["1,2,50,0,4,0,11,5", "x"], "b.csv")
+    table = tempfile.mkdtemp(prefix="report-table-") + "/reports"
+    load_report_files(spark, good.unionByName(bad), table)
+    status = load_report_files(spark, good.unionByName(good), table)   # a.csv again
+    assert status.filter(F.col("accepted")).count() == 1
+    rows = spark.read.parquet(f"{table}/rows")
+    assert rows.count() == 2 and rows.select("file_name").distinct().count() == 1
