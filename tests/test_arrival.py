@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadwatch.operators import arrival
@@ -46,3 +48,22 @@ def test_exact_copies_share_their_arrival(spark):
     reports = spark.createDataFrame(rows, POSITION_REPORTS_SCHEMA)
     late = arrival.late_reports(reports).collect()
     assert_same_rows(late, [(2, 10, 1, 4000), (2, 10, 1, 4000), (3, 20, 2, 4000)])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60),
+                               st.integers(-50, 5000)),
+                     min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])),
+       per_range=st.integers(1, 12), carry=st.one_of(st.none(), st.integers(-10, 3000)))
+def test_running_maximum_equals_brute_force(spark, rows, per_range, carry):
+    df = spark.createDataFrame(rows, "k string, recv_seq long, time long")
+    carried = (None if carry is None
+               else spark.createDataFrame([("a", carry)], "k string, carried_max long"))
+    out = arrival.with_max_time_before(df, keys=("k",), carried=carried,
+                                       arrivals_per_range=per_range)
+    got = {(r["k"], r["recv_seq"]): r["max_time_before"] for r in out.collect()}
+    for k, seq, _ in rows:
+        earlier = [t for k2, s2, t in rows if k2 == k and s2 < seq]
+        if k == "a" and carry is not None:
+            earlier.append(carry)
+        assert got[(k, seq)] == (max(earlier) if earlier else None)

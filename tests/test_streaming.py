@@ -145,3 +145,28 @@ def test_segment_report_stream_matches_reference(spark, data_dir):
     fastest = job.output(spark, state, "fastest", streams.SPEED_ROW_SCHEMA).collect()
     actual = [("average",) + tuple(r) for r in averages] + [("fastest",) + tuple(r) for r in fastest]
     assert_same_rows(actual, duck(tables).execute(streams.SEGMENT_SPEED_REPORT_STREAM_SQL).fetchall())
+
+
+def test_stream_of_time_ordered_arrivals_equals_batch(spark, data_dir):
+    from roadwatch.operators.exit_lanes import exit_lane_counts
+    from roadwatch.operators.speeding import speeding_vehicles
+    tables = os.path.join(data_dir, "odd")
+    table = pq.read_table(f"{tables}/position_reports.parquet").sort_by([("time", "ascending"),
+                                                                         ("recv_seq", "ascending")])
+    # Arrival order made equal to time order: no report can be late.
+    ordered = table.set_column(table.schema.get_field_index("recv_seq"), "recv_seq",
+                               pa.array(range(table.num_rows), pa.int64()))
+    work = tempfile.mkdtemp(prefix="stream-ordered-")
+    land(f"{work}/landing", split_by_arrival(ordered, 5))
+    batch = spark.read.schema(POSITION_REPORTS_SCHEMA).parquet(f"{work}/landing")
+    for make_job, output, schema, batch_of in [
+            (streams.exit_lane_counts_job, "counts", streams.EXIT_LANE_COUNTS_SCHEMA,
+             exit_lane_counts),
+            (lambda: streams.speeding_vehicles_job(1800, 44, 50, 60), "speeding",
+             streams.SPEEDING_SCHEMA, lambda d: speeding_vehicles(d, 1800, 44, 50, 60))]:
+        job = make_job()
+        state = tempfile.mkdtemp(prefix="state-", dir=work)
+        job.run_to_end(source(spark, f"{work}/landing"), state, f"{state}/checkpoint")
+        assert job.late_count(spark, state) == 0
+        assert_same_rows(job.output(spark, state, output, schema).collect(),
+                         batch_of(batch).collect())
