@@ -53,22 +53,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table.  Later selects and filters prune and push down
-    into the scan, so callers need not name their columns here."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table, with its declared schema when given.
+
+    A declared schema fixes column names and types instead of taking them
+    from whatever files are present; later selects and filters still prune
+    and push down into the scan.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "position_reports")
+    """Position reports with the fixed schema: the eight report integers and recv_seq."""
+    return read_table(spark, tables_dir, "position_reports", POSITION_REPORTS_SCHEMA)
 
 
 def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_lines")
+    return read_table(spark, tables_dir, "report_lines", REPORT_LINES_SCHEMA)
 
 
 def read_speed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "speed_checks")
+    return read_table(spark, tables_dir, "speed_checks", SPEED_CHECKS_SCHEMA)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
