@@ -26,7 +26,6 @@ EASTBOUND = 0  # direction 0 is eastbound
 
 SPEEDING_COLUMNS = ("time", "vid", "speed", "xway", "dir", "seg")
 SPEEDING_ROW_COLUMNS = ("window_start", "vid", "xway", "first_time", "n_reports", "avg_speed")
-SPEEDING_REPORT_COLUMNS = ("first_time", "xway", "n_vehicles", "vids")
 
 # Largest number of (check, segment block) rows expanded for the join of
 # reports to speed checks; wider ranges use wider blocks.
@@ -48,10 +47,6 @@ def above_limit(speed_limit) -> F.Column:
     return F.when(F.col("avg_speed_trunc").isNotNull(), exact).otherwise(by_mean)
 
 
-def _check_segments(start_segment: int, end_segment: int) -> tuple[int, int]:
-    return int(start_segment), int(end_segment)
-
-
 def eastbound_range_reports(reports: DataFrame, start_segment: int, end_segment: int,
                             direction: int = EASTBOUND, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reports heading ``direction`` with ``start_segment <= seg <= end_segment``.
@@ -60,7 +55,7 @@ def eastbound_range_reports(reports: DataFrame, start_segment: int, end_segment:
     range with its start above its end keeps nothing.  ``keep`` names
     further columns to carry along.
     """
-    start_segment, end_segment = _check_segments(start_segment, end_segment)
+    start_segment, end_segment = int(start_segment), int(end_segment)
     return (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
             .filter((F.col("dir") == int(direction))
                     & (F.col("seg") >= start_segment) & (F.col("seg") <= end_segment)))
