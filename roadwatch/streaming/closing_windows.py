@@ -26,10 +26,11 @@ checkpoint records which batches are done.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,7 +82,7 @@ class WindowedStreamJob:
     @staticmethod
     def paths(state_dir: str) -> dict[str, str]:
         return {name: os.path.join(state_dir, name)
-                for name in ("progress", "partials", "outputs")}
+                for name in ("progress", "partials", "outputs", "late")}
 
     def _window_length(self) -> Column:
         if isinstance(self.window_seconds, str):
@@ -114,6 +115,8 @@ class WindowedStreamJob:
         arrivals = collapse_copies(rows, rows.columns)
         carried = self._progress_before(spark, state_dir, batch_id)
         length = self._window_length()
+        # Late reports are counted while the partials are written, in the same pass.
+        late_rows = Observation(f"late-{uuid.uuid4().hex}")
         tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried,
                                        arrivals_per_range=self.arrivals_per_range,
                                        max_rows=rows.count())
@@ -121,15 +124,18 @@ class WindowedStreamJob:
                   .withColumn("window_end", F.col("window_start") + length)
                   .withColumn("late", F.coalesce(F.col("max_time_before") >= F.col("window_end"),
                                                  F.lit(False)))
-                  .checkpoint(eager=True))
-
+                  .observe(late_rows, F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))),
+                                                 F.lit(0)).alias("n_late")))
         partials = (self.partial(tagged.filter(~F.col("late")))
                     .withColumn("end_block", _end_block(F.col("window_end")))
                     .withColumn("batch_id", F.lit(batch_id)))
         replace_partitions(partials, paths["partials"], ("end_block", "batch_id"))
-        new_max = tagged.groupBy(*keys).agg(
-            F.max("time").alias("batch_max"),
-            F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0)).alias("n_late"))
+        late = spark.createDataFrame([(batch_id, int(late_rows.get["n_late"]))],
+                                     "batch_id long, n_late long")
+        replace_partitions(late, paths["late"], ("batch_id",))
+
+        # The largest time per key, late reports included: a small aggregate of the batch.
+        new_max = rows.groupBy(*keys).agg(F.max("time").alias("batch_max")).checkpoint(eager=True)
         if keys:
             bounds = (new_max.join(carried, keys, "full") if isinstance(carried, DataFrame)
                       else new_max.withColumn("carried_max", F.lit(None).cast("long")))
@@ -137,8 +143,7 @@ class WindowedStreamJob:
             bounds = new_max.withColumn("carried_max", F.lit(carried).cast("long"))
         bounds = bounds.withColumn("max_time", F.greatest("batch_max", "carried_max"))
         self._emit_closed(spark, state_dir, batch_id, bounds)
-        replace_partitions(bounds.select(*keys, "max_time", F.coalesce("n_late", F.lit(0)).alias("n_late"))
-                           .withColumn("batch_id", F.lit(batch_id)),
+        replace_partitions(bounds.select(*keys, "max_time").withColumn("batch_id", F.lit(batch_id)),
                            paths["progress"], ("batch_id",))
 
     def _emit_closed(self, spark: SparkSession, state_dir: str, batch_id: int,
@@ -186,7 +191,7 @@ class WindowedStreamJob:
         bounds = (seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
                   .withColumn("max_time", F.lit(END_OF_TIME).cast("long")))
         self._emit_closed(spark, state_dir, FLUSH_BATCH_ID, bounds)
-        replace_partitions(bounds.select(*keys, "max_time", F.lit(0).cast("long").alias("n_late"))
+        replace_partitions(bounds.select(*keys, "max_time")
                            .withColumn("batch_id", F.lit(FLUSH_BATCH_ID)),
                            paths["progress"], ("batch_id",))
 
@@ -219,7 +224,7 @@ class WindowedStreamJob:
 
     def late_count(self, spark: SparkSession, state_dir: str) -> int:
         """Number of late (dropped) reports so far."""
-        path = self.paths(state_dir)["progress"]
+        path = self.paths(state_dir)["late"]
         if not path_exists(spark, path):
             return 0
         return spark.read.parquet(path).agg(F.sum("n_late")).first()[0] or 0
