@@ -41,6 +41,15 @@ def strict_integer(text: Column, spark_type: str = "int") -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(spark_type))
 
 
+# Plain decimals that fit decimal(20,6) exactly: up to 14 integer digits, up to 6 decimals.
+EXACT_DECIMAL_PATTERN = r"^[+-]?([0-9]{1,14}(\.[0-9]{0,6})?|\.[0-9]{1,6})\z"
+
+
+def exact_decimal(text: Column) -> Column:
+    """``text`` as an exact decimal(20,6) when it is a plain decimal that fits; else null."""
+    return F.when(text.rlike(EXACT_DECIMAL_PATTERN), text.try_cast("decimal(20,6)"))
+
+
 def strict_decimal(text: Column) -> Column:
     """Parse ``text`` as a double (sign, fraction, exponent or NaN); null when invalid."""
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))

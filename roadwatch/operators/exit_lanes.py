@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import HOUR_SECONDS, check_window_seconds, window_start
 
 EXIT_LANE = 4  # lane 4 is the exit ramp
@@ -26,7 +27,7 @@ APPROX_VEHICLES_RSD = 0.02
 
 
 def _lane_reports(reports: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    return reports.select("time", "xway", "lane", *extra).dropna()
+    return with_values(reports.select("time", "xway", "lane", *extra))
 
 
 def lane_report_counts(reports: DataFrame, window_seconds: int = HOUR_SECONDS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadwatch.functions.formatting import report_line
+from roadwatch.functions.rows import with_values
 from roadwatch.sources.tables import REPORT_FIELDS
 
 SEGMENT_FEET = 5280  # one segment is a mile
@@ -84,7 +85,7 @@ def export_report_lines(reports: DataFrame, observation: Observation | None = No
     if observation is not None:
         fields = fields.observe(observation,
                                 F.count(F.when(_incomplete(), F.lit(1))).alias("n_left_out"))
-    complete = fields.dropna()
+    complete = with_values(fields)
     return complete.select(report_line(*[F.col(c) for c in REPORT_FIELDS]).alias("value"))
 
 

@@ -17,6 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import HOUR_SECONDS
 from roadwatch.operators.vehicle_speed import vehicle_window_aggregate
 
@@ -58,7 +59,7 @@ def segment_vehicle_hours(reports: DataFrame, segment: int | None = None,
     With ``segment`` set, only that segment's reports are read.  Columns:
     seg, window_start, vid, xway, avg_speed.
     """
-    clean = reports.select(*SEGMENT_COLUMNS).dropna()
+    clean = with_values(reports.select(*SEGMENT_COLUMNS))
     if segment is not None:
         clean = clean.filter(F.col("seg") == int(segment))
     per_vehicle = vehicle_window_aggregate(clean, window_seconds, keys=("seg",))

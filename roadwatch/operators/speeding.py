@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.formatting import vehicle_list
+from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import check_window_seconds
-from roadwatch.operators.vehicle_speed import vehicle_window_aggregate
+from roadwatch.operators.vehicle_speed import EXACT_SPEED, vehicle_window_aggregate
 
 EASTBOUND = 0  # direction 0 is eastbound
 
@@ -34,17 +35,24 @@ MAX_EXPANDED_CHECK_SEGMENTS = 1_000_000
 BROADCAST_CHECK_BLOCKS = 100_000
 
 
-def above_limit(speed_limit) -> F.Column:
+def above_limit(speed_limit, exact_decimal: bool = False) -> F.Column:
     """True when a vehicle's mean speed is strictly above ``speed_limit``.
 
-    Integer speed sums compare exactly as ``sum > limit * n``.  Decimal sums
-    compare the mean, and a NaN mean never passes (Spark orders NaN above
-    every number, so ``NaN > limit`` alone would be true).
+    Integer speed sums compare exactly as ``sum > limit * n``.  With
+    ``exact_decimal``, decimal speeds that were all plain decimals compare
+    their exact decimal sum the same way.  Otherwise the mean is compared,
+    and a NaN mean never passes (Spark orders NaN above every number, so
+    ``NaN > limit`` alone would be true).
     """
     limit = speed_limit if isinstance(speed_limit, F.Column) else F.lit(int(speed_limit))
-    exact = F.col("speed_sum") > limit.cast("long") * F.col("n_reports")
+    bound = limit.cast("long") * F.col("n_reports")
+    exact = F.col("speed_sum") > bound
     by_mean = (F.col("avg_speed") > limit) & ~F.isnan(F.col("avg_speed"))
-    return F.when(F.col("avg_speed_trunc").isNotNull(), exact).otherwise(by_mean)
+    result = F.when(F.col("avg_speed_trunc").isNotNull(), exact)
+    if exact_decimal:
+        result = result.when(F.col("n_inexact") == 0,
+                             F.col("speed_sum_exact") > bound.cast("decimal(38,6)"))
+    return result.otherwise(by_mean)
 
 
 def eastbound_range_reports(reports: DataFrame, start_segment: int, end_segment: int,
@@ -56,7 +64,7 @@ def eastbound_range_reports(reports: DataFrame, start_segment: int, end_segment:
     further columns to carry along.
     """
     start_segment, end_segment = int(start_segment), int(end_segment)
-    return (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
+    return (with_values(reports.select(*keep, *SPEEDING_COLUMNS), *SPEEDING_COLUMNS)
             .filter((F.col("dir") == int(direction))
                     & (F.col("seg") >= start_segment) & (F.col("seg") <= end_segment)))
 
@@ -68,9 +76,12 @@ def speeding_vehicle_rows(reports: DataFrame, window_seconds: int, start_segment
     Columns: window_start, vid, xway, first_time, n_reports, avg_speed.
     """
     window_seconds = check_window_seconds(window_seconds)
-    kept = eastbound_range_reports(reports, start_segment, end_segment)
+    exact = EXACT_SPEED in reports.columns
+    kept = eastbound_range_reports(reports, start_segment, end_segment,
+                                   keep=(EXACT_SPEED,) if exact else ())
     per_vehicle = vehicle_window_aggregate(kept, window_seconds)
-    return per_vehicle.filter(above_limit(speed_limit)).select(*SPEEDING_ROW_COLUMNS)
+    return (per_vehicle.filter(above_limit(speed_limit, exact_decimal=exact))
+            .select(*SPEEDING_ROW_COLUMNS))
 
 
 def summarize_speeding(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -138,7 +149,7 @@ def reports_per_check(reports: DataFrame, checks: DataFrame, keep: tuple[str, ..
     keep that side bounded.  The expanded side is broadcast when its
     measured size allows, and shuffled on the block otherwise.
     """
-    eastbound = (reports.select(*keep, *SPEEDING_COLUMNS).dropna(subset=list(SPEEDING_COLUMNS))
+    eastbound = (with_values(reports.select(*keep, *SPEEDING_COLUMNS), *SPEEDING_COLUMNS)
                  .filter(F.col("dir") == EASTBOUND))
     ranged = checks.filter(F.col("start_segment") <= F.col("end_segment"))
     span = ranged.agg(F.sum(F.col("end_segment").cast("long") - F.col("start_segment") + 1)

@@ -17,11 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import (HOUR_SECONDS, check_window_seconds,
                                          first_report_key, first_time_of,
                                          first_xway_of, window_start)
 
 VEHICLE_COLUMNS = ("time", "vid", "speed", "xway")
+# Optional exact decimal form of a decimal speed (see roadwatch.sources.text).
+EXACT_SPEED = "speed_exact"
 
 VEHICLE_WINDOW_SPEED_COLUMNS = ("window_start", "vid", "first_time", "xway", "n_reports",
                                 "speed_sum", "avg_speed", "avg_speed_trunc")
@@ -39,20 +42,29 @@ def vehicle_partials(reports: DataFrame, window_seconds: int | Column = HOUR_SEC
     if not isinstance(window_seconds, Column):
         window_seconds = check_window_seconds(window_seconds)
     n = F.col(weight) if weight else F.lit(1)
+    sums = [F.sum(n).cast("long").alias("n_reports"),
+            F.sum(F.col("speed") * n).alias("speed_sum"),
+            F.min(first_report_key(F.col("time"), F.col("window_start"),
+                                   F.col("xway"))).alias("first_key")]
+    if EXACT_SPEED in reports.columns:
+        # Decimal speeds also sum exactly where each one is a plain decimal.
+        sums += [F.sum(F.col(EXACT_SPEED) * n).alias("speed_sum_exact"),
+                 F.sum(F.when(F.col(EXACT_SPEED).isNull(), n).otherwise(F.lit(0)))
+                 .cast("long").alias("n_inexact")]
     return (reports
             .withColumn("window_start", window_start(F.col("time"), window_seconds))
             .groupBy(*keys, "window_start", "vid")
-            .agg(F.sum(n).cast("long").alias("n_reports"),
-                 F.sum(F.col("speed") * n).alias("speed_sum"),
-                 F.min(first_report_key(F.col("time"), F.col("window_start"),
-                                        F.col("xway"))).alias("first_key")))
+            .agg(*sums))
 
 
 def merge_vehicle_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Combine partial rows of the same keys, window and vehicle."""
-    return (partials.groupBy(*keys, "window_start", "vid")
-            .agg(F.sum("n_reports").alias("n_reports"), F.sum("speed_sum").alias("speed_sum"),
-                 F.min("first_key").alias("first_key")))
+    sums = [F.sum("n_reports").alias("n_reports"), F.sum("speed_sum").alias("speed_sum"),
+            F.min("first_key").alias("first_key")]
+    if "speed_sum_exact" in partials.columns:
+        sums += [F.sum("speed_sum_exact").alias("speed_sum_exact"),
+                 F.sum("n_inexact").alias("n_inexact")]
+    return partials.groupBy(*keys, "window_start", "vid").agg(*sums)
 
 
 def finish_vehicle_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -66,7 +78,8 @@ def finish_vehicle_partials(partials: DataFrame, keys: tuple[str, ...] = ()) ->
         first_xway_of(F.col("first_key")).alias("xway"),
         "n_reports", "speed_sum",
         (F.col("speed_sum").cast("double") / F.col("n_reports")).alias("avg_speed"),
-        trunc.alias("avg_speed_trunc"))
+        trunc.alias("avg_speed_trunc"),
+        *[c for c in ("speed_sum_exact", "n_inexact") if c in partials.columns])
 
 
 def vehicle_window_aggregate(reports: DataFrame, window_seconds: int | Column = HOUR_SECONDS,
@@ -88,7 +101,7 @@ def vehicle_window_speed(reports: DataFrame, window_seconds: int = HOUR_SECONDS)
     Rows with a null in one of those columns are ignored; repeated rows all
     count, and out-of-range values are used as they are.
     """
-    clean = reports.select(*VEHICLE_COLUMNS).dropna()
+    clean = with_values(reports.select(*VEHICLE_COLUMNS))
     return vehicle_window_aggregate(clean, window_seconds).select(*VEHICLE_WINDOW_SPEED_COLUMNS)
 
 

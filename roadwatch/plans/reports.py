@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.functions.rows import with_values
 from roadwatch.operators import arrival, exit_lanes, quality, segment_speed, speeding
 from roadwatch.operators.vehicle_speed import vehicle_window_speed
 from roadwatch.session import work_area
@@ -150,7 +151,7 @@ def speeding_vehicles_by_check_report(spark: SparkSession, tables_dir: str) -> D
 
 def exit_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exit-lane reports the exit-lane count reads: time, xway, lane."""
-    return (read_position_reports(spark, tables_dir).select("time", "xway", "lane").dropna()
+    return (with_values(read_position_reports(spark, tables_dir).select("time", "xway", "lane"))
             .filter(F.col("lane") == exit_lanes.EXIT_LANE))
 
 
@@ -163,7 +164,7 @@ def eastbound_range_reports_report(spark: SparkSession, tables_dir: str) -> Data
 def segment_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The segment-47 reports that the segment speed report reads."""
     return (read_position_reports(spark, tables_dir)
-            .select(*segment_speed.SEGMENT_COLUMNS).dropna()
+            .select(*segment_speed.SEGMENT_COLUMNS).transform(with_values)
             .filter(F.col("seg") == SEGMENT))
 
 

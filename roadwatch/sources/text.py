@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.fields import (field_text, split_fields, strict_decimal,
-                                        strict_integer)
+from roadwatch.functions.fields import (exact_decimal, field_text, split_fields,
+                                        strict_decimal, strict_integer)
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class LineRule:
     def columns(self) -> tuple[str, ...]:
         named = [(i, n) for n, i, _, _ in self.integer_fields] + [
             (i, n) for n, i in self.decimal_fields]
-        return tuple(n for _, n in sorted(named))
+        exact = tuple(f"{n}_exact" for _, n in sorted(named) if n in dict(self.decimal_fields))
+        return tuple(n for _, n in sorted(named)) + exact
 
 
 def _int(name: str, index: int, output_type: str = "int") -> tuple[str, int, str, str]:
@@ -81,6 +82,7 @@ def parse_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
         checks.append((F.col(name).isNull(), f"{name} (field {index + 1}) is not a valid integer"))
     for name, index in rule.decimal_fields:
         parsed.append(strict_decimal(field_text(fields, index)).alias(name))
+        parsed.append(exact_decimal(field_text(fields, index)).alias(f"{name}_exact"))
         checks.append((F.col(name).isNull(), f"{name} (field {index + 1}) is not a valid number"))
     # The first failing check in line order is the reported problem.
     problem = F.lit(None).cast("string")

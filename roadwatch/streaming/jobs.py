@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import HOUR_SECONDS
 from roadwatch.operators import segment_speed, speeding
 from roadwatch.operators.exit_lanes import EXIT_LANE
@@ -54,7 +55,7 @@ SEGMENT_REPORT_SCHEMA = _schema(("output", STRING), ("vid", LONG), ("xway", INT)
 def exit_lane_counts_job(window_seconds: int = HOUR_SECONDS) -> WindowedStreamJob:
     """Exit-lane counts per hour and expressway, emitted as hours close."""
     def prepare(batch: DataFrame) -> DataFrame:
-        return (batch.select("recv_seq", "time", "xway", "lane").dropna()
+        return (with_values(batch.select("recv_seq", "time", "xway", "lane"))
                 .filter(F.col("lane") == EXIT_LANE))
 
     def partial(rows: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _vehicle_job(prepare, window_seconds, emit, keys: tuple[str, ...] = (),
 def vehicle_window_speed_job(window_seconds: int = HOUR_SECONDS) -> WindowedStreamJob:
     """The per-vehicle window aggregate, emitted as windows close."""
     def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("recv_seq", "time", "vid", "speed", "xway").dropna()
+        return with_values(batch.select("recv_seq", "time", "vid", "speed", "xway"))
 
     def emit(merged: DataFrame) -> dict[str, DataFrame]:
         return {"vehicles": merged.select(*VEHICLE_WINDOW_SPEED_COLUMNS)}
@@ -119,7 +120,7 @@ def segment_speed_report_job(segment: int) -> WindowedStreamJob:
     picked from the same merged rows as its averages.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        return (batch.select("recv_seq", *segment_speed.SEGMENT_COLUMNS).dropna()
+        return (with_values(batch.select("recv_seq", *segment_speed.SEGMENT_COLUMNS))
                 .filter(F.col("seg") == int(segment)))
 
     def emit(merged: DataFrame) -> dict[str, DataFrame]:

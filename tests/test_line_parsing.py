@@ -108,3 +108,15 @@ def test_loaded_files_are_not_loaded_again(spark):
     assert status.filter(F.col("accepted")).count() == 1
     rows = spark.read.parquet(f"{table}/rows")
     assert rows.count() == 2 and rows.select("file_name").distinct().count() == 1
+
+
+def test_decimal_speeds_compare_exactly(spark):
+    from roadwatch.operators.speeding import speeding_vehicles
+    # Made-up lines: vehicle 1 averages exactly 60 (not above), vehicle 2 just above.
+    values = ["1,1,60.1,0,1,0,45,5", "2,1,59.9,0,1,0,45,5",
+              "1,2,60.000001,0,1,0,45,5", "2,2,60,0,1,0,45,5",
+              "3,3,NaN,0,1,0,45,5", "4,3,90,0,1,0,45,5"]
+    parsed = text.distinct_lines(text.parse_lines(lines_df(spark, values), text.SPEEDING_LINE))
+    accepted = text.accepted_lines(parsed, text.file_status(parsed))
+    rows = speeding_vehicles(accepted, 1800, 44, 50, 60).collect()
+    assert [(r["n_vehicles"], r["vids"]) for r in rows] == [(1, "[ 2 ]")]
