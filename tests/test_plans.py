@@ -22,7 +22,8 @@ def reports(spark, data_dir):
 
 def test_exit_lane_counts_prunes_and_pushes_down(reports):
     plan = plan_text(exit_lane_counts(reports))
-    assert "PushedFilters: [IsNotNull(lane), EqualTo(lane,4)" in plan
+    assert ("PushedFilters: [IsNotNull(time), IsNotNull(xway), IsNotNull(lane), EqualTo(lane,4)]"
+            in plan)
     assert "ReadSchema: struct<time:bigint,xway:int,lane:int>" in plan
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
