@@ -49,14 +49,15 @@ class ReportIngestStream:
                       .select("file_name"))
             parsed = parsed.join(loaded, "file_name", "left_anti")
         parsed = parsed.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-        replace_partitions(parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS, "batch_id"),
-                     self.rows, ("batch_id",))
-        replace_partitions(parsed.filter(F.col("problem").isNotNull())
-                     .select("file_name", "line_no", F.col("bad_value").alias("value"),
-                             F.col("problem").alias("reason"), "batch_id"),
-                     self.quarantine, ("batch_id",))
-        replace_partitions(parsed.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("n_lines")),
-                     self.files, ("batch_id",))
+        valid = parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS, "batch_id")
+        quarantined = parsed.filter(F.col("problem").isNotNull()).select(
+            "file_name", "line_no", F.col("bad_value").alias("value"),
+            F.col("problem").alias("reason"), "batch_id")
+        loaded_files = parsed.groupBy("file_name", "batch_id").agg(
+            F.count(F.lit(1)).alias("n_lines"))
+        replace_partitions(valid, self.rows, ("batch_id",))
+        replace_partitions(quarantined, self.quarantine, ("batch_id",))
+        replace_partitions(loaded_files, self.files, ("batch_id",))
 
     def start(self, source: DataFrame, checkpoint_location: str,
               available_now: bool = True) -> StreamingQuery:
