@@ -30,6 +30,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,10 +109,18 @@ class WindowedStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int, state_dir: str) -> None:
         """Apply one micro-batch: drop late rows, store partials, emit closed windows."""
-        spark = batch.sparkSession
+        # The filtered rows are read three times (count, partials, new maxima): keep them
+        # for the batch; a lost executor's part is recomputed from the batch's files.
+        rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process_rows(rows, batch_id, state_dir)
+        finally:
+            rows.unpersist()
+
+    def _process_rows(self, rows: DataFrame, batch_id: int, state_dir: str) -> None:
+        spark = rows.sparkSession
         paths = self.paths(state_dir)
         keys = list(self.lateness_keys)
-        rows = self.prepare(batch)
         arrivals = collapse_copies(rows, rows.columns)
         carried = self._progress_before(spark, state_dir, batch_id)
         length = self._window_length()
