@@ -32,7 +32,8 @@ _LONG_MAX = (1 << 63) - 1
 
 
 def _speed_rank(avg_speed: str = "avg_speed", vid: str = "vid"):
-    scaled = F.col(avg_speed).cast("decimal(38,0)") * F.lit(Decimal(_RANK_SCALE)).cast("decimal(38,0)")
+    scale = F.lit(Decimal(_RANK_SCALE)).cast("decimal(38,0)")
+    scaled = F.col(avg_speed).cast("decimal(38,0)") * scale
     mirrored = F.lit(Decimal(_LONG_MAX)).cast("decimal(38,0)") - F.col(vid).cast("decimal(38,0)")
     return (scaled + mirrored).cast("decimal(38,0)")
 

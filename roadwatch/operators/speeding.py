@@ -137,7 +137,8 @@ def invalid_speed_checks(checks: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def reports_per_check(reports: DataFrame, checks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def reports_per_check(reports: DataFrame, checks: DataFrame,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each eastbound report with every valid check whose range holds its segment.
 
     A range join written as an equi-join: segments are cut into blocks of
@@ -170,7 +171,7 @@ def reports_per_check(reports: DataFrame, checks: DataFrame, keep: tuple[str, ..
         per_block = F.broadcast(per_block)
     paired = (eastbound.withColumn("seg_block", block_of("seg").cast("long"))
               .join(per_block, "seg_block")
-              .filter((F.col("seg") >= F.col("check_start")) & (F.col("seg") <= F.col("check_end"))))
+              .filter(F.col("seg").between(F.col("check_start"), F.col("check_end"))))
     return paired.drop("seg_block", "check_start", "check_end")
 
 

@@ -97,9 +97,10 @@ def segment_speed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     averages, fastest = f"{area}/averages", f"{area}/fastest"
     write_segment_speed_report(read_position_reports(spark, tables_dir), SEGMENT,
                                averages, fastest)
-    return (read_csv(spark, averages, SPEED_ROW_SCHEMA).select(F.lit("average").alias("output"), "*")
-            .unionByName(read_csv(spark, fastest, SPEED_ROW_SCHEMA)
-                         .select(F.lit("fastest").alias("output"), "*")))
+    averages_rows = read_csv(spark, averages, SPEED_ROW_SCHEMA)
+    fastest_rows = read_csv(spark, fastest, SPEED_ROW_SCHEMA)
+    return (averages_rows.select(F.lit("average").alias("output"), "*")
+            .unionByName(fastest_rows.select(F.lit("fastest").alias("output"), "*")))
 
 
 # ------------------------------------------------------------ wider reports

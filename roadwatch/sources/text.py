@@ -3,8 +3,9 @@
 A landed file is all rows of one ``file_name`` in ``report_lines``; a file
 delivered twice repeats its rows exactly, so rows equal in (file_name,
 line_no) count once.  A line is split at every comma and each job reads only
-the fields it needs, so a bad value in an unread field goes unchecked.  A job that needs a field it cannot read
-fails the whole file, never just the line.
+the fields it needs, so a bad value in an unread field goes unchecked.  A
+job that needs a field it cannot read fails the whole file, never just the
+line.
 
 Parsing happens before any shuffle, so only the narrow parsed columns (and
 the raw text of bad lines, for the quarantine) cross the network.

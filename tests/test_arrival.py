@@ -36,7 +36,8 @@ def test_running_maximum_per_key_and_with_carry(spark):
 def test_copies_are_listed_again_in_chunks(spark):
     df = spark.createDataFrame([(1, 10), (2, 1), (3, 7)], "recv_seq long, copies long")
     out = arrival.expand_copies(df, copies_per_task=3)
-    counts = {r["recv_seq"]: r["n"] for r in out.groupBy("recv_seq").agg(F.count("*").alias("n")).collect()}
+    per_seq = out.groupBy("recv_seq").agg(F.count("*").alias("n")).collect()
+    counts = {r["recv_seq"]: r["n"] for r in per_seq}
     assert counts == {1: 10, 2: 1, 3: 7}
     assert out.columns == ["recv_seq"]
 

@@ -85,7 +85,8 @@ def test_file_status_and_quarantine_cover_every_line_once(spark):
     bad = lines_df(spark, ["1,2,50,0,4,0,11,5", "x", "3,2,50,0,4,0,11,5", ""], "b.csv")
     lines = good.unionByName(bad).unionByName(good)     # a.csv delivered twice
     status = {r["file_name"]: r for r in report_file_status(lines).collect()}
-    assert (status["a.csv"]["n_lines"], status["a.csv"]["n_bad"], status["a.csv"]["accepted"]) == (2, 0, True)
+    a = status["a.csv"]
+    assert (a["n_lines"], a["n_bad"], a["accepted"]) == (2, 0, True)
     assert status["a.csv"]["first_bad_line"] is None
     assert (status["b.csv"]["n_lines"], status["b.csv"]["n_bad"]) == (4, 2)
     assert status["b.csv"]["first_bad_line"] == 2 and not status["b.csv"]["accepted"]

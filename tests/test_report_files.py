@@ -21,7 +21,7 @@ def test_lines_numbers_and_endings(spark):
     folder = tempfile.mkdtemp(prefix="report-files-")
     write(folder, "a.csv", "1,2,50,0,4,0,11,5\n2,2,50,0,4,0,11,5\n")
     write(folder, "b.csv", "3,2,50,0,4,0,11,5\r\n\r\n4,2,50,0,4,0,11,5")   # CR LF, no final LF
-    write(folder, "c.csv", "5,2,50,0,4,0,11,5\n\n")                          # ends with a blank line
+    write(folder, "c.csv", "5,2,50,0,4,0,11,5\n\n")   # ends with a blank line
     lines = {(os.path.basename(r["file_name"]), r["line_no"], r["value"])
              for r in text.read_report_files(spark, folder).collect()}
     assert lines == {
@@ -38,4 +38,5 @@ def test_text_jobs_run_on_raw_files(spark):
     lines = text.read_report_files(spark, folder)
     parsed = text.distinct_lines(text.parse_lines(lines, text.EXIT_LANE_LINE))
     accepted = text.accepted_lines(parsed, text.file_status(parsed))
-    assert sorted(tuple(r) for r in exit_lane_counts(accepted).collect()) == [(10, 0, 4, 1), (20, 1, 4, 1)]
+    counts = sorted(tuple(r) for r in exit_lane_counts(accepted).collect())
+    assert counts == [(10, 0, 4, 1), (20, 1, 4, 1)]

@@ -10,4 +10,5 @@ def test_work_areas_are_fresh_folders_under_the_checkpoint_folder(spark):
     assert base == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = work_area(spark, "job"), work_area(spark, "job")
     assert first != second
-    assert first.startswith(base + "/roadwatch/job/") and second.startswith(base + "/roadwatch/job/")
+    assert first.startswith(base + "/roadwatch/job/")
+    assert second.startswith(base + "/roadwatch/job/")

@@ -143,8 +143,10 @@ def test_segment_report_stream_matches_reference(spark, data_dir):
     job.run_to_end(source(spark, f"{work}/landing"), state, f"{work}/checkpoint")
     averages = job.output(spark, state, "averages", streams.SPEED_ROW_SCHEMA).collect()
     fastest = job.output(spark, state, "fastest", streams.SPEED_ROW_SCHEMA).collect()
-    actual = [("average",) + tuple(r) for r in averages] + [("fastest",) + tuple(r) for r in fastest]
-    assert_same_rows(actual, duck(tables).execute(streams.SEGMENT_SPEED_REPORT_STREAM_SQL).fetchall())
+    actual = ([("average",) + tuple(r) for r in averages]
+              + [("fastest",) + tuple(r) for r in fastest])
+    expected = duck(tables).execute(streams.SEGMENT_SPEED_REPORT_STREAM_SQL).fetchall()
+    assert_same_rows(actual, expected)
 
 
 def test_stream_of_time_ordered_arrivals_equals_batch(spark, data_dir):
