@@ -93,14 +93,21 @@ class WindowedStreamJob:
     # ---------------------------------------------------------------- state
 
     def _progress_before(self, spark: SparkSession, state_dir: str, batch_id: int):
-        """Largest time seen before ``batch_id``: a number, or per key a DataFrame."""
+        """Largest time seen before ``batch_id``: a number, or per key a DataFrame.
+
+        Each batch records the running maximum so far, so the previous
+        batch's record (and a flush, if one was made) is enough; only when
+        that record is missing are all earlier records read.
+        """
         path = self.paths(state_dir)["progress"]
         keys = list(self.lateness_keys)
         if not path_exists(spark, path):
             return None
+        earlier = F.col("batch_id") < batch_id
+        if path_exists(spark, os.path.join(path, f"batch_id={batch_id - 1}")):
+            earlier = F.col("batch_id") == batch_id - 1
         # Earlier batches, and a flush already made (it closes every window).
-        seen = spark.read.parquet(path).filter((F.col("batch_id") < batch_id)
-                                               | (F.col("batch_id") == FLUSH_BATCH_ID))
+        seen = spark.read.parquet(path).filter(earlier | (F.col("batch_id") == FLUSH_BATCH_ID))
         if keys:
             return seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
         return seen.agg(F.max("max_time")).first()[0]
