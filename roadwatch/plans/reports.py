@@ -6,8 +6,8 @@ target (the classic text outputs, the deduplicated table, the export) write
 it under a fresh folder of the session's work area and return what they
 wrote, read back, so the returned rows are exactly the written ones.
 
-The ``write_*`` functions are the same jobs with explicit targets, for use
-from scheduled pipelines.
+For jobs with explicit input and output paths, see :func:`write_segment_speed_report`
+here and the classic jobs in :mod:`roadwatch.plans.classic`.
 """
 
 from __future__ import annotations
