@@ -45,12 +45,14 @@ def collapse_copies(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> Da
 
 
 def expand_copies(rows: DataFrame, copies_col: str = "copies",
-                  copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+                  copies_per_task: int | None = None) -> DataFrame:
     """List each row ``copies_col`` times (and drop that column).
 
-    Copies are first cut into chunks that are spread over tasks, so a row
-    standing for very many copies is not expanded by a single task.
+    Copies are first cut into chunks of ``copies_per_task`` (by default
+    ``COPIES_PER_TASK``) that are spread over tasks, so a row standing for
+    very many copies is not expanded by a single task.
     """
+    copies_per_task = copies_per_task or COPIES_PER_TASK
     n = F.col(copies_col)
     chunked = (rows
                .withColumn("copy_chunk", F.explode(F.sequence(
