@@ -1,4 +1,7 @@
-"""Speed checks: every valid check equals its own speeding report, invalid ones are listed."""
+"""Speed checks: every valid check equals its own speeding report, invalid ones are listed.
+
+The checks below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Continuous jobs: results independent of micro-batching, stops and restarts.
 
-Reports land as Parquet files in arrival order, one file per micro-batch.
+Reports land as Parquet files in arrival order, one file per micro-batch.  Single
+reports built here are made up for the test; the others are the odd tables cut into files.
 """
 
 from __future__ import annotations
