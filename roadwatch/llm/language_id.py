@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.llm.common import documents, held_out, text_slices
 
@@ -188,7 +189,7 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndar
     return path
 
 
-SPANS_SCHEMA = ("doc_id long, lang_pred string, score double, "
+SPANS_SCHEMA = ("lang_pred string, score double, "
                 "spans array<struct<lang: string, first_word: long, n_words: long, n_letters: long>>")
 SPAN_TYPE = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()),
                        ("n_letters", pa.int64())])
@@ -196,14 +197,15 @@ SPAN_TYPE = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_wo
 
 def identify_languages(docs: DataFrame, model: LanguageModel,
                        switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """One row per document: its main language, how sure that is, and its spans.
+    """``docs`` with ``lang_pred``, ``score`` and ``spans``: main language, how sure, and where.
 
     The main language holds the most letters.  ``score`` is its share of the
     letters, lowered where its words fit other languages as well.  A text that
     is null or has no letter is ``und`` with score 0 and no span, as is every
-    text if the model knows no language.  Repeated rows come back repeated;
-    columns other than doc_id and text are not read.
+    text if the model knows no language.  Needs ``text``; other columns pass
+    through, but for ones named like the three new columns.
     """
+    docs = docs.drop("lang_pred", "score", "spans")
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(model)
         for batch in text_slices(batches, most=32 << 20):
@@ -218,12 +220,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
             known.learn()
             scores, letters = known.table[np.concatenate(numbers)], np.concatenate(letters)
             path = best_paths(scores, sizes, switch_penalty) if len(scores) else scores[:, 0:0]
-            yield _summary(batch.column("doc_id"), model.languages, sizes, scores, letters, path)
+            yield _summary(batch, model.languages, sizes, scores, letters, path)
 
-    return docs.select("doc_id", "text").mapInArrow(label, SPANS_SCHEMA)
+    schema = T.StructType(docs.schema.fields + T.StructType.fromDDL(SPANS_SCHEMA).fields)
+    return docs.mapInArrow(label, schema)
 
 
-def _summary(doc_ids: pa.Array, languages: list[str], sizes: np.ndarray, scores: np.ndarray,
+def _summary(batch: pa.RecordBatch, languages: list[str], sizes: np.ndarray, scores: np.ndarray,
              letters: np.ndarray, path: np.ndarray) -> pa.RecordBatch:
     predicted, sure, spans = [], [], []
     ends = np.cumsum(sizes)
@@ -245,15 +248,15 @@ def _summary(doc_ids: pa.Array, languages: list[str], sizes: np.ndarray, scores:
         predicted.append(languages[best])
         sure.append(float(total[best] / total.sum() / (1 + math.exp(-min(float(margin), 50.0)))))
     return pa.RecordBatch.from_arrays(
-        [doc_ids, pa.array(predicted, pa.string()), pa.array(sure, pa.float64()),
+        [*batch.columns, pa.array(predicted, pa.string()), pa.array(sure, pa.float64()),
          pa.array(spans, pa.list_(SPAN_TYPE))],
-        names=["doc_id", "lang_pred", "score", "spans"])
+        names=[*batch.schema.names, "lang_pred", "score", "spans"])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the predicted language, by a model that never saw the held-out third."""
     docs = documents(spark, tables_dir)
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = identify_languages(docs, model)
+    found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score",
                         F.size("spans").alias("n_spans"))

@@ -289,6 +289,18 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
     return ranked_among_equals(pieces).mapInArrow(place, schema)
 
 
+def packed_sequences(docs: DataFrame, tokenizer_path: str,
+                     sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The token ids of all documents with the sequence and offset each piece lies at.
+
+    Only lengths take part in the packing; the ids join their places at the end.
+    """
+    pieces = work_table(token_pieces(docs, tokenizer_path, sequence_tokens).withColumn(
+        "_row", F.monotonically_increasing_id()), "token_pieces")
+    places = pack_pieces(pieces.select("_row", "doc_id", "piece", "length"), sequence_tokens)
+    return pieces.join(places.select("_row", "sequence_id", "offset"), "_row").drop("_row")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
