@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import documents, text_slices, work_table
-from roadwatch.llm.components import candidate_groups, connected_components, links_in_groups
+from roadwatch.llm.components import connected_components, links_in_groups, sorted_runs
 
 #: Sizes of one level differ by at most this factor, and share a number of blocks.
 LEVEL_RATIO = 1.3
@@ -113,27 +113,88 @@ def block_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
-ROWS_SCHEMA = "doc_id long, n_grams long, node long, keys array<long>"
+ROWS_SCHEMA = "doc_id long, n_grams long, node long"
+DEALT_SCHEMA = "bucket int, keys binary, owners binary, nodes binary, links binary"
 
 
-def gram_rows(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Per document: the size of its n-gram set, a hash of the set, and its block keys."""
+def set_hash(grams: np.ndarray) -> int:
+    """One hash for a whole set; equal sets are one node of the link graph."""
+    return int(mixed(mixed(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
+
+
+def gram_rows(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: the size of its n-gram set and a hash of the set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [gram_set(text.as_py(), words) for text in batch.column("text")]
-            nodes = [int(mixed(mixed(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
-                     for s in sets]
-            keys = [block_keys(s, similarity).view(np.int64) for s in sets]
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array(nodes, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))],
-                names=["doc_id", "n_grams", "node", "keys"])
+                 pa.array(list(map(set_hash, sets)), pa.int64())],
+                names=["doc_id", "n_grams", "node"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, ROWS_SCHEMA)
 
 
+def linked_by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, the least node of each, and links (pairs) from its other nodes to it."""
+    order = np.argsort(keys, kind="stable")
+    keys, nodes = keys[order], nodes[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    least = np.minimum.reduceat(nodes, starts)
+    of_all = np.repeat(least, np.diff(starts, append=len(keys)))
+    other = nodes != of_all
+    links = np.unique(np.stack([nodes[other], of_all[other]], 1), axis=0)
+    return keys[starts], least, links
+
+
+def block_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all nodes sharing a block key, without pairing them.
+
+    A text has one key for every few of its n-grams, far too many for a row
+    each.  Every task links the nodes that share a key within its slice, and
+    sends on each key once, in arrays sorted and cut by ranges of keys.  So a
+    key that a third of all documents share costs one entry per slice.
+    """
+    spark = docs.sparkSession
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = [s for s in (gram_set(t.as_py(), words) for t in batch.column("text")) if len(s)]
+            if not sets:
+                continue
+            own = [block_keys(s, similarity) for s in sets]
+            nodes = np.repeat(np.array(list(map(set_hash, sets)), np.int64), list(map(len, own)))
+            keys, least, links = linked_by_key(np.concatenate(own), nodes)
+            names, owners = np.unique(least, return_inverse=True)
+            bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
+            parts = [slice(i, j) for i, j in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(bucket[p.start]) for p in parts], pa.int32()),
+                 pa.array([keys[p].tobytes() for p in parts]),
+                 pa.array([owners[p].astype(np.uint32).tobytes() for p in parts]),
+                 pa.array([names.tobytes() for _ in parts]),
+                 pa.array([links.tobytes() if i == 0 else b"" for i in range(len(parts))])],
+                names=["bucket", "keys", "owners", "nodes", "links"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_runs(batches, ["bucket"]):
+            keys, nodes, links = [], [], []
+            for row in table.to_pylist():
+                keys.append(np.frombuffer(row["keys"], np.uint64))
+                nodes.append(np.frombuffer(row["nodes"], np.int64)[np.frombuffer(row["owners"], np.uint32)])
+                links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
+            links.append(linked_by_key(np.concatenate(keys), np.concatenate(nodes))[2])
+            links = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])],
+                                             names=["a", "b"])
+
+    return (docs.select("doc_id", "text").mapInArrow(deal, DEALT_SCHEMA)
+            .repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(gather, "a long, b long"))
+
+
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets have 100 * overlap >= percent * union, by a blocked product."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -172,9 +233,8 @@ def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80)
     rows repeated under one ``doc_id`` come back repeated, in one component if
     they are linked.  Columns other than doc_id and text are not read.
     """
-    rows = work_table(gram_rows(docs, words, similarity_percent / 100), "gram_rows")
-    keys = rows.select(F.explode("keys").alias("key"), "node")
-    groups = candidate_groups(keys)
+    rows = work_table(gram_rows(docs, words), "gram_rows")
+    groups = connected_components(block_links(docs, words, similarity_percent / 100))
     chosen = (rows.where("n_grams > 0").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("n_grams"))
               .join(groups, "node"))
@@ -189,7 +249,7 @@ def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80)
     links = links_in_groups(members, SLICE_GRAMS, links_of).select("a", "b")
     linked = connected_components(links)
     # Blank texts all have the same, empty set but are linked with nothing.
-    found = rows.drop("keys").join(linked, "node", "left").withColumn(
+    found = rows.join(linked, "node", "left").withColumn(
         "_class", F.when(F.col("n_grams") > 0, F.coalesce("component", "node")))
     least = found.where("_class is not null").groupBy(F.col("_class").alias("_of")).agg(
         F.min("doc_id").alias("_least"))
