@@ -21,9 +21,9 @@ from roadwatch.functions.windows import HOUR_SECONDS, check_window_seconds, wind
 
 EXIT_LANE = 4  # lane 4 is the exit ramp
 
-# Relative standard deviation asked of the distinct-vehicle sketch; a 2%
-# standard error keeps estimates within 10% of the truth with a wide margin.
-APPROX_VEHICLES_RSD = 0.02
+# Relative standard deviation asked of the distinct-vehicle sketch.  Small
+# groups need the finer sketch: one collision among six vehicles is 17% off.
+APPROX_VEHICLES_RSD = 0.005
 
 
 def _lane_reports(reports: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -13,20 +13,25 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.operators import exit_lanes, speeding
 from roadwatch.plans import reports as std
 from roadwatch.session import work_area
 from roadwatch.sources import text
-from roadwatch.sources.sinks import path_exists, write_csv, write_table
-from roadwatch.sources.tables import REPORT_FIELDS, read_report_lines
+from roadwatch.sources.sinks import path_exists, replace_partitions, write_csv, write_table
+from roadwatch.sources.tables import REPORT_FIELDS, REPORT_SCHEMA, read_report_lines
 
 TYPED_COLUMNS = ("file_name", "line_no") + REPORT_FIELDS
+TYPED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
+                             T.StructField("line_no", T.LongType()), *REPORT_SCHEMA.fields])
+LOADED_FILES_SCHEMA = "file_name string, n_lines long, load_id string"
 
 
 # ---------------------------------------------------------------- file ingest
@@ -41,24 +46,38 @@ def report_file_status(lines: DataFrame) -> DataFrame:
 def load_report_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Load whole valid files into the typed report table at ``table``.
 
-    Typed rows go to ``table/rows`` (appended), the names of loaded files to
-    ``table/files``.  A file already listed there is not loaded again, so a
-    redelivered file adds nothing.  Returns the status of every file seen.
+    Typed rows go to ``table/rows`` under an id of this load, and then the
+    names of its files to ``table/files``.  Only listed loads count (see
+    :func:`loaded_rows`), so a load that stopped halfway leaves nothing behind
+    and can be repeated.  A file already listed is not loaded again.  Returns
+    the status of every file seen.
     """
     files_path = os.path.join(table, "files")
+    load_id = uuid.uuid4().hex
     with parsed_once(lines, text.REPORT_LINE) as parsed:
         status = text.file_status(parsed).checkpoint(eager=True)
         new_files = status.filter(F.col("accepted")).select("file_name", "n_lines")
         if path_exists(spark, files_path):
-            new_files = new_files.join(spark.read.parquet(files_path).select("file_name"),
+            new_files = new_files.join(spark.read.schema(LOADED_FILES_SCHEMA).parquet(files_path)
+                                       .select("file_name"),
                                        "file_name", "left_anti")
         new_files = new_files.checkpoint(eager=True)
         rows = parsed.join(new_files.select("file_name"), "file_name", "left_semi")
-        rows.select(*TYPED_COLUMNS).write.mode("append").parquet(os.path.join(table, "rows"))
-        new_files.write.mode("append").parquet(files_path)
+        (rows.select(*TYPED_COLUMNS).withColumn("load_id", F.lit(load_id))
+         .write.mode("append").partitionBy("load_id").parquet(os.path.join(table, "rows")))
+        new_files.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(files_path)
     return status.select("file_name", "n_lines", "n_bad", "first_bad_line", "accepted")
 
 
+def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The typed rows of every finished load into ``table``."""
+    loads = (spark.read.schema(LOADED_FILES_SCHEMA).parquet(os.path.join(table, "files"))
+             .select("load_id").distinct())
+    rows = spark.read.schema(T.StructType([*TYPED_SCHEMA.fields, T.StructField("load_id", T.StringType())])).parquet(
+        os.path.join(table, "rows"))
+    return rows.join(loads, "load_id", "left_semi").select(*TYPED_COLUMNS)
+
+
 def ingest_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate each landed file and load the accepted ones; returns the file status."""
     table = os.path.join(work_area(spark, "ingest_report_files"), "reports")
@@ -100,12 +119,18 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_parsed(text.distinct_lines(text.parse_lines(lines, text.REPORT_LINE)))
 
 
-def write_quarantine_ingest(lines: DataFrame, rows_target: str, quarantine_target: str) -> None:
-    """Append valid lines to the typed table and invalid ones to the quarantine."""
+def write_quarantine_ingest(lines: DataFrame, rows_target: str, quarantine_target: str,
+                            load_id: str = "first") -> None:
+    """Add valid lines to the typed table and invalid ones to the quarantine.
+
+    Both go under ``load_id``; repeating a load under its id replaces what it
+    wrote before.
+    """
     with parsed_once(lines, text.REPORT_LINE) as parsed:
         valid, invalid = split_parsed(parsed)
-        valid.write.mode("append").parquet(rows_target)
-        invalid.write.mode("append").parquet(quarantine_target)
+        replace_partitions(valid.withColumn("load_id", F.lit(load_id)), rows_target, ("load_id",))
+        replace_partitions(invalid.withColumn("load_id", F.lit(load_id)), quarantine_target,
+                           ("load_id",))
 
 
 def ingest_reports_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +138,7 @@ def ingest_reports_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     area = work_area(spark, "ingest_reports_quarantine")
     write_quarantine_ingest(read_report_lines(spark, tables_dir), f"{area}/rows",
                             f"{area}/quarantine")
-    return spark.read.parquet(f"{area}/rows")
+    return spark.read.schema(TYPED_SCHEMA).parquet(f"{area}/rows").select(*TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports from text

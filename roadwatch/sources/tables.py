@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roadwatch.sources.sinks import is_folder
+
 # The eight fields of a position report, in their order on a text line.
 REPORT_FIELDS = ("time", "vid", "speed", "xway", "lane", "dir", "seg", "pos")
 
@@ -90,6 +92,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("basePath", tables_dir).parquet(path + "*")

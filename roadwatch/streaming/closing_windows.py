@@ -125,6 +125,9 @@ class WindowedStreamJob:
             rows.unpersist()
 
     def _process_rows(self, rows: DataFrame, batch_id: int, state_dir: str) -> None:
+        n_rows = rows.count()
+        if n_rows == 0:  # nothing arrives late, closes a window or moves time on
+            return
         spark = rows.sparkSession
         paths = self.paths(state_dir)
         keys = list(self.lateness_keys)
@@ -135,7 +138,7 @@ class WindowedStreamJob:
         late_rows = Observation(f"late-{uuid.uuid4().hex}")
         tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried,
                                        arrivals_per_range=self.arrivals_per_range,
-                                       max_rows=rows.count())
+                                       max_rows=n_rows)
                   .withColumn("window_start", window_start(F.col("time"), length))
                   .withColumn("window_end", F.col("window_start") + length)
                   .withColumn("late", F.coalesce(F.col("max_time_before") >= F.col("window_end"),
@@ -236,7 +239,8 @@ class WindowedStreamJob:
         path = os.path.join(self.paths(state_dir)["outputs"], name)
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(path).select(*schema.fieldNames())
+        # Windows may all have closed without a row to emit, so no file need hold the schema.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def late_count(self, spark: SparkSession, state_dir: str) -> int:
         """Number of late (dropped) reports so far."""

@@ -1,14 +1,13 @@
 """Continuous ingest of landed report lines.
 
 As report files land, their valid lines are appended to the typed report
-table and the others to a quarantine with a reason.  A landed file arrives
-whole in one micro-batch (the file source never splits a file across
-batches), so each batch:
+table and the others to a quarantine with a reason.  The lines of one report
+file may be spread over several micro-batches.  Each batch:
 
 1. parses its lines and removes repeated (file_name, line_no) rows;
-2. skips files whose name is already in the manifest of loaded files
-   (written by earlier batches), so a redelivered file adds nothing;
-3. writes typed rows, quarantined lines and its manifest entries, each to
+2. skips lines that earlier batches loaded, so a redelivered file adds
+   nothing; only the parts of that list are read that hold the batch's files;
+3. writes typed rows, quarantined lines and the list of its lines, each to
    the ``batch_id=k`` partition of its table, replacing only that
    partition.
 
@@ -25,39 +24,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadwatch.plans.ingest import TYPED_COLUMNS
+from roadwatch.plans.ingest import TYPED_COLUMNS, TYPED_SCHEMA
 from roadwatch.session import work_area
 from roadwatch.sources import text
 from roadwatch.sources.sinks import path_exists, replace_partitions
 from roadwatch.sources.tables import REPORT_LINES_SCHEMA, stream_table
 
 
+#: Loaded lines are listed in so many parts, by a hash of the file name.
+FILE_BUCKETS = 256
+LOADED_LINES_SCHEMA = "file_name string, line_no long, bucket int, batch_id long"
+QUARANTINE_SCHEMA = "file_name string, line_no long, value string, reason string"
+
+
 class ReportIngestStream:
-    """Typed rows, quarantine and file manifest under one target folder."""
+    """Typed rows, quarantine and list of loaded lines under one target folder."""
 
     def __init__(self, target: str):
         self.target = target
         self.rows = os.path.join(target, "rows")
         self.quarantine = os.path.join(target, "quarantine")
-        self.files = os.path.join(target, "files")
+        self.lines = os.path.join(target, "lines")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = text.distinct_lines(text.parse_lines(batch, text.REPORT_LINE))
-        if path_exists(spark, self.files):
-            loaded = (spark.read.parquet(self.files).filter(F.col("batch_id") < batch_id)
-                      .select("file_name"))
-            parsed = parsed.join(loaded, "file_name", "left_anti")
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+        if path_exists(spark, self.lines):
+            touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+            loaded = (spark.read.schema(LOADED_LINES_SCHEMA).parquet(self.lines)
+                      .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+                      .select("file_name", "line_no"))
+            parsed = parsed.join(loaded, ["file_name", "line_no"], "left_anti")
         parsed = parsed.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
         valid = parsed.filter(F.col("problem").isNull()).select(*TYPED_COLUMNS, "batch_id")
         quarantined = parsed.filter(F.col("problem").isNotNull()).select(
             "file_name", "line_no", F.col("bad_value").alias("value"),
             F.col("problem").alias("reason"), "batch_id")
-        loaded_files = parsed.groupBy("file_name", "batch_id").agg(
-            F.count(F.lit(1)).alias("n_lines"))
+        loaded_lines = parsed.select("file_name", "line_no", bucket.alias("bucket"), "batch_id")
         replace_partitions(valid, self.rows, ("batch_id",))
         replace_partitions(quarantined, self.quarantine, ("batch_id",))
-        replace_partitions(loaded_files, self.files, ("batch_id",))
+        replace_partitions(loaded_lines, self.lines, ("bucket", "batch_id"))
 
     def start(self, source: DataFrame, checkpoint_location: str,
               available_now: bool = True) -> StreamingQuery:
@@ -68,10 +75,10 @@ class ReportIngestStream:
         return writer.start()
 
     def typed_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rows).select(*TYPED_COLUMNS)
+        return spark.read.schema(TYPED_SCHEMA).parquet(self.rows).select(*TYPED_COLUMNS)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine).drop("batch_id")
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine)
 
 
 def ingest_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,14 +100,17 @@ def test_file_status_and_quarantine_cover_every_line_once(spark):
 def test_loaded_files_are_not_loaded_again(spark):
     import tempfile
 
-    from roadwatch.plans.ingest import load_report_files
+    from roadwatch.plans.ingest import load_report_files, loaded_rows
     good = lines_df(spark, ["1,2,50,0,4,0,11,5", "2,2,50,0,4,0,11,5"], "a.csv")
     bad = lines_df(spark, ["1,2,50,0,4,0,11,5", "x"], "b.csv")
     table = tempfile.mkdtemp(prefix="report-table-") + "/reports"
     load_report_files(spark, good.unionByName(bad), table)
     status = load_report_files(spark, good.unionByName(good), table)   # a.csv again
     assert status.filter(F.col("accepted")).count() == 1
-    rows = spark.read.parquet(f"{table}/rows")
+    # What a load that stopped before listing its files has left does not count.
+    (loaded_rows(spark, table).withColumn("load_id", F.lit("stopped"))
+     .write.mode("append").partitionBy("load_id").parquet(f"{table}/rows"))
+    rows = loaded_rows(spark, table)
     assert rows.count() == 2 and rows.select("file_name").distinct().count() == 1
 
 

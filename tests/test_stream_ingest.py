@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -51,3 +53,36 @@ def test_ingest_stream_loads_each_line_once(spark, data_dir):
     distinct_lines = duck(tables).execute(
         "SELECT count(*) FROM (SELECT DISTINCT file_name, line_no FROM report_lines)").fetchone()[0]
     assert keys.count() == keys.distinct().count() == distinct_lines
+
+
+def test_lines_of_one_file_over_several_batches(spark):
+    """Two made-up report files, each cut over three landings, one landing sent twice."""
+    clean = "1,2,3,4,1,0,5,6"
+    work = tempfile.mkdtemp(prefix="stream-ingest-parts-")
+    os.makedirs(f"{work}/landing")
+    cuts = [(1, 2), (3, 4), (5, 6)]
+
+    def land(number, lines):
+        rows = [{"file_name": name, "line_no": n, "value": "x" if n == 4 else clean,
+                 "landed_at": datetime.datetime(2024, 1, 1)} for name in ("a", "b") for n in lines]
+        path = f"{work}/landing/part-{number}.parquet"
+        schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()),
+                            ("value", pa.string()), ("landed_at", pa.timestamp("us"))])
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+    def run():
+        source = (spark.readStream.schema(REPORT_LINES_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{work}/landing"))
+        job = ReportIngestStream(f"{work}/reports")
+        job.start(source, f"{work}/checkpoint").awaitTermination()
+        return job
+
+    land(0, cuts[0])
+    assert run().quarantined(spark).collect() == []
+    for number, lines in enumerate([cuts[1], cuts[0], cuts[2]], 1):
+        land(number, lines)
+    job = run()
+    found = lambda df: sorted((r["file_name"], r["line_no"]) for r in df.collect())
+    assert found(job.typed_rows(spark)) == [(f, n) for f in "ab" for n in (1, 2, 3, 5, 6)]
+    assert found(job.quarantined(spark)) == [("a", 4), ("b", 4)]
