@@ -31,26 +31,21 @@ VEHICLE_WINDOW_SPEED_COLUMNS = ("window_start", "vid", "first_time", "xway", "n_
 
 
 def vehicle_partials(reports: DataFrame, window_seconds: int | Column = HOUR_SECONDS,
-                     keys: tuple[str, ...] = (), weight: str | None = None) -> DataFrame:
+                     keys: tuple[str, ...] = ()) -> DataFrame:
     """Mergeable per-vehicle aggregates: n_reports, speed_sum and first_key.
 
-    ``weight`` names a column counting how many identical reports a row
-    stands for (copies collapsed upstream); without it each row is one
-    report.  Partials with the same keys, window and vehicle merge with
+    Partials with the same keys, window and vehicle merge with
     :func:`merge_vehicle_partials`.
     """
     if not isinstance(window_seconds, Column):
         window_seconds = check_window_seconds(window_seconds)
-    n = F.col(weight) if weight else F.lit(1)
-    sums = [F.sum(n).cast("long").alias("n_reports"),
-            F.sum(F.col("speed") * n).alias("speed_sum"),
+    sums = [F.count(F.lit(1)).alias("n_reports"), F.sum("speed").alias("speed_sum"),
             F.min(first_report_key(F.col("time"), F.col("window_start"),
                                    F.col("xway"))).alias("first_key")]
     if EXACT_SPEED in reports.columns:
         # Decimal speeds also sum exactly where each one is a plain decimal.
-        sums += [F.sum(F.col(EXACT_SPEED) * n).alias("speed_sum_exact"),
-                 F.sum(F.when(F.col(EXACT_SPEED).isNull(), n).otherwise(F.lit(0)))
-                 .cast("long").alias("n_inexact")]
+        sums += [F.sum(EXACT_SPEED).alias("speed_sum_exact"),
+                 F.count(F.when(F.col(EXACT_SPEED).isNull(), 1)).alias("n_inexact")]
     return (reports
             .withColumn("window_start", window_start(F.col("time"), window_seconds))
             .groupBy(*keys, "window_start", "vid")

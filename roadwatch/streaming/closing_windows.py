@@ -7,9 +7,9 @@ micro-batches, so whether a report counts would depend on how arrivals were
 cut into batches.  These jobs apply the rule per arrival instead, so the
 result is the same for any batching, stop and restart:
 
-* each micro-batch computes every arrival's "largest time before" with the
-  distributed running maximum of :mod:`roadwatch.operators.arrival`,
-  starting from the maximum carried over from earlier batches;
+* each micro-batch finds its late arrivals from the smallest ``recv_seq`` of
+  every window (:func:`roadwatch.operators.arrival.mark_late`) and the largest
+  time carried over from earlier batches;
 * accepted rows are reduced to mergeable partial aggregates per window and
   key, stored in a state folder partitioned by blocks of window ends;
 * windows whose end the stream has now passed are merged from their
@@ -26,17 +26,16 @@ checkpoint records which batches are done.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.windows import window_start
-from roadwatch.operators.arrival import ARRIVALS_PER_RANGE, collapse_copies, with_max_time_before
+from roadwatch.operators.arrival import mark_late
 from roadwatch.sources.sinks import path_exists, replace_partitions
 
 # Batch id under which the end-of-input flush is recorded; it sorts after
@@ -62,12 +61,12 @@ class WindowedStreamJob:
     ``prepare`` filters a micro-batch to the rows the job reads (no nulls in
     them) and must keep ``recv_seq`` and ``time``.  ``window_seconds`` is a
     length or the name of a per-row column (one length per speed check).
-    ``partial`` turns accepted rows, carrying ``copies``, ``window_start``
-    and ``window_end``, into mergeable rows keyed by ``window_end`` and the
-    job's keys; ``merge`` combines partials of closed windows; ``emit``
-    turns merged rows into one DataFrame per named output.  With
-    ``lateness_keys``, lateness is judged separately per key value.
-    ``arrivals_per_range`` sizes the sorted ranges of the running maximum.
+    ``partial`` turns accepted rows, carrying ``window_start`` and
+    ``window_end``, into mergeable rows keyed by ``window_end`` and the job's
+    keys; ``merge`` combines partials of closed windows; ``emit`` turns merged
+    rows into one DataFrame per named output.  With ``lateness_keys``,
+    lateness is judged separately per key value, which must have one window
+    length.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -75,8 +74,7 @@ class WindowedStreamJob:
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     emit: Callable[[DataFrame], dict[str, DataFrame]]
-    lateness_keys: tuple[str, ...] = field(default_factory=tuple)
-    arrivals_per_range: int = ARRIVALS_PER_RANGE
+    lateness_keys: tuple[str, ...] = ()
 
     # ---------------------------------------------------------------- layout
 
@@ -116,7 +114,7 @@ class WindowedStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int, state_dir: str) -> None:
         """Apply one micro-batch: drop late rows, store partials, emit closed windows."""
-        # The filtered rows are read three times (count, partials, new maxima): keep them
+        # The filtered rows are read several times (partials, late count, new maxima): keep them
         # for the batch; a lost executor's part is recomputed from the batch's files.
         rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -125,33 +123,22 @@ class WindowedStreamJob:
             rows.unpersist()
 
     def _process_rows(self, rows: DataFrame, batch_id: int, state_dir: str) -> None:
-        n_rows = rows.count()
-        if n_rows == 0:  # nothing arrives late, closes a window or moves time on
+        if rows.count() == 0:  # nothing arrives late, closes a window or moves time on
             return
         spark = rows.sparkSession
         paths = self.paths(state_dir)
         keys = list(self.lateness_keys)
-        arrivals = collapse_copies(rows, rows.columns)
         carried = self._progress_before(spark, state_dir, batch_id)
         length = self._window_length()
-        # Late reports are counted while the partials are written, in the same pass.
-        late_rows = Observation(f"late-{uuid.uuid4().hex}")
-        tagged = (with_max_time_before(arrivals, keys=tuple(keys), carried=carried,
-                                       arrivals_per_range=self.arrivals_per_range,
-                                       max_rows=n_rows)
-                  .withColumn("window_start", window_start(F.col("time"), length))
-                  .withColumn("window_end", F.col("window_start") + length)
-                  .withColumn("late", F.coalesce(F.col("max_time_before") >= F.col("window_end"),
-                                                 F.lit(False)))
-                  .observe(late_rows, F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))),
-                                                 F.lit(0)).alias("n_late")))
+        placed = (rows.withColumn("window_start", window_start(F.col("time"), length))
+                  .withColumn("window_end", F.col("window_start") + length))
+        tagged = mark_late(placed, keys=self.lateness_keys, carried=carried)
         partials = (self.partial(tagged.filter(~F.col("late")))
                     .withColumn("end_block", _end_block(F.col("window_end")))
                     .withColumn("batch_id", F.lit(batch_id)))
         replace_partitions(partials, paths["partials"], ("end_block", "batch_id"))
-        late = spark.createDataFrame([(batch_id, int(late_rows.get["n_late"]))],
-                                     "batch_id long, n_late long")
-        replace_partitions(late, paths["late"], ("batch_id",))
+        late = tagged.agg(F.count(F.when(F.col("late"), 1)).alias("n_late"))
+        replace_partitions(late.withColumn("batch_id", F.lit(batch_id)), paths["late"], ("batch_id",))
 
         # The largest time per key, late reports included: a small aggregate of the batch.
         new_max = rows.groupBy(*keys).agg(F.max("time").alias("batch_max")).checkpoint(eager=True)

@@ -60,7 +60,7 @@ def exit_lane_counts_job(window_seconds: int = HOUR_SECONDS) -> WindowedStreamJo
 
     def partial(rows: DataFrame) -> DataFrame:
         return (rows.groupBy("window_end", "window_start", "xway")
-                .agg(F.min("time").alias("first_time"), F.sum("copies").alias("n_reports")))
+                .agg(F.min("time").alias("first_time"), F.count(F.lit(1)).alias("n_reports")))
 
     def merge(partials: DataFrame) -> DataFrame:
         return (partials.groupBy("window_start", "xway")
@@ -80,7 +80,7 @@ def _vehicle_job(prepare, window_seconds, emit, keys: tuple[str, ...] = (),
     length = F.col(window_seconds) if isinstance(window_seconds, str) else window_seconds
 
     def partial(rows: DataFrame) -> DataFrame:
-        return vehicle_partials(rows, length, keys=keys + ("window_end",), weight="copies")
+        return vehicle_partials(rows, length, keys=keys + ("window_end",))
 
     def merge(partials: DataFrame) -> DataFrame:
         return finish_vehicle_partials(merge_vehicle_partials(partials, keys), keys)

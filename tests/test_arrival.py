@@ -68,3 +68,24 @@ def test_running_maximum_equals_brute_force(spark, rows, per_range, carry):
         if k == "a" and carry is not None:
             earlier.append(carry)
         assert got[(k, seq)] == (max(earlier) if earlier else None)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30),
+                               st.integers(-50, 500)), min_size=1, max_size=40),
+       carry=st.one_of(st.none(), st.integers(-10, 300)))
+def test_late_rows_equal_brute_force(spark, rows, carry):
+    df = spark.createDataFrame(rows, "k string, recv_seq long, time long").withColumn(
+        "window_end", (F.floor(F.col("time") / 100) + 1) * 100)
+    carried = (None if carry is None
+               else spark.createDataFrame([("a", carry)], "k string, carried_max long"))
+    per_key = arrival.mark_late(df, keys=("k",), carried=carried)
+    overall = arrival.mark_late(df, carried=carry)
+    for out, same_key in ((per_key, True), (overall, False)):
+        expected = []
+        for k, seq, time in rows:
+            earlier = [t for k2, s2, t in rows if s2 < seq and (k2 == k or not same_key)]
+            if carry is not None and (k == "a" or not same_key):
+                earlier.append(carry)
+            expected.append((k, seq, time, any(t >= (time // 100 + 1) * 100 for t in earlier)))
+        assert_same_rows(out.select("k", "recv_seq", "time", "late").collect(), expected)

@@ -11,8 +11,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import dataclasses
-
 import pytest
 
 from roadwatch.sources.tables import POSITION_REPORTS_SCHEMA
@@ -103,10 +101,10 @@ STREAM_CASES = {
     "speeding_vehicles": (lambda spark, tables: streams.speeding_vehicles_job(1800, 44, 50, 60),
                           "speeding", streams.SPEEDING_SCHEMA,
                           streams.SPEEDING_VEHICLES_STREAM_SQL),
-    "exit_lane_counts_small_ranges": (
-        lambda spark, tables: dataclasses.replace(streams.exit_lane_counts_job(),
-                                                  arrivals_per_range=500),
-        "counts", streams.EXIT_LANE_COUNTS_SCHEMA, streams.EXIT_LANE_COUNTS_STREAM_SQL),
+    "exit_lane_counts_by_minute": (
+        lambda spark, tables: streams.exit_lane_counts_job(60), "counts",
+        streams.EXIT_LANE_COUNTS_SCHEMA,
+        streams.EXIT_LANE_COUNTS_STREAM_SQL.replace("3600", "60")),
     "speeding_vehicles_by_check": (
         lambda spark, tables: streams.speeding_vehicles_by_check_job(
             spark.read.parquet(f"{tables}/speed_checks.parquet")),
