@@ -117,9 +117,11 @@ def posterior_labels(votes: np.ndarray, expected: np.ndarray, rounds: int = 50)
     """Probability that each row is toxic, from which voters speak up.
 
     Expectation maximisation over a hidden class: each voter has a rate of
-    speaking up in either class, drawn towards the accuracy ``expected`` of it.  One voter's silence says nothing, since most know only one
-    language; a text on which all are silent counts as clean.  Voters that still agree once the class is accounted for repeat
-    each other, so each one's evidence is divided by how many it stands with.
+    speaking up in either class, drawn towards the accuracy ``expected`` of it.
+    One voter's silence says nothing, since most know only one language; a text
+    on which all are silent counts as clean.  Voters that still agree once the
+    class is accounted for repeat each other, so each one's evidence is divided
+    by how many it stands with.
     """
     spoke = votes.astype(np.float64)
     n, times = len(spoke), spoke.sum(0)
