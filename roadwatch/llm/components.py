@@ -88,25 +88,45 @@ def least_linked(linked: np.ndarray) -> np.ndarray:
 LINKS_SCHEMA = "a long, b long, n_links long"
 
 
-def links_in_groups(members: DataFrame, group_weight: int,
+def links_in_groups(members: DataFrame, items: DataFrame, key: str, group_weight: int,
                     links_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Compare all members of each group, and return spanning links and link counts.
+    """Compare the members of each group, and return spanning links and link counts.
 
     ``members`` holds group, node, weight (what a member adds to the work),
-    copies (how many items the node stands for) and what ``links_of`` needs to
-    tell which rows of a table are linked.  A group heavier than
-    ``group_weight`` is cut into slices, and each pair of slices is a task of
-    its own, so no task holds more than two slices.  Pairs never leave a task:
-    the result has, per node and task, the least node it is connected to there
-    and the number of items linked to it there.
+    band and ``key``, the column that finds a member's row in ``items``.
+    Members whose bands differ by more than one are never linked.  ``items``
+    holds copies (how many things the node stands for) and what ``links_of``
+    needs to tell which rows of a table are linked.
+
+    A group heavier than ``group_weight`` is cut into slices of one band, and
+    each pair of slices of the same or neighbouring bands is a task of its own,
+    so no task holds more than two slices.  Slices are dealt before the items,
+    which are far wider, are joined and moved to their tasks.  Pairs never
+    leave a task: the result has, per node and task, the least node it is
+    connected to there and the number of things linked to it there.
     """
-    heavy = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / group_weight).cast("int").alias("n_slices"), F.count("*").alias("n"))
-    sliced = (members.join(heavy.where("n > 1").drop("n"), "group")
-              .withColumn("slice", F.pmod(F.xxhash64("node"), F.col("n_slices")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    groups = members.groupBy("group").agg(
+        F.sum("weight").alias("total"), F.count("*").alias("n")).where("n > 1").drop("n")
+    banded = work_table(members.join(groups, "group").withColumn(
+        "band", F.when(F.col("total") > group_weight, F.col("band")).otherwise(0)).select(
+        *dict.fromkeys([key, "node"]), "group", "band", "weight"), "members")
+    slices = banded.groupBy("group", "band").agg(
+        F.ceil(F.sum("weight") / group_weight).cast("int").alias("n_slices"))
+    # Each band's slices, listed for its own members and for those of the bands beside it.
+    beside = (slices.withColumn("of", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+              .groupBy("group", F.col("of").alias("band")).agg(
+                  F.collect_list(F.struct(F.col("band").alias("at"), "n_slices")).alias("bands"),
+                  F.max(F.when(F.col("band") == F.col("of"), F.col("n_slices"))).alias("n_slices"))
+              .where("n_slices is not null"))
+    number = lambda band, i: band.cast("long") * (1 << 32) + i
+    places = work_table(banded.join(beside, ["group", "band"]).withColumn(
+        "slice", number(F.col("band"), F.pmod(F.xxhash64("node"), F.col("n_slices")))).select(
+        *dict.fromkeys([key, "node"]), "group", "slice", "bands"), "places")
+    others = F.flatten(F.transform("bands", lambda x: F.transform(
+        F.sequence(F.lit(0), x["n_slices"] - 1), lambda i: number(x["at"], i))))
+    sliced = (items.join(places, key).withColumn("other", F.explode(others))
               .withColumn("first", F.least("slice", "other"))
-              .withColumn("second", F.greatest("slice", "other")).drop("other", "n_slices"))
+              .withColumn("second", F.greatest("slice", "other")).drop("other", "bands"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["group", "first", "second"]):

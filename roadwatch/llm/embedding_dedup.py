@@ -114,9 +114,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     keys = work_table(distinct.select("node", "label", "embedding").mapInArrow(
         keyed, "key long, node long"), "cells")
-    members = distinct.join(candidate_groups(keys), "node").select(
-        F.col("component").alias("group"), "node", "copies", F.lit(1).alias("weight"), "embedding",
-        "label")
+    members = candidate_groups(keys).select(
+        F.col("component").alias("group"), "node", F.lit(1).alias("weight"),
+        F.lit(0).alias("band"))
 
     def links_of(table: pa.Table) -> np.ndarray:
         column = table.column("embedding").combine_chunks()
@@ -128,7 +128,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             linked[np.ix_(own, own)] = units @ units.T >= min_cosine
         return linked & (labels[:, None] == labels[None, :])
 
-    links = work_table(links_in_groups(members, SLICE_VECTORS, links_of), "vector_links")
+    links = work_table(links_in_groups(
+        members, distinct.drop("least"), "node", SLICE_VECTORS, links_of), "vector_links")
     counts = links.groupBy(F.col("a").alias("_a")).agg(F.sum("n_links").alias("_others"))
     components = connected_components(links.select("a", "b"))
     classes = (distinct.select("node", "copies", "least").join(components, "node", "left")

@@ -114,7 +114,7 @@ def block_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
 
 
 ROWS_SCHEMA = "doc_id long, n_grams long, node long"
-DEALT_SCHEMA = "bucket int, keys binary, owners binary, nodes binary, links binary"
+DEALT_SCHEMA = "bucket int, keys binary, nodes binary, n_keys binary, links binary"
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -152,7 +152,7 @@ def block_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
 
     A text has one key for every few of its n-grams, far too many for a row
     each.  Every task links the nodes that share a key within its slice, and
-    sends on each key once, in arrays sorted and cut by ranges of keys.  So a
+    sends on each key once, in arrays cut by ranges of keys and ordered by node.  So a
     key that a third of all documents share costs one entry per slice.
     """
     spark = docs.sparkSession
@@ -166,24 +166,30 @@ def block_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
             own = [block_keys(s, similarity) for s in sets]
             nodes = np.repeat(np.array(list(map(set_hash, sets)), np.int64), list(map(len, own)))
             keys, least, links = linked_by_key(np.concatenate(own), nodes)
-            names, owners = np.unique(least, return_inverse=True)
             bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
-            parts = [slice(i, j) for i, j in zip(cuts, cuts[1:])]
+            order = np.lexsort((least, bucket))
+            keys, least, bucket = keys[order], least[order], bucket[order].astype(np.int32)
+            runs = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0)
+                                  | (np.diff(bucket, prepend=-1) != 0))
+            lengths = np.diff(runs, append=len(keys)).astype(np.uint32)
+            cuts = [0, *(np.flatnonzero(np.diff(bucket[runs])) + 1).tolist(), len(runs)]
+            ends = [*runs.tolist(), len(keys)]
+            parts = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(bucket[p.start]) for p in parts], pa.int32()),
-                 pa.array([keys[p].tobytes() for p in parts]),
-                 pa.array([owners[p].astype(np.uint32).tobytes() for p in parts]),
-                 pa.array([names.tobytes() for _ in parts]),
-                 pa.array([links.tobytes() if i == 0 else b"" for i in range(len(parts))])],
-                names=["bucket", "keys", "owners", "nodes", "links"])
+                [pa.array([int(bucket[ends[i]]) for i, _ in parts], pa.int32()),
+                 pa.array([keys[ends[i]:ends[j]].tobytes() for i, j in parts]),
+                 pa.array([least[runs[i:j]].tobytes() for i, j in parts]),
+                 pa.array([lengths[i:j].tobytes() for i, j in parts]),
+                 pa.array([b"" if i else links.tobytes() for i, _ in parts])],
+                names=["bucket", "keys", "nodes", "n_keys", "links"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["bucket"]):
             keys, nodes, links = [], [], []
             for row in table.to_pylist():
                 keys.append(np.frombuffer(row["keys"], np.uint64))
-                nodes.append(np.frombuffer(row["nodes"], np.int64)[np.frombuffer(row["owners"], np.uint32)])
+                nodes.append(np.repeat(np.frombuffer(row["nodes"], np.int64),
+                                       np.frombuffer(row["n_keys"], np.uint32)))
                 links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
             links.append(linked_by_key(np.concatenate(keys), np.concatenate(nodes))[2])
             links = np.unique(np.concatenate(links), axis=0)
@@ -238,15 +244,19 @@ def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80)
     chosen = (rows.where("n_grams > 0").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("n_grams"))
               .join(groups, "node"))
-    members = (docs.select("doc_id", "text").join(chosen, "doc_id").select(
-        F.col("component").alias("group"), "node", F.lit(1).alias("copies"),
-        F.greatest("n_grams", F.lit(LEAST_GRAMS)).alias("weight"), "text"))
+    # Similar sets differ in size by less than one band, by a hair more than the bound.
+    band = F.floor(F.log(F.col("n_grams")) / math.log(100.001 / similarity_percent)).cast("int")
+    members = chosen.select("doc_id", "node", F.col("component").alias("group"), band.alias("band"),
+                            F.greatest("n_grams", F.lit(LEAST_GRAMS)).alias("weight"))
 
     def links_of(table: pa.Table) -> np.ndarray:
-        return similar_sets([gram_set(t.as_py(), words) for t in table.column("text")],
-                            similarity_percent)
+        sets = [gram_set(t.as_py(), words) for t in table.column("text")]
+        # Different texts under one doc_id are joined to each other's nodes, too.
+        own = np.array(list(map(set_hash, sets)), np.int64) == table.column("node").to_numpy()
+        return similar_sets(sets, similarity_percent) & own[:, None] & own[None, :]
 
-    links = links_in_groups(members, SLICE_GRAMS, links_of).select("a", "b")
+    items = docs.select("doc_id", "text", F.lit(1).alias("copies"))
+    links = links_in_groups(members, items, "doc_id", SLICE_GRAMS, links_of).select("a", "b")
     linked = connected_components(links)
     # Blank texts all have the same, empty set but are linked with nothing.
     found = rows.join(linked, "node", "left").withColumn(

@@ -76,6 +76,18 @@ def test_ngram_groups(docs, no_docs, texts):
     assert ngram_join.ngram_groups(no_docs).count() == 0
 
 
+def test_heavy_groups_are_compared_in_slices(spark, monkeypatch):
+    """Made-up texts: each lacks a few more words of one text, so sizes span several bands."""
+    words = [f"w{i}" for i in range(400)]
+    texts = {i: " ".join(words[:400 - 11 * i]) for i in range(24)}
+    texts |= {50 + i: " ".join(words[:60 + i]) for i in range(6)}
+    monkeypatch.setattr(ngram_join, "SLICE_GRAMS", 1500)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_grams"], r["component_id"])
+             for r in ngram_join.ngram_groups(docs).collect()}
+    assert found == plain_groups(texts, 5, 80)
+
+
 def test_secrets():
     key = "AKIA" + "Q7" * 8  # made up
     text = f'API_KEY = "{key}" password: abc token:\'a1b2c3d4\' {"0f" * 12} {"0f" * 11}'
