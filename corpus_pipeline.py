@@ -35,10 +35,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = ngram_join.ngram_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id",
-                     "left_semi").select(docs.columns)
+    """Keep the document with the largest ``doc_id`` of each group of near-duplicates.
+
+    Shared lines were left in the largest ``doc_id`` that holds them, so of
+    copies this is the one that still has them.
+    """
+    last = ngram_join.ngram_groups(docs).groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    return docs.join(last, "doc_id", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
