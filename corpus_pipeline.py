@@ -21,8 +21,15 @@ MIXTURE_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no language fits; fill in missing ``lang``."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    """Drop texts without letters and texts that no language fits; fill in missing ``lang``.
+
+    If no document has a ``lang`` to learn from, only texts without letters go,
+    and ``lang`` stays null.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     known = found.where((F.col("lang_pred") != language_id.UNDETERMINED)
                         & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)

@@ -15,3 +15,10 @@ def test_shared_lines_outlive_near_duplicates(spark):
     for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_each_group):
         docs = stage(spark, docs, "")
     assert [shared in r["text"] for r in docs.collect()] == [True]
+
+
+def test_documents_without_any_language_label_pass(spark):
+    texts = ["Ein Satz", "слово", "12 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, None), (1, None)}
