@@ -3,7 +3,8 @@
 Every document gets a few ratios that junk stands out in.  Per language and
 source, mergeable quantile sketches of the ratios give the fences beyond
 which a document is an outlier; groups too small to judge take the sketch
-merged over their language, or over everything.
+merged over their language, or over everything.  The fence over everything
+also bounds all others, so a source full of junk can't set its own standard.
 """
 
 from __future__ import annotations
@@ -99,20 +100,35 @@ def adaptive_fences(measures: DataFrame, spreads: float = FENCE_SPREADS,
     A fence lies ``spreads`` interquartile ranges above the median.  Quantiles
     come from one sketch per group, built where the rows lie and merged; a
     group of fewer than ``min_group`` documents uses its language's sketch,
-    which is merged from the sketches of the groups.
+    and a language of fewer uses the sketch of all documents.  These are
+    merged from the sketches of the groups.  No fence is higher than the one
+    over all documents, which holds as long as less than a quarter of them
+    are junk.
     """
-    groups = measures.groupBy("lang", "source").agg(
+    groups = work_table(measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
-        *[F.kll_sketch_agg_double(ratio).alias(ratio) for ratio in RATIOS])
-    languages = groups.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(ratio).alias(f"_{ratio}") for ratio in RATIOS])
-    chosen = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
-    fences = []
-    for ratio, (_, _, least) in RATIOS.items():
-        sketch = F.when(F.col("n") >= min_group, F.col(ratio)).otherwise(F.col(f"_{ratio}"))
+        *[F.kll_sketch_agg_double(ratio).alias(ratio) for ratio in RATIOS]), "quality_sketches")
+
+    def merged(prefix: str) -> list[Column]:
+        return [F.sum("n").alias(f"{prefix}n"),
+                *[F.kll_merge_agg_double(ratio).alias(prefix + ratio) for ratio in RATIOS]]
+
+    languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*merged("_lang_"))
+    chosen = (groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
+              .crossJoin(F.broadcast(groups.agg(*merged("_all_")))))
+
+    def fence(sketch: Column, least: float) -> Column:
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
                           for q in (0.25, 0.5, 0.75))
-        fences.append((mid + spreads * F.greatest(high - low, F.lit(least))).alias(f"max_{ratio}"))
+        return mid + spreads * F.greatest(high - low, F.lit(least))
+
+    fences = []
+    for ratio, (_, _, least) in RATIOS.items():
+        own = (F.when(F.col("n") >= min_group, F.col(ratio))
+               .when(F.col("_lang_n") >= min_group, F.col(f"_lang_{ratio}"))
+               .otherwise(F.col(f"_all_{ratio}")))
+        fences.append(F.least(fence(own, least), fence(F.col(f"_all_{ratio}"), least))
+                      .alias(f"max_{ratio}"))
     return chosen.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *fences)
 
 
@@ -121,26 +137,27 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than 50 words and texts more than
     half of whose words lie in repeated windows.  The others are kept unless
-    a ratio lies beyond the fence of their language and source.  Null
+    a ratio lies beyond the fence of their language and source, which is set
+    by the documents that are not ``base_failed``.  Null
     languages and sources form groups of their own; repeated rows are judged
     each on its own; columns other than doc_id, text, lang and source are not
     read.
     """
     measures = text_measures(docs.select("doc_id", "lang", "source", "text")).drop("text")
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measures = work_table(measures.withColumns({
         ratio: F.coalesce(F.try_divide(F.col(over), F.col(under)), F.lit(0.0))
-        for ratio, (over, under, _) in RATIOS.items()}), "quality_measures")
+        for ratio, (over, under, _) in RATIOS.items()}).withColumn("base_failed", failed),
+        "quality_measures")
     judged = measures.join(
-        adaptive_fences(measures),
+        adaptive_fences(measures.where("not base_failed")),
         F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
         "left")
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     inside = F.lit(True)
     for ratio in RATIOS:
         inside = inside & (F.col(ratio) <= F.col(f"max_{ratio}"))
-    return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & inside).drop("_lang", "_source"))
+    return judged.withColumn("kept", ~F.col("base_failed") & inside).drop("_lang", "_source")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

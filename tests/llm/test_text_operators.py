@@ -52,6 +52,20 @@ def test_quality_measures(docs, no_docs, texts):
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_junk_heavy_sources_and_small_languages_are_judged(spark):
+    """Made-up texts: 40 % of one source is junk, and so is the only text of one language."""
+    def text(i, junk):
+        return " ".join(f"w{i}x{k}" + "#$%&" * junk for k in range(60))
+
+    rows = [(i, text(i, False), "en", "clean") for i in range(600)]
+    rows += [(1000 + i, text(i, i % 5 < 2), "en", "hot") for i in range(150)]
+    rows += [(2000, text(0, True), "xx", "one"), (2001, text(0, False), "yy", "one"),
+             (2002, "too short", "zz", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.judge_quality(docs).collect() if r["kept"]}
+    assert kept == {i for i, t, _, _ in rows if "#" not in t and i != 2002}
+
+
 def plain_groups(texts, size, percent):
     def grams(text):
         words = (text or "").translate(ascii_lower)
