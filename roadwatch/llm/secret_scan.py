@@ -29,14 +29,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_ASSIGN_CHARS = 6
 
-#: Words after which a credential may stand, and the value that follows them.
+#: Words after which a credential may stand, and what leads from them to the value.
 CREDENTIAL_WORDS = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token",
                     "apikey", "api_key", "api key", "access key", "access_key", "private key",
                     "private_key", "client_secret", "credential", "authorization", "bearer",
                     "auth_token", "login")
+CREDENTIAL_NAME = ("(?ai:" + "|".join(sorted(CREDENTIAL_WORDS, key=len, reverse=True))
+                   + r")s?[\"']?")
 CREDENTIAL = re.compile(
-    "(?ai:" + "|".join(sorted(CREDENTIAL_WORDS, key=len, reverse=True)) + r")s?[\"']?"
-    r"(?:\x20+(?ai:is|was)\x20+|\x20*(?:=>|:=|[:=])\x20*|\x20+)[\"'`]?([!-~]{8,})")
+    CREDENTIAL_NAME + r"(?:\x20+(?ai:is|was)\x20+|\x20*(?:=>|:=|[:=])\x20*|\x20+)([\"'`]?)(?=[!-~]{8})")
+#: A value that only names the credential after it, as in "login password: ...".
+ONLY_NAME = re.compile(CREDENTIAL_NAME + "(?:=>|:=|[:=])?")
+VALUE = re.compile("[!-~]+")
+#: Where a value in quotes ends: at a quote that no further part of a value follows.
+CLOSING = {quote: re.compile(quote + r"(?![\w!#-&*+./<=?@^~-])") for quote in "\"'`"}
 
 #: Log2 of the guesses from which on a value counts as a secret.
 MIN_GUESS_BITS = 40.0
@@ -116,6 +122,28 @@ class Span(NamedTuple):
     end: int
 
 
+def costly_values(text: str, min_bits: float) -> Iterator[Span]:
+    """Values after credential words that cost at least ``min_bits`` to guess.
+
+    The search goes on behind each credential word, not behind its value, as
+    that may hold or be the word that the real value follows.  What lies
+    inside a costly value is not looked at again.
+    """
+    run_end = costly_end = 0
+    for m in CREDENTIAL.finditer(text):
+        start = m.end()
+        if start < costly_end:
+            continue
+        if start >= run_end:
+            run_end = VALUE.match(text, start).end()
+        closing = CLOSING[m[1]].search(text, start, run_end) if m[1] else None
+        value = text[start:closing.start() if closing else run_end].rstrip("\"'`,;.)")
+        if (any(c.isdigit() or not c.isalnum() for c in value) and not ONLY_NAME.fullmatch(value)
+                and guess_bits(value) >= min_bits):
+            costly_end = start + len(value)
+            yield Span(start, 3, costly_end)
+
+
 def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[Span]:
     """All spans of ``text``, by start and kind; ``end`` is exclusive."""
     found = [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
@@ -125,22 +153,18 @@ def find_secrets(text: str, min_bits: float = MIN_GUESS_BITS) -> list[Span]:
         found += [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text)
                   if m.end(1) - m.start(1) >= MIN_ASSIGN_CHARS]
     base = sorted(found)
-    if any(word in lower for word in CREDENTIAL_WORDS):
-        for m in CREDENTIAL.finditer(text):
-            value = m[1].rstrip("\"'`,;.)")
-            start, end = m.start(1), m.start(1) + len(value)
-            if any(c.isdigit() or not c.isalnum() for c in value) and guess_bits(value) >= min_bits:
-                found.append(Span(start, 3, end))
-    # A costly value that a plain pattern already covers is not a second secret.
+    # A costly value that plain patterns cover to its end is not a second secret.
     covered, at = [], 0
     for span in base:
-        if not covered or span.end > covered[-1][1]:
+        if covered and span.start <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(covered[-1][1], span.end))
+        else:
             covered.append((span.start, span.end))
     own = []
-    for span in sorted(s for s in found if s.kind == 3):
+    for span in costly_values(text, min_bits) if any(w in lower for w in CREDENTIAL_WORDS) else ():
         while at < len(covered) and covered[at][1] <= span.start:
             at += 1
-        if at == len(covered) or covered[at][0] >= span.end:
+        if at == len(covered) or covered[at][0] > span.start or covered[at][1] < span.end:
             own.append(span)
     return sorted(base + own)
 

@@ -116,6 +116,18 @@ def test_secrets():
     assert math.isfinite(secret_scan.guess_bits("a" * 5000))
 
 
+def test_secrets_are_found_whole():
+    """Made-up credentials, behind two credential words or with marks that plain patterns stop at."""
+    def values(text):
+        return [text[s.start:s.end] for s in secret_scan.find_secrets(text) if s.kind == 3]
+
+    assert values("login passphrase: correct-Horse7-battery") == ["correct-Horse7-battery"]
+    assert values("login password: $kV9!mQ2x#z") == ["$kV9!mQ2x#z"]
+    assert values("password=Tr0ub4dor$#9xK!") == ["Tr0ub4dor$#9xK!"]
+    assert values('{"token":"a1b2c3d4e5f6","passcode":"x7#Qp!m2Vz9&","n":1}') == ["x7#Qp!m2Vz9&"]
+    assert values("token=a1b2c3d4e5f6g7h8") == []
+
+
 def test_scans_take_odd_rows(docs, no_docs, texts):
     for scan in (license_scan.scan_licenses, secret_scan.scan_secrets):
         assert scan(docs).count() == len(texts)
