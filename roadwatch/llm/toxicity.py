@@ -56,8 +56,9 @@ def terms_of(word: str) -> list[str]:
 def sampled(labelled: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows of ``labelled``, the same ones on every run."""
     share = min(1.0, most / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64(F.lit("toxicity sample"), "doc_id"), F.lit(1_000_000))
-                          < int(share * 1_000_000))
+    # The share of all 64-bit hashes, counted from the least one.
+    last = int(share * 2 ** 64) - 2 ** 63 - 1
+    return labelled.where(F.xxhash64(F.lit("toxicity sample"), "doc_id") <= F.lit(last))
 
 
 def mine_stems(sample: DataFrame) -> list[str]:

@@ -62,6 +62,12 @@ def test_models_take_odd_rows_and_no_rows(docs, no_docs, texts, spark):
     assert len(scores) == len(texts) and all(0 <= r["score"] < 0.7 for r in scores)
 
 
+def test_toxicity_sample_keeps_its_size(spark):
+    many = spark.range(30_000_000).withColumnRenamed("id", "doc_id")
+    assert 5 <= toxicity.sampled(many, 20).count() <= 40
+    assert toxicity.sampled(many.limit(1000), 1000).count() == 1000
+
+
 def test_mixing_meets_its_budget(docs, no_docs):
     rows = source_mixing.mix_sources(docs, budget_share=0.5, max_epochs=2).collect()
     words = docs.select(F.sum(source_mixing.word_count(F.col("text")))).first()[0]
