@@ -4,7 +4,9 @@ A token budget flows down a tree of domains, languages and sources by weight.
 A branch with too few tokens is used up and its siblings share what it leaves;
 only when they are used up too does the shortage reach the branches above.
 Each source then gives whole epochs of its documents, and the rest of its
-budget from the front of one more epoch, in an order drawn from a seed.
+budget from the front of one more epoch, in an order drawn from a seed.  The
+front ends at the document border nearest to the budget, so a source is off by
+at most half of one document, above or below.
 """
 
 from __future__ import annotations
@@ -128,11 +130,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] = WE
     summed = (ordered.groupBy(*path, "range").agg(F.sum("tokens").alias("in_range"))
               .withColumn("before", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)))
               .drop("in_range"))
+    at_place = Window.partitionBy(*path, "range", "place")
     inside = Window.partitionBy(*path, "range").orderBy("place")
     front = (ordered.join(summed.where("before >= 0"), [*path, "range"])
              .where("before < rest")
              .withColumn("through", F.col("before") + F.sum("tokens").over(inside))
-             .where("through <= rest").groupBy(*path).agg(F.max("place").alias("last_place")))
+             .withColumn("ahead", F.col("through") - F.sum("tokens").over(at_place))
+             .where("through - rest <= rest - ahead").groupBy(*path).agg(F.max("place").alias("last_place")))
     plan = leaves.join(front, path, "left").select(
         *[F.col(name).alias(f"_{name}") for name in path], "epochs", "last_place").withColumnsRenamed(
         {"epochs": "_epochs", "last_place": "_last_place"})

@@ -78,6 +78,15 @@ def test_mixing_meets_its_budget(docs, no_docs):
     assert source_mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mixing_ends_at_the_nearest_document_border(spark):
+    """Made-up texts of 90 words, ten in all; the budgets are worth 2.4, 2.6 and 2.95 of them."""
+    docs = spark.createDataFrame([(i, "word " * 90, "en", "s") for i in range(10)],
+                                 "doc_id long, text string, lang string, source string")
+    used = [source_mixing.mix_sources(docs, budget_share=share, max_epochs=1).count()
+            for share in (0.24, 0.26, 0.295)]
+    assert used == [2, 3, 3]
+
+
 def test_vector_links(spark):
     """Made-up vectors: clusters, copies and rows that link with nothing."""
     random = np.random.default_rng(2)
