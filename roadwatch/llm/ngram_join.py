@@ -83,18 +83,17 @@ def block_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     than the n-grams two similar sets of that level can differ in, and some
     to spare.  Blocks with few n-grams would match by chance, so they are left
     out as long as there are no more of them than blocks to spare: a match is
-    then certain among the others.  A set near the top of its level also gets
-    the keys of the next one.
+    then certain among the others.  A set also gets the keys of every higher
+    level that holds sets small enough to be similar to it.
     """
     size = len(grams)
     if not size:
         return grams
     level = int(math.log(size) / math.log(LEVEL_RATIO) + 1e-9)
+    highest = max(level, int(math.log(size / similarity) / math.log(LEVEL_RATIO) + 1e-6))
     keys = []
-    for at in (level, level + 1):
-        low, top = LEVEL_RATIO ** at, LEVEL_RATIO ** (at + 1)
-        if at > level and size < similarity * low - 1e-6:
-            continue
+    for at in range(level, highest + 1):
+        top = LEVEL_RATIO ** (at + 1)
         differ = int((1 - similarity) * 2 * top / (1 + similarity) + 1e-6)
         spare = math.ceil(WEAK_SHARE * differ)
         n_blocks = differ + 1 + spare

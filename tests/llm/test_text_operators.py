@@ -6,6 +6,8 @@ import collections
 import math
 import re
 
+import numpy as np
+
 from roadwatch.llm import license_scan, line_dedup, ngram_join, quality_rules, secret_scan
 
 SPACE = "\t\n\x0b\x0c\r "
@@ -90,6 +92,17 @@ def test_ngram_groups(docs, no_docs, texts):
     assert ngram_join.ngram_groups(no_docs).count() == 0
 
 
+def test_similar_sets_of_any_size_share_a_block_key():
+    """Made-up n-grams: the smaller set lies within the larger one."""
+    draw = np.random.default_rng(3)
+    for percent, small, large in ((50, 100, 180), (50, 100, 200), (30, 40, 130), (80, 100, 125)):
+        for _ in range(50):
+            grams = np.unique(draw.integers(0, 2 ** 64, large, np.uint64, endpoint=False))
+            part = np.sort(draw.permutation(grams)[:small])
+            keys = [ngram_join.block_keys(s, percent / 100) for s in (part, grams)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_heavy_groups_are_compared_in_slices(spark, monkeypatch):
     """Made-up texts: each lacks a few more words of one text, so sizes span several bands."""
     words = [f"w{i}" for i in range(400)]
