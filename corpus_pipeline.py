@@ -45,10 +45,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep the document with the largest ``doc_id`` of each group of near-duplicates.
 
     Shared lines were left in the largest ``doc_id`` that holds them, so of
-    copies this is the one that still has them.
+    copies this is the one that still has them.  Rows repeated under one
+    ``doc_id`` stay once per group, and rows without ``doc_id`` all stay.
     """
-    last = ngram_join.ngram_groups(docs).groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
-    return docs.join(last, "doc_id", "left_semi").select(docs.columns)
+    return ngram_join.last_of_each_group(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

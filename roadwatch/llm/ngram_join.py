@@ -112,7 +112,7 @@ def block_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
-ROWS_SCHEMA = "doc_id long, n_grams long, node long"
+ROWS_SCHEMA = "doc_id long, text_hash long, n_grams long, node long"
 DEALT_SCHEMA = "bucket int, keys binary, nodes binary, n_keys binary, links binary"
 
 
@@ -122,16 +122,18 @@ def set_hash(grams: np.ndarray) -> int:
 
 
 def gram_rows(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: the size of its n-gram set and a hash of the set."""
+    """Per document: a hash of its text, the size of its n-gram set and a hash of the set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [gram_set(text.as_py(), words) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 pa.array(list(map(len, sets)), pa.int64()),
                  pa.array(list(map(set_hash, sets)), pa.int64())],
-                names=["doc_id", "n_grams", "node"])
+                names=["doc_id", "text_hash", "n_grams", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, ROWS_SCHEMA)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        rows, ROWS_SCHEMA)
 
 
 def linked_by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -228,16 +230,8 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return (100 + percent) * overlap.astype(np.float64) >= needed
 
 
-def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80) -> DataFrame:
-    """One row per document: ``n_grams`` and ``component_id``.
-
-    Two documents are linked if their sets of ``words``-word n-grams have a
-    Jaccard similarity of at least ``similarity_percent`` percent; the
-    component is the least ``doc_id`` reachable by links.  Null and blank
-    texts have no n-grams and stand alone.  Equal sets are compared once, and
-    rows repeated under one ``doc_id`` come back repeated, in one component if
-    they are linked.  Columns other than doc_id and text are not read.
-    """
+def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFrame:
+    """The ``gram_rows`` with ``_class``, equal for all linked rows; null for blank texts."""
     rows = work_table(gram_rows(docs, words), "gram_rows")
     groups = connected_components(block_links(docs, words, similarity_percent / 100))
     chosen = (rows.where("n_grams > 0").groupBy("node")
@@ -258,14 +252,52 @@ def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80)
     links = links_in_groups(members, items, "doc_id", SLICE_GRAMS, links_of).select("a", "b")
     linked = connected_components(links)
     # Blank texts all have the same, empty set but are linked with nothing.
-    found = rows.join(linked, "node", "left").withColumn(
+    return rows.join(linked, "node", "left").withColumn(
         "_class", F.when(F.col("n_grams") > 0, F.coalesce("component", "node")))
+
+
+def ngram_groups(docs: DataFrame, words: int = 5, similarity_percent: int = 80) -> DataFrame:
+    """One row per document: ``n_grams`` and ``component_id``.
+
+    Two documents are linked if their sets of ``words``-word n-grams have a
+    Jaccard similarity of at least ``similarity_percent`` percent; the
+    component is the least ``doc_id`` reachable by links.  Null and blank
+    texts have no n-grams and stand alone.  Equal sets are compared once, and
+    rows repeated under one ``doc_id`` come back repeated, in one component if
+    they are linked.  Columns other than doc_id and text are not read.
+    """
+    found = classed_rows(docs, words, similarity_percent)
     least = found.where("_class is not null").groupBy(F.col("_class").alias("_of")).agg(
         F.min("doc_id").alias("_least"))
     return found.join(least, F.col("_class") == F.col("_of"), "left").select(
         "doc_id", "n_grams", F.coalesce("_least", "doc_id").alias("component_id"))
 
 
+def last_of_each_group(docs: DataFrame, words: int = 5, similarity_percent: int = 80) -> DataFrame:
+    """The row of ``docs`` with the largest ``doc_id`` of each group of linked texts.
+
+    Groups are linked as in ``ngram_groups``.  Of rows repeated under that
+    ``doc_id`` in one group, one stays; a ``doc_id`` whose texts lie in several
+    groups is judged in each.  Blank texts stay, once per ``doc_id``.  Rows
+    without ``doc_id`` all stay and displace no other.
+    """
+    rows = classed_rows(docs, words, similarity_percent).where("doc_id is not null")
+    group = ["_class", "_blank"]
+    last = work_table(
+        rows.withColumn("_blank", F.when(F.col("_class").isNull(), F.col("doc_id")))
+        .groupBy(*group, "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+        .groupBy(*group).agg(F.max("doc_id").alias("_last_doc"),
+                             F.max_by("text_hash", "doc_id").alias("_last_text"),
+                             F.max("copies").alias("copies")), "last_of_groups")
+    text_hash = F.xxhash64(docs["text"])
+    kept = docs.join(last, (docs["doc_id"] == F.col("_last_doc"))
+                     & (text_hash == F.col("_last_text")), "left_semi")
+    if not last.where("copies > 1").isEmpty():  # texts are moved to drop copies only if there are any
+        kept = kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(
+            ["doc_id", "_text_hash"]).drop("_text_hash")
+    return kept.union(docs.where("doc_id is null"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return ngram_groups(documents(spark, tables_dir), words=3, similarity_percent=90).select(
