@@ -4,10 +4,14 @@ Each row is a leaf.  Per source, runs of sixteen neighbouring nodes are hashed
 into a node above until one is left; the sources' roots are joined the same
 way.  The levels are stored as rows that name their parent, so a recursive
 query can climb from any leaf to the root and show whether the row is intact.
+The leaves of a run share all that is above them and climb side by side, in
+one row, which keeps the siblings on their way sixteen times smaller.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,22 +23,28 @@ DIGITS = 64
 #: The tree that joins the roots of all sources.
 TOP = -1
 
-#: A leaf's way up.  A node's children stand in ``children``; cutting a row's own
-#: place out of them leaves its siblings, and filling the place with the hash
-#: folded so far gives what the parent's hash would be.
+def others(children: str, place: str) -> tuple[str, str]:
+    """SQL for the hashes that stand before and after a place in a node's ``children``."""
+    return (f"left({children}, {DIGITS} * {place})",
+            f"substr({children}, {DIGITS} * {place} + {DIGITS + 1})")
+
+
+BEFORE, AFTER = others("n.children", "c.place")
+
+#: The leaves' way up.  Each step adds the siblings found there.  Put in their
+#: place among the siblings, the hashes folded so far give what the parent's
+#: hash would be.
 CLIMB_SQL = f"""
-WITH RECURSIVE climb (doc_id, leaf, subroot, root, parent, place, siblings, folded) AS (
-  SELECT doc_id, leaf, leaf, leaf, parent, place, '', found FROM {{leaves}}
+WITH RECURSIVE climb (members, subroot, root, parent, place, siblings, folded) AS (
+  SELECT members, hash, hash, parent, place, '', folded FROM {{runs}}
   UNION ALL
-  SELECT doc_id, leaf, if(n.node.tree = {TOP}, subroot, n.hash), n.hash, n.parent, n.place,
-         concat(siblings, left(n.children, {DIGITS} * c.place),
-                substr(n.children, {DIGITS} * c.place + {DIGITS + 1})),
-         sha2(concat(left(n.children, {DIGITS} * c.place), folded,
-                     substr(n.children, {DIGITS} * c.place + {DIGITS + 1})), 256)
+  SELECT members, if(n.node.tree = {TOP}, subroot, n.hash), n.hash, n.parent, n.place,
+         concat(siblings, {BEFORE}, {AFTER}),
+         transform(folded, f -> sha2(concat({BEFORE}, f, {AFTER}), 256))
   FROM climb c JOIN {{nodes}} n ON c.parent = n.node
 )
-SELECT doc_id, leaf, subroot, root, sha2(siblings, 256) AS proof_sha256,
-       folded AS folded_root, folded = root AS verified
+SELECT subroot, root, siblings, array_join(members.leaf, '') AS run,
+       posexplode(arrays_zip(members.doc_id, members.leaf, folded)) AS (i, member)
 FROM climb WHERE parent IS NULL
 """
 
@@ -75,18 +85,33 @@ def placed_leaves(leaves: DataFrame) -> DataFrame:
                                 "size")
 
 
-def levels_above(nodes: DataFrame, largest: int) -> list[DataFrame]:
+def runs_of_leaves(leaves: DataFrame) -> DataFrame:
+    """The lowest level of nodes, with the leaves in them and the hash ``folded`` from each."""
+    before, after = others("children", "i")
+    member = F.struct("at", "doc_id", "leaf", "found")
+    return (leaves.groupBy("tree", F.expr(f"at div {FAN_OUT}").alias("run"))
+            .agg(F.max("size").alias("size"), F.array_sort(F.collect_list(member)).alias("members"))
+            .withColumn("children", F.array_join("members.leaf", ""))
+            # A leaf alone in its source is not hashed again.
+            .select("tree", F.col("run").alias("at"), "size", "members", "children",
+                    F.expr("if(size > 1, sha2(children, 256), children)").alias("hash"),
+                    F.expr(f"transform(members.found, (f, i) -> if(size > 1, "
+                           f"sha2(concat({before}, f, {after}), 256), f))").alias("folded")))
+
+
+def levels_above(nodes: DataFrame, level: int, largest: int) -> list[DataFrame]:
     """The stored levels over ``nodes`` (tree, at, size, hash); ``largest`` is the greatest size."""
-    levels, width = [], 1
-    while width < largest:
+    levels = []
+    while FAN_OUT ** level < largest:
         run = F.transform(F.array_sort(F.collect_list(F.struct("at", "hash"))), lambda x: x["hash"])
         nodes = work_table(
-            nodes.where(F.col("size") > width).groupBy("tree", F.expr(f"at div {FAN_OUT}").alias("up"))
-            .agg(F.max("size").alias("size"), F.concat_ws("", run).alias("children"))
+            nodes.where(F.col("size") > FAN_OUT ** level)
+            .groupBy("tree", F.expr(f"at div {FAN_OUT}").alias("up"))
+            .agg(F.max("size").alias("size"), F.array_join(run, "").alias("children"))
             .select("tree", F.col("up").alias("at"), "size", "children",
                     F.sha2("children", 256).alias("hash")), "manifest_level")
         levels.append(nodes)
-        width *= FAN_OUT
+        level += 1
     return levels
 
 
@@ -119,35 +144,32 @@ def manifest(docs: DataFrame, found_text: str = "text") -> DataFrame:
     gives an empty result.
     """
     spark = docs.sparkSession
-    leaves = work_table(placed_leaves(work_table(
-        docs.select("doc_id", "source", leaf_hash().alias("leaf"), leaf_hash(found_text).alias("found")), "leaves")),
-        "placed_leaves")
-    largest, last_tree = leaves.agg(F.max("size"), F.max("tree")).first()
-    if largest is None:
-        largest, last_tree = 0, 0
-    n_trees = last_tree + 1
-    hashes = leaves.select("tree", "at", "size", F.col("leaf").alias("hash"))
-    levels = [hashes, *levels_above(hashes, largest)]
-    nodes = [linked(nodes, level, n_trees) for level, nodes in enumerate(levels) if level]
-    roots = None
-    for level, found_nodes in enumerate(levels):
-        of_level = found_nodes.where(F.col("size") <= FAN_OUT ** level).select(
+    leaves = work_table(docs.select("doc_id", "source", leaf_hash().alias("leaf"),
+                                    leaf_hash(found_text).alias("found")), "leaves")
+    runs = work_table(runs_of_leaves(placed_leaves(leaves)), "runs_of_leaves")
+    largest, last_tree = runs.agg(F.max("size"), F.max("tree")).first()
+    n_trees = (last_tree or 0) + 1
+    levels = dict(enumerate([runs, *levels_above(runs, 1, largest or 0)], 1))
+    roots = functools.reduce(DataFrame.union, [
+        nodes.where(F.col("size") <= FAN_OUT ** level).select(
             F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"),
             F.lit(n_trees).cast("long").alias("size"), "hash")
-        roots = of_level if roots is None else roots.union(of_level)
-    nodes += [linked(found_nodes, level, n_trees)
-              for level, found_nodes in enumerate(levels_above(roots, n_trees), 1)]
-    starts = linked(leaves, 0, n_trees)
-    if not nodes:  # a single row is its own root
-        nodes = [starts.withColumns({"children": F.lit(""), "hash": F.col("leaf")}).limit(0)]
-    columns = ["node", "parent", "place", "children", "hash"]
-    all_nodes = nodes[0].select(columns)
-    for more in nodes[1:]:
-        all_nodes = all_nodes.union(more.select(columns))
+        for level, nodes in levels.items()])
+    top = enumerate(levels_above(roots, 0, n_trees), 1)
+    # The climb starts at the runs of leaves, so only what is above them is looked up.
+    above = [*list(levels.items())[1:], *top, (1, runs.limit(0))]
+    nodes = functools.reduce(DataFrame.union, [
+        linked(nodes, level, n_trees).select("node", "parent", "place", "children", "hash")
+        for level, nodes in above])
     limit = "spark.sql.cteRecursionRowLimit"
     usual = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # read while the query runs, which is here
     try:
-        return work_table(spark.sql(CLIMB_SQL, leaves=starts, nodes=all_nodes), "manifest")
+        climbed = spark.sql(CLIMB_SQL, runs=linked(runs, 1, n_trees), nodes=nodes)
+        return work_table(climbed.select(
+            "member.doc_id", "member.leaf", "subroot", "root",
+            F.expr("sha2(concat({}, {}, siblings), 256)".format(*others("run", "i"))).alias("proof_sha256"),
+            F.col("member.folded").alias("folded_root"),
+            (F.col("member.folded") == F.col("root")).alias("verified")), "manifest")
     finally:
         spark.conf.set(limit, usual)
