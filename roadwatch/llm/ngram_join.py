@@ -4,9 +4,10 @@ Think of a matrix with a row per document and a column per n-gram.  Its
 product with its own transpose holds every overlap, but nearly all entries
 are far below the bound that two sets' sizes put on it.  So the columns are
 dealt into blocks: two sets that differ in at most d n-grams agree entirely
-in all but d blocks, and only rows that agree in a block are multiplied.
-Within these groups the product is taken block by block, and stops once no
-pair left can reach its bound.  The result is exact.
+in all but d blocks.  Agreement in blocks that many sets share, as texts with
+a common passage do, is not enough for that, so each set is only looked up by
+its rarest blocks.  Within the groups found the product is taken block by
+block, and stops once no pair left can reach its bound.  The result is exact.
 """
 
 from __future__ import annotations
@@ -18,17 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import documents, text_slices, work_table
-from roadwatch.llm.components import connected_components, links_in_groups, sorted_runs
+from roadwatch.llm.components import candidate_groups, connected_components
+from roadwatch.llm.components import links_in_groups, sorted_runs
 
 #: Sizes of one level differ by at most this factor, and share a number of blocks.
 LEVEL_RATIO = 1.3
-#: A block with fewer n-grams says little; see ``block_keys``.
-STRONG_BLOCK = 3
-WEAK_SHARE = 0.12
+#: Blocks of a set for every n-gram that similar sets can differ in.
+BLOCKS_PER_DIFFERENCE = 2
+#: N-grams whose block keys one task gathers, on average.
+BUCKET_GRAMS = 20_000_000
 
 #: N-grams a task compares at a time, and the least that a document counts for.
 SLICE_GRAMS, LEAST_GRAMS = 400_000, 400
@@ -76,44 +79,38 @@ def gram_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def block_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
-    """One hash for each column block of a set; near-equal sets share one.
+def block_keys(grams: np.ndarray, similarity: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Level, spare keys, and one key for each column block with n-grams of a set.
 
-    Sets of one level (similar sizes) use the same number of blocks: one more
-    than the n-grams two similar sets of that level can differ in, and some
-    to spare.  Blocks with few n-grams would match by chance, so they are left
-    out as long as there are no more of them than blocks to spare: a match is
-    then certain among the others.  A set also gets the keys of every higher
+    Sets of one level (similar sizes) use the same number of blocks.  Similar
+    sets agree in all blocks but as many as the n-grams they can differ in.
+    So of any order of all keys, in which both go without their last ``spare``
+    ones, they still share one.  A set also gets the keys of every higher
     level that holds sets small enough to be similar to it.
     """
     size = len(grams)
     if not size:
-        return grams
+        return
     level = int(math.log(size) / math.log(LEVEL_RATIO) + 1e-9)
     highest = max(level, int(math.log(size / similarity) / math.log(LEVEL_RATIO) + 1e-6))
-    keys = []
     for at in range(level, highest + 1):
         top = LEVEL_RATIO ** (at + 1)
         differ = int((1 - similarity) * 2 * top / (1 + similarity) + 1e-6)
-        spare = math.ceil(WEAK_SHARE * differ)
-        n_blocks = differ + 1 + spare
+        n_blocks = BLOCKS_PER_DIFFERENCE * differ + 1
         block = ((grams >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(n_blocks)))
-        sizes = np.diff(starts, append=size)
         salt = np.uint64(at * 1_000_003) + block[starts]
         sums = mixed(np.add.reduceat(mixed(grams), starts) + mixed(salt))
-        strong = sizes >= STRONG_BLOCK
-        if n_blocks - strong.sum() > spare:
-            strong[:] = True
-            if n_blocks - len(starts) > spare:  # two sets may agree in empty blocks alone
-                sums = np.append(sums, mixed(np.array([at + 7], np.uint64)))
-                strong = np.append(strong, True)
-        keys.append(sums[strong])
-    return np.concatenate(keys)
+        # Empty blocks come last in the order; two sets may agree in them alone.
+        spare = n_blocks - differ - 1 - (n_blocks - len(starts))
+        if spare < 0:
+            sums = np.append(sums, mixed(np.array([at + 7], np.uint64)))
+        yield at, max(spare, 0), sums
 
 
 ROWS_SCHEMA = "doc_id long, text_hash long, n_grams long, node long"
-DEALT_SCHEMA = "bucket int, keys binary, nodes binary, n_keys binary, links binary"
+DEALT_SCHEMA = "bucket int, keys binary, sets binary"
+SHARED_SCHEMA = "key long, n_sets int, node long, level int, spare int"
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -136,70 +133,79 @@ def gram_rows(docs: DataFrame, words: int) -> DataFrame:
         rows, ROWS_SCHEMA)
 
 
-def linked_by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, the least node of each, and links (pairs) from its other nodes to it."""
-    order = np.argsort(keys, kind="stable")
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    least = np.minimum.reduceat(nodes, starts)
-    of_all = np.repeat(least, np.diff(starts, append=len(keys)))
-    other = nodes != of_all
-    links = np.unique(np.stack([nodes[other], of_all[other]], 1), axis=0)
-    return keys[starts], least, links
-
-
-def block_links(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links (a, b) that join all nodes sharing a block key, without pairing them.
+def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int) -> DataFrame:
+    """The block keys that several sets have: key, n_sets, and node, level and spare of each.
 
     A text has one key for every few of its n-grams, far too many for a row
-    each.  Every task links the nodes that share a key within its slice, and
-    sends on each key once, in arrays cut by ranges of keys and ordered by node.  So a
-    key that a third of all documents share costs one entry per slice.
+    each.  They travel in arrays, cut by ranges of keys.  Most keys are one
+    set's alone and end where they arrive.
     """
-    spark = docs.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = [s for s in (gram_set(t.as_py(), words) for t in batch.column("text")) if len(s)]
+            sets = {}
+            for text in batch.column("text"):
+                grams = gram_set(text.as_py(), words)
+                if len(grams) and (node := set_hash(grams)) not in sets:
+                    sets[node] = list(block_keys(grams, similarity))
             if not sets:
                 continue
-            own = [block_keys(s, similarity) for s in sets]
-            nodes = np.repeat(np.array(list(map(set_hash, sets)), np.int64), list(map(len, own)))
-            keys, least, links = linked_by_key(np.concatenate(own), nodes)
-            bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-            order = np.lexsort((least, bucket))
-            keys, least, bucket = keys[order], least[order], bucket[order].astype(np.int32)
-            runs = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0)
-                                  | (np.diff(bucket, prepend=-1) != 0))
-            lengths = np.diff(runs, append=len(keys)).astype(np.uint32)
-            cuts = [0, *(np.flatnonzero(np.diff(bucket[runs])) + 1).tolist(), len(runs)]
-            ends = [*runs.tolist(), len(keys)]
+            own = [(node, level, spare, len(keys)) for node, found in sets.items()
+                   for level, spare, keys in found]
+            keys = np.concatenate([keys for found in sets.values() for _, _, keys in found])
+            of_set = np.repeat(np.arange(len(own)), [n for *_, n in own])
+            bucket = (((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((of_set, bucket))
+            keys, of_set, bucket = keys[order], of_set[order], bucket[order]
+            own = np.array(own, np.int64)
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=n_buckets)).tolist()
             parts = list(zip(cuts, cuts[1:]))
+            sets_of = []
+            for start, end in parts:
+                some, n_keys = np.unique(of_set[start:end], return_counts=True)
+                sets_of.append(np.column_stack([own[some, :3], n_keys]).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(bucket[ends[i]]) for i, _ in parts], pa.int32()),
-                 pa.array([keys[ends[i]:ends[j]].tobytes() for i, j in parts]),
-                 pa.array([least[runs[i:j]].tobytes() for i, j in parts]),
-                 pa.array([lengths[i:j].tobytes() for i, j in parts]),
-                 pa.array([b"" if i else links.tobytes() for i, _ in parts])],
-                names=["bucket", "keys", "nodes", "n_keys", "links"])
+                [pa.array(bucket[cuts[:-1]], pa.int32()),
+                 pa.array([keys[start:end].tobytes() for start, end in parts], pa.binary()),
+                 pa.array(sets_of, pa.binary())], names=["bucket", "keys", "sets"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["bucket"]):
-            keys, nodes, links = [], [], []
-            for row in table.to_pylist():
-                keys.append(np.frombuffer(row["keys"], np.uint64))
-                nodes.append(np.repeat(np.frombuffer(row["nodes"], np.int64),
-                                       np.frombuffer(row["n_keys"], np.uint32)))
-                links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
-            links.append(linked_by_key(np.concatenate(keys), np.concatenate(nodes))[2])
-            links = np.unique(np.concatenate(links), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])],
-                                             names=["a", "b"])
-
-    return (docs.select("doc_id", "text").mapInArrow(deal, DEALT_SCHEMA)
-            .repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(gather, "a long, b long"))
+            keys = np.concatenate([np.frombuffer(k.as_py(), np.int64) for k in table.column("keys")])
+            sets = np.concatenate([np.frombuffer(s.as_py(), np.int64).reshape(-1, 4)
+                                   for s in table.column("sets")])
+            of_set = np.repeat(np.arange(len(sets), dtype=np.int32), sets[:, 3])
+            order = np.argsort(keys, kind="stable")
+            keys, of_set = keys[order], of_set[order]
+            same = np.diff(keys) == 0
+            shared = np.append(same, False) | np.append(False, same)
+            keys, of_set = keys[shared], of_set[shared]
+            # Copies of a text in other slices gave the same set again.
+            order = np.lexsort((sets[of_set, 0], keys))
+            keys, of_set = keys[order], of_set[order]
+            nodes = sets[of_set, 0]
+            new = np.append(True, (np.diff(keys) != 0) | (np.diff(nodes) != 0))[:len(keys)]
+            keys, of_set = keys[new], of_set[new]
+            _, place, n_sets = np.unique(keys, return_inverse=True, return_counts=True)
+            several = n_sets[place] > 1
+            keys, of_set, n_sets = keys[several], of_set[several], n_sets[place][several]
+            for start in range(0, len(keys), 100_000):
+                part = slice(start, start + 100_000)
+                node, level, spare, _ = sets[of_set[part]].T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[part]), pa.array(n_sets[part].astype(np.int32)), pa.array(node),
+                     pa.array(level.astype(np.int32)), pa.array(spare.astype(np.int32))],
+                    names=["key", "n_sets", "node", "level", "spare"])
+
+    return (docs.select("text").mapInArrow(deal, DEALT_SCHEMA)
+            .repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(gather, SHARED_SCHEMA))
+
+
+def rarest_blocks(shared: DataFrame) -> DataFrame:
+    """(key, node) without each set's ``spare`` most common keys."""
+    common_first = Window.partitionBy("node", "level").orderBy(F.desc("n_sets"), F.desc("key"))
+    return shared.withColumn("place", F.row_number().over(common_first)).where(
+        F.col("place") > F.col("spare")).select("key", "node")
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -233,7 +239,11 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFrame:
     """The ``gram_rows`` with ``_class``, equal for all linked rows; null for blank texts."""
     rows = work_table(gram_rows(docs, words), "gram_rows")
-    groups = connected_components(block_links(docs, words, similarity_percent / 100))
+    n_grams = rows.agg(F.sum("n_grams")).first()[0] or 0
+    n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                    -(-n_grams // BUCKET_GRAMS))
+    shared = shared_blocks(docs, words, similarity_percent / 100, n_buckets)
+    groups = candidate_groups(work_table(rarest_blocks(shared), "rare_blocks"))
     chosen = (rows.where("n_grams > 0").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("n_grams"))
               .join(groups, "node"))

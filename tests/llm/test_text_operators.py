@@ -92,15 +92,33 @@ def test_ngram_groups(docs, no_docs, texts):
     assert ngram_join.ngram_groups(no_docs).count() == 0
 
 
-def test_similar_sets_of_any_size_share_a_block_key():
+def test_similar_sets_share_a_block_key_without_their_spare_ones():
     """Made-up n-grams: the smaller set lies within the larger one."""
+    def looked_up(grams, percent):
+        return np.concatenate([np.sort(keys)[:len(keys) - spare] for _, spare, keys
+                               in ngram_join.block_keys(grams, percent / 100)])
+
     draw = np.random.default_rng(3)
-    for percent, small, large in ((50, 100, 180), (50, 100, 200), (30, 40, 130), (80, 100, 125)):
+    for percent, small, large in ((50, 100, 180), (50, 100, 200), (30, 40, 130), (80, 100, 125),
+                                  (80, 4, 5), (80, 8, 10), (90, 10, 11), (90, 300, 333)):
         for _ in range(50):
             grams = np.unique(draw.integers(0, 2 ** 64, large, np.uint64, endpoint=False))
             part = np.sort(draw.permutation(grams)[:small])
-            keys = [ngram_join.block_keys(s, percent / 100) for s in (part, grams)]
-            assert len(np.intersect1d(*keys))
+            assert len(np.intersect1d(looked_up(part, percent), looked_up(grams, percent)))
+
+
+def test_shared_passages_do_not_make_groups(spark):
+    """Made-up texts: all share a third of their words, and one pair is nearly equal."""
+    passage = " ".join(f"shared{i}" for i in range(100))
+    texts = {i: f"{passage} " + " ".join(f"own{i}x{j}" for j in range(200)) for i in range(60)}
+    texts[60] = texts[7] + " more"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    shared = ngram_join.shared_blocks(docs, 5, 0.8, 3)
+    assert shared.agg({"n_sets": "max"}).first()[0] > 10
+    rare = ngram_join.rarest_blocks(shared).select("node").distinct()
+    assert rare.count() == 2
+    assert {r["doc_id"]: r["component_id"] for r in ngram_join.ngram_groups(docs).collect()} == {
+        i: 7 if i == 60 else i for i in texts}
 
 
 def test_heavy_groups_are_compared_in_slices(spark, monkeypatch):
