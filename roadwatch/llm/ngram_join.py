@@ -31,7 +31,9 @@ LEVEL_RATIO = 1.3
 #: Blocks of a set for every n-gram that similar sets can differ in.
 BLOCKS_PER_DIFFERENCE = 2
 #: N-grams whose block keys one task gathers, on average.
-BUCKET_GRAMS = 20_000_000
+BUCKET_GRAMS = 5_000_000
+#: Bytes of a key that travel; the bucket tells the rest, or nearly so.
+KEY_BYTES = 6
 
 #: N-grams a task compares at a time, and the least that a document counts for.
 SLICE_GRAMS, LEAST_GRAMS = 400_000, 400
@@ -156,6 +158,7 @@ def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int
             bucket = (((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)).astype(np.int64)
             order = np.lexsort((of_set, bucket))
             keys, of_set, bucket = keys[order], of_set[order], bucket[order]
+            short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
             own = np.array(own, np.int64)
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=n_buckets)).tolist()
             parts = list(zip(cuts, cuts[1:]))
@@ -165,12 +168,17 @@ def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int
                 sets_of.append(np.column_stack([own[some, :3], n_keys]).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cuts[:-1]], pa.int32()),
-                 pa.array([keys[start:end].tobytes() for start, end in parts], pa.binary()),
+                 pa.array([short[start:end].tobytes() for start, end in parts], pa.binary()),
                  pa.array(sets_of, pa.binary())], names=["bucket", "keys", "sets"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["bucket"]):
-            keys = np.concatenate([np.frombuffer(k.as_py(), np.int64) for k in table.column("keys")])
+            short = np.concatenate([np.frombuffer(k.as_py(), np.uint8) for k in table.column("keys")])
+            keys = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
+            keys[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
+            # Two buckets may hold different keys with the same short form.
+            keys[:, KEY_BYTES:] = np.array([table.column("bucket")[0].as_py()]).view(np.uint8)[:8 - KEY_BYTES]
+            keys = keys.view(np.int64).ravel()
             sets = np.concatenate([np.frombuffer(s.as_py(), np.int64).reshape(-1, 4)
                                    for s in table.column("sets")])
             of_set = np.repeat(np.arange(len(sets), dtype=np.int32), sets[:, 3])
@@ -240,8 +248,7 @@ def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFr
     """The ``gram_rows`` with ``_class``, equal for all linked rows; null for blank texts."""
     rows = work_table(gram_rows(docs, words), "gram_rows")
     n_grams = rows.agg(F.sum("n_grams")).first()[0] or 0
-    n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                    -(-n_grams // BUCKET_GRAMS))
+    n_buckets = max(1, -(-n_grams // BUCKET_GRAMS))
     shared = shared_blocks(docs, words, similarity_percent / 100, n_buckets)
     groups = candidate_groups(work_table(rarest_blocks(shared), "rare_blocks"))
     chosen = (rows.where("n_grams > 0").groupBy("node")
