@@ -41,13 +41,26 @@ def strict_integer(text: Column, spark_type: str = "int") -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(spark_type))
 
 
-# Plain decimals that fit decimal(20,6) exactly: up to 14 integer digits, up to 6 decimals.
-EXACT_DECIMAL_PATTERN = r"^[+-]?([0-9]{1,14}(\.[0-9]{0,6})?|\.[0-9]{1,6})\z"
+# Exact decimals are whole multiples of 10^-9 below 10^14.
+EXACT_TYPE, EXACT_SCALE, EXACT_INTEGER_DIGITS = "decimal(23,9)", 9, 14
 
 
 def exact_decimal(text: Column) -> Column:
-    """``text`` as an exact decimal(20,6) when it is a plain decimal that fits; else null."""
-    return F.when(text.rlike(EXACT_DECIMAL_PATTERN), text.try_cast("decimal(20,6)"))
+    """``text`` as an exact decimal, in any notation; null if it has no exact form here.
+
+    A number is its digits times a power of ten.  Without zeros at either end,
+    the digits and the power tell whether it fits, however long the text is.
+    """
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    digits = F.ltrim(F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1), r"\.", ""), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1)
+    exponent = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    power = exponent - F.length(fraction) + F.length(digits) - F.length(significant)
+    fits = (power >= -EXACT_SCALE) & (F.length(significant) + power <= EXACT_INTEGER_DIGITS)
+    number = text.rlike(DECIMAL_PATTERN) & ~text.endswith("NaN")
+    return F.when(number & (significant == ""), F.lit(0).cast(EXACT_TYPE)).when(
+        number & fits, text.try_cast(EXACT_TYPE))
 
 
 def strict_decimal(text: Column) -> Column:

@@ -39,7 +39,7 @@ def above_limit(speed_limit, exact_decimal: bool = False) -> F.Column:
     """True when a vehicle's mean speed is strictly above ``speed_limit``.
 
     Integer speed sums compare exactly as ``sum > limit * n``.  With
-    ``exact_decimal``, decimal speeds that were all plain decimals compare
+    ``exact_decimal``, decimal speeds that all have an exact form compare
     their exact decimal sum the same way.  Otherwise the mean is compared,
     and a NaN mean never passes (Spark orders NaN above every number, so
     ``NaN > limit`` alone would be true).
@@ -51,7 +51,7 @@ def above_limit(speed_limit, exact_decimal: bool = False) -> F.Column:
     result = F.when(F.col("avg_speed_trunc").isNotNull(), exact)
     if exact_decimal:
         result = result.when(F.col("n_inexact") == 0,
-                             F.col("speed_sum_exact") > bound.cast("decimal(38,6)"))
+                             F.col("speed_sum_exact") > bound.cast("decimal(28,9)"))
     return result.otherwise(by_mean)
 
 

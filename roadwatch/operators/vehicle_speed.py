@@ -43,7 +43,7 @@ def vehicle_partials(reports: DataFrame, window_seconds: int | Column = HOUR_SEC
             F.min(first_report_key(F.col("time"), F.col("window_start"),
                                    F.col("xway"))).alias("first_key")]
     if EXACT_SPEED in reports.columns:
-        # Decimal speeds also sum exactly where each one is a plain decimal.
+        # Decimal speeds also sum exactly where each one has an exact form.
         sums += [F.sum(EXACT_SPEED).alias("speed_sum_exact"),
                  F.count(F.when(F.col(EXACT_SPEED).isNull(), 1)).alias("n_inexact")]
     return (reports

@@ -87,16 +87,20 @@ def ingest_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- line ingest
 
 @contextmanager
-def parsed_once(lines: DataFrame, rule: text.LineRule):
+def parsed_once(lines: DataFrame, rule: text.LineRule, redelivered: bool = True):
     """The distinct parsed lines, kept while one job reads them several times.
 
+    Lines that can't repeat (``redelivered`` is false) are not moved to be compared.
+
     A job that writes two outputs (rows and quarantine, or counts and
     rejected files) would otherwise scan, parse and deduplicate the text once
     per output.  The kept copy spills to disk when memory is short, and a
     lost executor's part is recomputed from the text.
     """
-    parsed = text.distinct_lines(text.parse_lines(lines, rule)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    parsed = text.parse_lines(lines, rule)
+    if redelivered:
+        parsed = text.distinct_lines(parsed)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield parsed
     finally:
@@ -120,13 +124,13 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine_ingest(lines: DataFrame, rows_target: str, quarantine_target: str,
-                            load_id: str = "first") -> None:
+                            load_id: str = "first", redelivered: bool = True) -> None:
     """Add valid lines to the typed table and invalid ones to the quarantine.
 
     Both go under ``load_id``; repeating a load under its id replaces what it
     wrote before.
     """
-    with parsed_once(lines, text.REPORT_LINE) as parsed:
+    with parsed_once(lines, text.REPORT_LINE, redelivered) as parsed:
         valid, invalid = split_parsed(parsed)
         replace_partitions(valid.withColumn("load_id", F.lit(load_id)), rows_target, ("load_id",))
         replace_partitions(invalid.withColumn("load_id", F.lit(load_id)), quarantine_target,
@@ -141,6 +145,18 @@ def ingest_reports_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.schema(TYPED_SCHEMA).parquet(f"{area}/rows").select(*TYPED_COLUMNS)
 
 
+def load_large_file(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load one report file of any size, line by line, in parallel.
+
+    Valid lines go to ``target/rows`` with their number in the file, invalid
+    ones with a reason to ``target/quarantine``.  Loading the file again
+    replaces both.  Returns the typed rows.
+    """
+    write_quarantine_ingest(text.read_report_files(spark, path), f"{target}/rows",
+                            f"{target}/quarantine", redelivered=False)
+    return spark.read.schema(TYPED_SCHEMA).parquet(f"{target}/rows").select("line_no", *REPORT_FIELDS)
+
+
 # ---------------------------------------------------------------- reports from text
 
 @contextmanager
@@ -161,11 +177,10 @@ def exit_lane_counts_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(std.EXIT_LANE_COUNTS_SCHEMA).csv(f"{area}/counts")
 
 
-def speeding_vehicles_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Speeding vehicles from raw text, where a speed may be a decimal number."""
-    area = work_area(spark, "speeding_vehicles_lines")
-    with accepted_text(read_report_lines(spark, tables_dir), text.SPEEDING_LINE,
-                       f"{area}/rejected_files") as accepted:
+def _speeding_from_text(spark: SparkSession, lines: DataFrame, rule: text.LineRule,
+                        job: str) -> DataFrame:
+    area = work_area(spark, job)
+    with accepted_text(lines, rule, f"{area}/rejected_files") as accepted:
         result = speeding.speeding_vehicles(accepted, std.SPEEDING_WINDOW,
                                             std.SPEEDING_START_SEGMENT,
                                             std.SPEEDING_END_SEGMENT, std.SPEEDING_LIMIT)
@@ -173,6 +188,22 @@ def speeding_vehicles_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(std.SPEEDING_VEHICLES_SCHEMA).csv(f"{area}/speeding")
 
 
+def speeding_vehicles_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeding vehicles from raw text, where a speed may be a decimal number."""
+    return _speeding_from_text(spark, read_report_lines(spark, tables_dir), text.SPEEDING_LINE,
+                               "speeding_vehicles_lines")
+
+
+def speeding_vehicles_lines_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeding vehicles from camera files, never reporting one whose mean is just the limit.
+
+    Speeds are summed as the decimal numbers written.  One that is not a
+    multiple of 10^-9 below 10^9 makes its line, and so its file, unreadable.
+    """
+    return _speeding_from_text(spark, read_report_lines(spark, tables_dir, "camera_lines"),
+                               text.EXACT_SPEEDING_LINE, "speeding_vehicles_lines_exact")
+
+
 def segment_speed_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment 47's hourly averages and fastest vehicles from raw text."""
     area = work_area(spark, "segment_speed_report_lines")
@@ -283,3 +314,27 @@ SELECT CAST(min(first_time) AS BIGINT) AS first_time, xway, count(*) AS n_vehicl
 FROM per_vehicle WHERE avg_speed > 60 AND NOT isnan(avg_speed)
 GROUP BY w, xway
 """
+
+# Speeds as decimals: a vehicle passes only if their sum exceeds the limit times their count.
+SPEEDING_VEHICLES_LINES_EXACT_SQL = f"""
+WITH {_FIELDS_SQL.replace("report_lines", "camera_lines")},
+speeds AS (
+  SELECT fields.*, trim(s.f[3], ' \t\r\n') AS written,
+         regexp_full_match(written, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS number,
+         CASE WHEN number THEN TRY_CAST(written AS DECIMAL(18, 9)) END AS exact
+  FROM fields JOIN split s USING (file_name, line_no)),
+checked AS (SELECT *, NOT (n >= 7 AND time IS NOT NULL AND vid IS NOT NULL AND xway IS NOT NULL
+                           AND dir IS NOT NULL AND seg IS NOT NULL
+                           AND (exact IS NOT NULL OR written IN ('NaN', '+NaN', '-NaN'))) AS bad
+            FROM speeds),
+good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0),
+per_vehicle AS (
+  SELECT floor(time / 1800) AS w, vid, first(xway ORDER BY time, xway) AS xway,
+         min(time) AS first_time
+  FROM checked JOIN good USING (file_name)
+  WHERE dir = 0 AND seg BETWEEN 44 AND 50
+  GROUP BY 1, vid HAVING count(exact) = count(*) AND sum(exact) > 60 * count(*))
+SELECT CAST(min(first_time) AS BIGINT) AS first_time, xway, count(*) AS n_vehicles,
+       '[ ' || string_agg(CAST(vid AS VARCHAR), ' - ' ORDER BY vid) || ' ]' AS vids
+FROM per_vehicle GROUP BY w, xway
+"""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.functions.rows import with_values
-from roadwatch.operators import arrival, exit_lanes, quality, segment_speed, speeding
+from roadwatch.operators import arrival, congestion, exit_lanes, quality, segment_speed, speeding
+from roadwatch.operators import trips
 from roadwatch.operators.vehicle_speed import vehicle_window_speed
 from roadwatch.session import work_area
 from roadwatch.sources.sinks import read_csv, write_csv, write_table, write_text
@@ -148,6 +149,16 @@ def speeding_vehicles_by_check_report(spark: SparkSession, tables_dir: str) -> D
     return speeding.speeding_vehicles_by_check(read_position_reports(spark, tables_dir), checks)
 
 
+def vehicle_trips_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's trips, cut where it was silent for more than two minutes."""
+    return trips.vehicle_trips(read_position_reports(spark, tables_dir))
+
+
+def congestion_episodes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a segment's mean speed stayed below 40 mph, in steps of five minutes."""
+    return congestion.congestion_episodes(read_position_reports(spark, tables_dir))
+
+
 # ------------------------------------------------------------ filtered report streams
 
 def exit_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:

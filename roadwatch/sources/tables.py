@@ -72,8 +72,10 @@ def read_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_reports", POSITION_REPORTS_SCHEMA)
 
 
-def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_lines", REPORT_LINES_SCHEMA)
+def read_report_lines(spark: SparkSession, tables_dir: str,
+                      name: str = "report_lines") -> DataFrame:
+    """Landed text of one kind of sender; ``camera_lines`` is laid out alike."""
+    return read_table(spark, tables_dir, name, REPORT_LINES_SCHEMA)
 
 
 def read_speed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

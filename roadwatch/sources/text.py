@@ -13,9 +13,9 @@ the raw text of bad lines, for the quarantine) cross the network.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.fields import (exact_decimal, field_text, split_fields,
@@ -28,12 +28,15 @@ class LineRule:
 
     ``integer_fields`` and ``decimal_fields`` hold (name, 0-based index,
     output type); integers must fit ``parse_type`` (32 bits, or 64 for the
-    vehicle id) and are then widened to the output type.
+    vehicle id) and are then widened to the output type.  With
+    ``exact_below``, a decimal other than NaN must have an exact form (see
+    :func:`~roadwatch.functions.fields.exact_decimal`) and be smaller in size.
     """
 
     min_fields: int
     integer_fields: tuple[tuple[str, int, str, str], ...]
     decimal_fields: tuple[tuple[str, int], ...] = ()
+    exact_below: int | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -60,6 +63,9 @@ SPEEDING_LINE = LineRule(7, (
     _int("time", 0, "bigint"), ("vid", 1, "bigint", "bigint"), _int("xway", 3),
     _int("dir", 5), _int("seg", 6)), (("speed", 2),))
 
+# The same for senders that measure speed in decimals, all of which must count exactly.
+EXACT_SPEEDING_LINE = replace(SPEEDING_LINE, exact_below=10 ** 9)
+
 # The segment job reads time, vid, speed, xway and seg, all integers.
 SEGMENT_LINE = LineRule(7, (
     _int("time", 0, "bigint"), ("vid", 1, "bigint", "bigint"), _int("speed", 2),
@@ -85,6 +91,9 @@ def parse_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
         parsed.append(strict_decimal(field_text(fields, index)).alias(name))
         parsed.append(exact_decimal(field_text(fields, index)).alias(f"{name}_exact"))
         checks.append((F.col(name).isNull(), f"{name} (field {index + 1}) is not a valid number"))
+        if rule.exact_below:
+            exact = F.coalesce(F.abs(F.col(f"{name}_exact")) < rule.exact_below, F.lit(False))
+            checks.append((~exact & ~F.isnan(name), f"{name} (field {index + 1}) is too large or too fine"))
     # The first failing check in line order is the reported problem.
     problem = F.lit(None).cast("string")
     for cond, reason in reversed(checks):
@@ -164,20 +173,26 @@ def first_unreadable_line(lines: Column, rule: LineRule) -> Column:
     return F.array_position(F.transform(lines, lambda line: ~line_is_readable(line, rule)), True)
 
 
-def read_report_files(spark, path: str) -> DataFrame:
-    """Read a folder of landed report files into report lines.
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed report file, or a folder of them, into report lines.
 
     Returns file_name, line_no (1-based), value and landed_at (the file's
     modification time), the layout of the ``report_lines`` table, so every
-    text job runs the same on raw files.  Each file is read whole, which
-    keeps its lines together with their numbers; report files are small
-    (thousands of lines), so a file is a modest single value.
+    text job runs the same on raw files.  A line ends at a line feed and
+    nowhere else.
+
+    A file of any size is read in parts by several tasks.  Each part's lines
+    are counted first, which tells how many lines stand before every part; a
+    line's number follows from its place within its part.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                     .alias("landed_at"),
-                     file_lines(F.col("value")).alias("lines")))
-    return files.select("file_name", F.posexplode("lines").alias("position", "value"),
-                        "landed_at").select(
-        "file_name", (F.col("position") + 1).cast("long").alias("line_no"), "value", "landed_at")
+    part = F.col("_metadata.file_block_start")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), part.alias("part"), "value",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.monotonically_increasing_id().alias("row"))  # rises by one from line to line of a part
+    parts = lines.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file_name", "part", (F.coalesce(F.sum("n").over(before), F.lit(0))
+                                               - F.col("first") + 1).alias("move"))
+    return lines.join(parts, ["file_name", "part"]).select(
+        "file_name", (F.col("row") + F.col("move")).alias("line_no"), "value", "landed_at")

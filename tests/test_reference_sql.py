@@ -10,7 +10,8 @@ import os
 
 import pytest
 
-from roadwatch.operators import arrival, exit_lanes, quality, segment_speed, speeding
+from roadwatch.operators import arrival, congestion, exit_lanes, quality, segment_speed, speeding
+from roadwatch.operators import trips
 from roadwatch.operators.vehicle_speed import VEHICLE_WINDOW_SPEED_SQL
 from roadwatch.plans import ingest, reports
 from roadwatch.streaming import ingest as stream_ingest
@@ -37,6 +38,11 @@ CASES = {
     "fastest_vehicle_all": (reports.fastest_vehicle_all_report,
                             segment_speed.FASTEST_VEHICLE_ALL_SQL),
     "segment_speed_report": (reports.segment_speed_report, segment_speed.SEGMENT_SPEED_REPORT_SQL),
+    "vehicle_trips": (reports.vehicle_trips_report, trips.VEHICLE_TRIPS_SQL),
+    "congestion_episodes": (reports.congestion_episodes_report,
+                            congestion.CONGESTION_EPISODES_SQL),
+    "speeding_vehicles_lines_exact": (ingest.speeding_vehicles_lines_exact,
+                                      ingest.SPEEDING_VEHICLES_LINES_EXACT_SQL),
     "exit_reports": (reports.exit_reports_report, reports.EXIT_REPORTS_SQL),
     "eastbound_range_reports": (reports.eastbound_range_reports_report,
                                 reports.EASTBOUND_RANGE_REPORTS_SQL),
