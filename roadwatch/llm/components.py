@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.common import work_table
 
+#: Links that one step of ``contracted`` holds in memory.
+LINKS_AT_ONCE = 2_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its least node.
@@ -41,16 +45,47 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(stars.select("b", "b").distinct()))
 
 
-def candidate_groups(keys: DataFrame) -> DataFrame:
-    """(node, component) of nodes that share a key, directly or through others.
+def key_links(keys: DataFrame) -> DataFrame:
+    """Links (a, b) that hold together the nodes of each key; ``keys`` holds (key, node).
 
-    ``keys`` holds (key, node).  Only the least node of each key is linked to
-    the others, which keeps them together without pairing them.
+    Only the least node of each key is linked to the others, which keeps them
+    together without pairing them.
     """
     shared = (keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("key", "least"))
-    links = keys.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    return connected_components(links)
+    return keys.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
+
+
+def candidate_groups(keys: DataFrame) -> DataFrame:
+    """(node, component) of nodes that share a key, directly or through others."""
+    return connected_components(key_links(keys))
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes.
+
+    Each task links the nodes it has seen to the least node they are connected
+    to there, which takes no exchange between tasks.
+    """
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(np.stack([batch.column("a").to_numpy(), batch.column("b").to_numpy()]))
+                n_held += batch.num_rows
+            if n_held and (batch is None or n_held > LINKS_AT_ONCE):
+                nodes, ends = np.unique(np.concatenate(held, 1), return_inverse=True)
+                first, second = ends.reshape(2, -1)
+                least = np.arange(len(nodes))
+                while (least[first] != least[second]).any():
+                    np.minimum.at(least, np.maximum(least[first], least[second]),
+                                  np.minimum(least[first], least[second]))
+                    while (least[least] != least).any():
+                        least = least[least]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[least])], names=["a", "b"])
+                held, n_held = [], 0
+
+    return links.mapInArrow(contract, "a long, b long").where("a <> b")
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import documents, text_slices, work_table
-from roadwatch.llm.components import candidate_groups, connected_components
+from roadwatch.llm.components import connected_components, contracted, key_links
 from roadwatch.llm.components import links_in_groups, sorted_runs
 
 #: Sizes of one level differ by at most this factor, and share a number of blocks.
@@ -250,7 +250,8 @@ def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFr
     n_grams = rows.agg(F.sum("n_grams")).first()[0] or 0
     n_buckets = max(1, -(-n_grams // BUCKET_GRAMS))
     shared = shared_blocks(docs, words, similarity_percent / 100, n_buckets)
-    groups = candidate_groups(work_table(rarest_blocks(shared), "rare_blocks"))
+    rare = work_table(rarest_blocks(shared), "rare_blocks")
+    groups = connected_components(contracted(key_links(rare)))
     chosen = (rows.where("n_grams > 0").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("n_grams"))
               .join(groups, "node"))
