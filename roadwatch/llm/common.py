@@ -20,6 +20,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Text bytes that one step of a Python task works on at a time.
 SLICE_BYTES = 16 << 20
+#: Rows of a few numbers each that may be broadcast, some 20 MB.
+BROADCAST_ROWS = 500_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +54,16 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows``, marked for broadcast if they are counted and few enough.
+
+    A join then leaves the other side, such as whole texts, where it is.  With
+    more rows Spark moves both sides.
+    """
+    few = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(rows) if few else rows
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``most`` bytes of text, or one row."""

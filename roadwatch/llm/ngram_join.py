@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import documents, text_slices, work_table
+from roadwatch.llm.common import broadcast_if_few, documents, text_slices, work_table
 from roadwatch.llm.components import connected_components, contracted, key_links
 from roadwatch.llm.components import links_in_groups, sorted_runs
 
@@ -257,8 +257,9 @@ def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFr
               .join(groups, "node"))
     # Similar sets differ in size by less than one band, by a hair more than the bound.
     band = F.floor(F.log(F.col("n_grams")) / math.log(100.001 / similarity_percent)).cast("int")
-    members = chosen.select("doc_id", "node", F.col("component").alias("group"), band.alias("band"),
-                            F.greatest("n_grams", F.lit(LEAST_GRAMS)).alias("weight"))
+    members = work_table(
+        chosen.select("doc_id", "node", F.col("component").alias("group"), band.alias("band"),
+                      F.greatest("n_grams", F.lit(LEAST_GRAMS)).alias("weight")), "candidates")
 
     def links_of(table: pa.Table) -> np.ndarray:
         sets = [gram_set(t.as_py(), words) for t in table.column("text")]
@@ -266,7 +267,9 @@ def classed_rows(docs: DataFrame, words: int, similarity_percent: int) -> DataFr
         own = np.array(list(map(set_hash, sets)), np.int64) == table.column("node").to_numpy()
         return similar_sets(sets, similarity_percent) & own[:, None] & own[None, :]
 
-    items = docs.select("doc_id", "text", F.lit(1).alias("copies"))
+    # Only texts of candidates are moved to be compared.
+    items = docs.select("doc_id", "text", F.lit(1).alias("copies")).join(
+        broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
     links = links_in_groups(members, items, "doc_id", SLICE_GRAMS, links_of).select("a", "b")
     linked = connected_components(links)
     # Blank texts all have the same, empty set but are linked with nothing.
@@ -307,13 +310,14 @@ def last_of_each_group(docs: DataFrame, words: int = 5, similarity_percent: int
         .groupBy(*group).agg(F.max("doc_id").alias("_last_doc"),
                              F.max_by("text_hash", "doc_id").alias("_last_text"),
                              F.max("copies").alias("copies")), "last_of_groups")
-    text_hash = F.xxhash64(docs["text"])
-    kept = docs.join(last, (docs["doc_id"] == F.col("_last_doc"))
-                     & (text_hash == F.col("_last_text")), "left_semi")
+    chosen = last.select(F.col("_last_doc").alias("doc_id"), F.col("_last_text").alias("text_hash"))
+    dropped = work_table(rows.select("doc_id", "text_hash").distinct().join(
+        chosen, ["doc_id", "text_hash"], "left_anti"), "dropped")
+    kept = (docs.where("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+            .join(broadcast_if_few(dropped.toDF("doc_id", "_text_hash")), ["doc_id", "_text_hash"], "left_anti"))
     if not last.where("copies > 1").isEmpty():  # texts are moved to drop copies only if there are any
-        kept = kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(
-            ["doc_id", "_text_hash"]).drop("_text_hash")
-    return kept.union(docs.where("doc_id is null"))
+        kept = kept.dropDuplicates(["doc_id", "_text_hash"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
