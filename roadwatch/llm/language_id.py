@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,14 @@ WORD_SPREAD = 6.0
 REMEMBERED_WORDS = 400_000
 
 UNDETERMINED = "und"
-words_of = re.compile(r"[^\W\d_]+").findall
+letters_and_signs = re.compile(r"[^\W\d_]+").findall
+letters = regex.compile(r"\p{L}+").findall
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters; numbers such as ½ or Ⅷ are none."""
+    words = letters_and_signs(text)  # much faster, and mostly the same
+    return words if all(map(str.isalpha, words)) else letters(text)
 
 
 def script_of(word: str) -> str:

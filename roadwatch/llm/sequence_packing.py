@@ -107,11 +107,10 @@ class WordIds(dict):
         """The parts of a text after the tokenizer's own normalisation."""
         if text.isascii():
             return self.latin_parts(text.lower())
-        if self.beyond_latin(text):
-            # Sigma is the one letter whose lower case depends on its place.
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-            return self.parts(text.lower())
-        return self.latin_parts(unicodedata.normalize("NFC", text).lower())
+        # Sigma is the one letter whose lower case depends on its place.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        # Some Latin capitals have a small letter beyond the Latin range.
+        return (self.parts if self.beyond_latin(text) else self.latin_parts)(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, closed by the end-of-document id."""

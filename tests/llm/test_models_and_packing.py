@@ -106,3 +106,19 @@ def test_vector_links(spark):
     assert all(found[i]["n_links"] <= links[i] for i in links)
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(61, 68))
     assert embedding_dedup.near_duplicates(df.where("vec_id < 0")).count() == 0
+
+
+def test_every_letter_gets_the_tokenizers_ids():
+    """Each code point within made-up words, in texts of neighbouring code points."""
+    coder = sequence_packing.word_ids(os.path.join(os.environ["TOKENIZER_DIR"],
+                                                   sequence_packing.TOKENIZER_FILE))
+    texts = [" ".join(f"ab{chr(c)}Cd {chr(c)}" for c in range(start, start + 8))
+             for start in range(0x80, 0x30000, 8) if not 0xd800 <= start < 0xe000]
+    expected = [[*e.ids, 1] for e in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    wrong = [ascii(text) for text, ids, own in zip(texts, expected, coder.encode(texts)) if ids != own.tolist()]
+    assert not wrong, (len(wrong), wrong[:5])
+
+
+def test_numbers_are_no_letters():
+    assert language_id.words_of("½ ² ① Ⅷ 12") == []
+    assert language_id.words_of("x² ½ état") == ["x", "état"]
