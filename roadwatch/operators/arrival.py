@@ -136,18 +136,27 @@ def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col
 
 
 def mark_late(rows: DataFrame, *, keys: tuple[str, ...] = (),
-              carried: DataFrame | int | None = None) -> DataFrame:
+              carried: DataFrame | int | None = None,
+              order: tuple[str, ...] = ("recv_seq",)) -> DataFrame:
     """Add ``late``: an earlier arrival had reached the row's ``window_end``.
 
     Such an arrival lies in a later window of the same ``keys``, so a row is
     late exactly when some later window holds a smaller ``recv_seq``.  Only a
-    table of one row per window is sorted for that, never the rows.
+    table of one row per window is sorted for that, never the rows.  Rows that
+    arrive in the order of several columns name them in ``order``.
     ``carried`` is the largest time seen before these rows, as in
     :func:`with_max_time_before`.
     """
     later = (Window.partitionBy(*keys).orderBy(F.desc("window_end"))
              .rowsBetween(Window.unboundedPreceding, -1))
-    windows = (rows.groupBy(*keys, "window_end").agg(F.min("recv_seq").alias("first_seq"))
+    *coarse, last = order
+    firsts = rows.groupBy(*keys, "window_end", *coarse).agg(F.min(last).alias(last))
+    seq = F.struct(*order) if coarse else F.col(last)
+    if coarse:  # a minimum of structs sorts its rows, so it gets few of them
+        firsts = firsts.groupBy(*keys, "window_end").agg(F.min(seq).alias("first_seq"))
+    else:
+        firsts = firsts.withColumnRenamed(last, "first_seq")
+    windows = (firsts
                .withColumn("closed_by", F.min("first_seq").over(later)))
     if isinstance(carried, DataFrame):
         windows = windows.join(carried.select(*keys, "carried_max"), list(keys), "left")
@@ -155,7 +164,7 @@ def mark_late(rows: DataFrame, *, keys: tuple[str, ...] = (),
         windows = windows.withColumn("carried_max", F.lit(carried).cast("long"))
     windows = windows.select(*keys, "window_end", "closed_by",
                              (F.col("carried_max") >= F.col("window_end")).alias("was_closed"))
-    late = F.col("was_closed") | (F.col("recv_seq") > F.col("closed_by"))
+    late = F.col("was_closed") | (seq > F.col("closed_by"))
     return (rows.join(windows, [*keys, "window_end"], "left")
             .withColumn("late", F.coalesce(late, F.lit(False))).drop("closed_by", "was_closed"))
 

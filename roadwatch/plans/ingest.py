@@ -218,7 +218,7 @@ def segment_speed_report_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB) over report_lines for the text jobs.
-_FIELDS_SQL = """
+FIELDS_SQL = """
 lines AS (SELECT DISTINCT file_name, line_no, value FROM report_lines),
 split AS (
   SELECT file_name, line_no, string_split(value, ',') AS f,
@@ -244,7 +244,7 @@ fields AS (
   FROM split)"""
 
 INGEST_REPORT_FILES_SQL = f"""
-WITH {_FIELDS_SQL},
+WITH {FIELDS_SQL},
 checked AS (
   SELECT *, NOT (n >= 8 AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL
                  AND xway IS NOT NULL AND lane IS NOT NULL AND dir IS NOT NULL
@@ -257,7 +257,7 @@ FROM checked GROUP BY file_name
 """
 
 INGEST_REPORTS_QUARANTINE_SQL = f"""
-WITH {_FIELDS_SQL}
+WITH {FIELDS_SQL}
 SELECT file_name, line_no, CAST(time AS BIGINT) AS time, vid, speed, xway, lane, dir, seg, pos
 FROM fields
 WHERE n >= 8 AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL
@@ -266,7 +266,7 @@ WHERE n >= 8 AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL
 """
 
 EXIT_LANE_COUNTS_LINES_SQL = f"""
-WITH {_FIELDS_SQL},
+WITH {FIELDS_SQL},
 checked AS (SELECT *, NOT (n >= 5 AND time IS NOT NULL AND xway IS NOT NULL
                            AND lane IS NOT NULL) AS bad FROM fields),
 good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0)
@@ -276,11 +276,26 @@ WHERE lane = 4
 GROUP BY floor(time / 3600), xway
 """
 
-SEGMENT_SPEED_REPORT_LINES_SQL = f"""
-WITH {_FIELDS_SQL},
+# Lines and readable files of the segment job, and of the speeding job.
+READABLE_SEGMENTS_SQL = """
 checked AS (SELECT *, NOT (n >= 7 AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL
                            AND xway IS NOT NULL AND seg IS NOT NULL) AS bad FROM fields),
-good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0),
+good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0)"""
+
+READABLE_SPEEDS_SQL = """
+speeds AS (
+  SELECT fields.*, CASE WHEN regexp_full_match(trim(s.f[3], ' \t\r\n'),
+                        '[+-]?(NaN|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+                   THEN TRY_CAST(trim(s.f[3], ' \t\r\n') AS DOUBLE) END AS dspeed
+  FROM fields JOIN split s USING (file_name, line_no)),
+checked AS (SELECT *, NOT (n >= 7 AND time IS NOT NULL AND vid IS NOT NULL AND dspeed IS NOT NULL
+                           AND xway IS NOT NULL AND dir IS NOT NULL AND seg IS NOT NULL) AS bad
+            FROM speeds),
+good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0)"""
+
+SEGMENT_SPEED_REPORT_LINES_SQL = f"""
+WITH {FIELDS_SQL},
+{READABLE_SEGMENTS_SQL},
 hours AS (
   SELECT floor(time / 3600) AS h, vid, first(xway ORDER BY time, xway) AS xway,
          CAST(sum(speed) AS BIGINT) // count(*) AS avg_speed
@@ -293,16 +308,8 @@ QUALIFY row_number() OVER (PARTITION BY h ORDER BY avg_speed DESC, vid) = 1
 """
 
 SPEEDING_VEHICLES_LINES_SQL = f"""
-WITH {_FIELDS_SQL},
-speeds AS (
-  SELECT fields.*, CASE WHEN regexp_full_match(trim(s.f[3], ' \t\r\n'),
-                        '[+-]?(NaN|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
-                   THEN TRY_CAST(trim(s.f[3], ' \t\r\n') AS DOUBLE) END AS dspeed
-  FROM fields JOIN split s USING (file_name, line_no)),
-checked AS (SELECT *, NOT (n >= 7 AND time IS NOT NULL AND vid IS NOT NULL AND dspeed IS NOT NULL
-                           AND xway IS NOT NULL AND dir IS NOT NULL AND seg IS NOT NULL) AS bad
-            FROM speeds),
-good AS (SELECT file_name FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE bad) = 0),
+WITH {FIELDS_SQL},
+{READABLE_SPEEDS_SQL},
 per_vehicle AS (
   SELECT floor(time / 1800) AS w, vid, first(xway ORDER BY time, xway) AS xway,
          min(time) AS first_time, sum(dspeed) / count(*) AS avg_speed
@@ -317,7 +324,7 @@ GROUP BY w, xway
 
 # Speeds as decimals: a vehicle passes only if their sum exceeds the limit times their count.
 SPEEDING_VEHICLES_LINES_EXACT_SQL = f"""
-WITH {_FIELDS_SQL.replace("report_lines", "camera_lines")},
+WITH {FIELDS_SQL.replace("report_lines", "camera_lines")},
 speeds AS (
   SELECT fields.*, trim(s.f[3], ' \t\r\n') AS written,
          regexp_full_match(written, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS number,

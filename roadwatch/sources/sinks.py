@@ -66,3 +66,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system.exists(jvm_path) and file_system.getFileStatus(jvm_path).isDirectory()
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole-number values of partition ``column`` directly below ``path``, from one listing."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(jvm_path):
+        return []
+    names = [entry.getPath().getName() for entry in file_system.listStatus(jvm_path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}="))

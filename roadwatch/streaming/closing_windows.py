@@ -21,6 +21,10 @@ Every write of batch ``k`` replaces only the ``batch_id=k`` partitions it
 owns, and batch ``k`` reads only state of batches before it, so a batch
 that Spark runs again after a failure rewrites the same files.  Spark's own
 checkpoint records which batches are done.
+
+State is read by folder: a batch reads the latest record of progress and the
+partials of the windows it closes, so what it reads does not grow with the
+number of batches before it.  Partials of closed windows are not read again.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions.windows import window_start
 from roadwatch.operators.arrival import mark_late
-from roadwatch.sources.sinks import path_exists, replace_partitions
+from roadwatch.sources.sinks import partition_values, path_exists, replace_partitions
 
 # Batch id under which the end-of-input flush is recorded; it sorts after
 # every real micro-batch.
@@ -49,9 +53,8 @@ END_OF_TIME = (1 << 62)
 END_BLOCK_SECONDS = 3600
 
 
-def _end_block(window_end) -> Column:
-    end = window_end if isinstance(window_end, Column) else F.lit(window_end)
-    return F.floor(end.cast("double") / END_BLOCK_SECONDS).cast("long")
+def _end_block(window_end: Column) -> Column:
+    return F.floor(window_end.cast("double") / END_BLOCK_SECONDS).cast("long")
 
 
 @dataclass(frozen=True)
@@ -59,14 +62,16 @@ class WindowedStreamJob:
     """A windowed report run continuously over arriving reports.
 
     ``prepare`` filters a micro-batch to the rows the job reads (no nulls in
-    them) and must keep ``recv_seq`` and ``time``.  ``window_seconds`` is a
+    them) and must keep ``time`` and the columns of ``order``, in whose order
+    reports arrive.  ``window_seconds`` is a
     length or the name of a per-row column (one length per speed check).
     ``partial`` turns accepted rows, carrying ``window_start`` and
     ``window_end``, into mergeable rows keyed by ``window_end`` and the job's
     keys; ``merge`` combines partials of closed windows; ``emit`` turns merged
     rows into one DataFrame per named output.  With ``lateness_keys``,
     lateness is judged separately per key value, which must have one window
-    length.
+    length.  ``read``, called with a micro-batch, its id and the state folder,
+    turns batches of something else into reports.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -75,6 +80,8 @@ class WindowedStreamJob:
     merge: Callable[[DataFrame], DataFrame]
     emit: Callable[[DataFrame], dict[str, DataFrame]]
     lateness_keys: tuple[str, ...] = ()
+    order: tuple[str, ...] = ("recv_seq",)
+    read: Callable[[DataFrame, int, str], DataFrame] | None = None
 
     # ---------------------------------------------------------------- layout
 
@@ -93,21 +100,17 @@ class WindowedStreamJob:
     def _progress_before(self, spark: SparkSession, state_dir: str, batch_id: int):
         """Largest time seen before ``batch_id``: a number, or per key a DataFrame.
 
-        Each batch records the running maximum so far, so the previous
-        batch's record (and a flush, if one was made) is enough; only when
-        that record is missing are all earlier records read.
+        Each batch records the running maximum so far, so the latest record
+        (and that of a flush, which closes every window) is enough.
         """
         path = self.paths(state_dir)["progress"]
-        keys = list(self.lateness_keys)
-        if not path_exists(spark, path):
+        recorded = partition_values(spark, path, "batch_id")
+        needed = [b for b in recorded if b < batch_id][-1:] + [b for b in recorded if b == FLUSH_BATCH_ID]
+        if not needed:
             return None
-        earlier = F.col("batch_id") < batch_id
-        if path_exists(spark, os.path.join(path, f"batch_id={batch_id - 1}")):
-            earlier = F.col("batch_id") == batch_id - 1
-        # Earlier batches, and a flush already made (it closes every window).
-        seen = spark.read.parquet(path).filter(earlier | (F.col("batch_id") == FLUSH_BATCH_ID))
-        if keys:
-            return seen.groupBy(*keys).agg(F.max("max_time").alias("carried_max"))
+        seen = spark.read.parquet(*[os.path.join(path, f"batch_id={b}") for b in needed])
+        if self.lateness_keys:
+            return seen.groupBy(*self.lateness_keys).agg(F.max("max_time").alias("carried_max"))
         return seen.agg(F.max("max_time")).first()[0]
 
     # ---------------------------------------------------------------- batches
@@ -116,6 +119,8 @@ class WindowedStreamJob:
         """Apply one micro-batch: drop late rows, store partials, emit closed windows."""
         # The filtered rows are read several times (partials, late count, new maxima): keep them
         # for the batch; a lost executor's part is recomputed from the batch's files.
+        if self.read is not None:
+            batch = self.read(batch, batch_id, state_dir)
         rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process_rows(rows, batch_id, state_dir)
@@ -132,7 +137,7 @@ class WindowedStreamJob:
         length = self._window_length()
         placed = (rows.withColumn("window_start", window_start(F.col("time"), length))
                   .withColumn("window_end", F.col("window_start") + length))
-        tagged = mark_late(placed, keys=self.lateness_keys, carried=carried)
+        tagged = mark_late(placed, keys=self.lateness_keys, carried=carried, order=self.order)
         partials = (self.partial(tagged.filter(~F.col("late")))
                     .withColumn("end_block", _end_block(F.col("window_end")))
                     .withColumn("batch_id", F.lit(batch_id)))
@@ -160,8 +165,6 @@ class WindowedStreamJob:
         closing now have ``carried_max < window_end <= max_time``.
         """
         paths = self.paths(state_dir)
-        if not path_exists(spark, paths["partials"]):
-            return
         keys = list(self.lateness_keys)
         limits = bounds.select(*keys, F.coalesce("carried_max", F.lit(-END_OF_TIME)).alias("low"),
                                F.col("max_time").alias("high"))
@@ -169,11 +172,10 @@ class WindowedStreamJob:
         if overall["high"] is None:
             return
         low, high = overall["low"], overall["high"]
-        partials = (spark.read.parquet(paths["partials"])
-                    .filter((F.col("batch_id") <= batch_id)
-                            & (F.col("end_block") >= _end_block(low))
-                            & (F.col("end_block") <= _end_block(high))
-                            & (F.col("window_end") > low) & (F.col("window_end") <= high)))
+        partials = self._partials_between(spark, state_dir, low, high)
+        if partials is None:
+            return
+        partials = partials.filter(F.col("batch_id") <= batch_id)
         if keys:
             partials = (partials.join(limits, keys)
                         .filter((F.col("window_end") > F.col("low"))
@@ -184,6 +186,20 @@ class WindowedStreamJob:
             replace_partitions(out.withColumn("batch_id", F.lit(batch_id)),
                                os.path.join(paths["outputs"], name), ("batch_id",))
 
+    def _partials_between(self, spark: SparkSession, state_dir: str, low: int,
+                          high: int) -> DataFrame | None:
+        """Partials of the windows with ``low < window_end <= high``, if there are any."""
+        path = self.paths(state_dir)["partials"]
+        length = 1 if isinstance(self.window_seconds, str) else int(self.window_seconds)
+        first_end, last_end = (low // length + 1) * length, high // length * length
+        blocks = [b for b in partition_values(spark, path, "end_block")
+                  if first_end // END_BLOCK_SECONDS <= b <= last_end // END_BLOCK_SECONDS]
+        if first_end > last_end or not blocks:
+            return None
+        return (spark.read.option("basePath", path)
+                .parquet(*[os.path.join(path, f"end_block={b}") for b in blocks])
+                .filter((F.col("window_end") > low) & (F.col("window_end") <= high)))
+
     def flush(self, spark: SparkSession, state_dir: str) -> None:
         """End of input: emit every window still open, then close the stream for good.
 
@@ -205,7 +221,7 @@ class WindowedStreamJob:
 
     def start(self, source: DataFrame, state_dir: str, checkpoint_location: str,
               available_now: bool = True) -> StreamingQuery:
-        """Start the job on a streaming DataFrame of position reports."""
+        """Start the job on a streaming DataFrame of what it reads."""
         writer = (source.writeStream
                   .foreachBatch(lambda df, batch_id: self.process_batch(df, batch_id, state_dir))
                   .option("checkpointLocation", checkpoint_location))

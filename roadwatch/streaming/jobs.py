@@ -19,7 +19,7 @@ from roadwatch.functions.rows import with_values
 from roadwatch.functions.windows import HOUR_SECONDS
 from roadwatch.operators import segment_speed, speeding
 from roadwatch.operators.exit_lanes import EXIT_LANE
-from roadwatch.operators.vehicle_speed import (VEHICLE_WINDOW_SPEED_COLUMNS,
+from roadwatch.operators.vehicle_speed import (EXACT_SPEED, VEHICLE_WINDOW_SPEED_COLUMNS,
                                                finish_vehicle_partials,
                                                merge_vehicle_partials, vehicle_partials)
 from roadwatch.plans import reports as std
@@ -75,7 +75,7 @@ def exit_lane_counts_job(window_seconds: int = HOUR_SECONDS) -> WindowedStreamJo
 
 
 def _vehicle_job(prepare, window_seconds, emit, keys: tuple[str, ...] = (),
-                 lateness_keys: tuple[str, ...] = ()) -> WindowedStreamJob:
+                 **options) -> WindowedStreamJob:
     """A job whose state is the per-vehicle window aggregate, merged across batches."""
     length = F.col(window_seconds) if isinstance(window_seconds, str) else window_seconds
 
@@ -85,7 +85,7 @@ def _vehicle_job(prepare, window_seconds, emit, keys: tuple[str, ...] = (),
     def merge(partials: DataFrame) -> DataFrame:
         return finish_vehicle_partials(merge_vehicle_partials(partials, keys), keys)
 
-    return WindowedStreamJob(prepare, window_seconds, partial, merge, emit, lateness_keys)
+    return WindowedStreamJob(prepare, window_seconds, partial, merge, emit, **options)
 
 
 def vehicle_window_speed_job(window_seconds: int = HOUR_SECONDS) -> WindowedStreamJob:
@@ -100,27 +100,30 @@ def vehicle_window_speed_job(window_seconds: int = HOUR_SECONDS) -> WindowedStre
 
 
 def speeding_vehicles_job(window_seconds: int, start_segment: int, end_segment: int,
-                          speed_limit: int) -> WindowedStreamJob:
+                          speed_limit: int, order: tuple[str, ...] = ("recv_seq",),
+                          read=None) -> WindowedStreamJob:
     """Speeding vehicles per window and expressway, emitted as windows close."""
     def prepare(batch: DataFrame) -> DataFrame:
+        exact = tuple(c for c in (EXACT_SPEED,) if c in batch.columns)
         return speeding.eastbound_range_reports(batch, start_segment, end_segment,
-                                                keep=("recv_seq",))
+                                                keep=order + exact)
 
     def emit(merged: DataFrame) -> dict[str, DataFrame]:
-        return {"speeding": speeding.summarize_speeding(
-            merged.filter(speeding.above_limit(speed_limit)))}
+        speeds = speeding.above_limit(speed_limit, exact_decimal="n_inexact" in merged.columns)
+        return {"speeding": speeding.summarize_speeding(merged.filter(speeds))}
 
-    return _vehicle_job(prepare, window_seconds, emit)
+    return _vehicle_job(prepare, window_seconds, emit, order=order, read=read)
 
 
-def segment_speed_report_job(segment: int) -> WindowedStreamJob:
+def segment_speed_report_job(segment: int, order: tuple[str, ...] = ("recv_seq",),
+                             read=None) -> WindowedStreamJob:
     """Per-vehicle hourly averages in one segment and the hourly fastest vehicle.
 
     A closing hour is emitted whole in one batch, so its fastest vehicle is
     picked from the same merged rows as its averages.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        return (with_values(batch.select("recv_seq", *segment_speed.SEGMENT_COLUMNS))
+        return (with_values(batch.select(*order, *segment_speed.SEGMENT_COLUMNS))
                 .filter(F.col("seg") == int(segment)))
 
     def emit(merged: DataFrame) -> dict[str, DataFrame]:
@@ -129,7 +132,7 @@ def segment_speed_report_job(segment: int) -> WindowedStreamJob:
         return {"averages": hours.select(*segment_speed.SPEED_ROW_COLUMNS),
                 "fastest": segment_speed.fastest_from_segment_hours(hours)}
 
-    return _vehicle_job(prepare, HOUR_SECONDS, emit)
+    return _vehicle_job(prepare, HOUR_SECONDS, emit, order=order, read=read)
 
 
 def speeding_vehicles_by_check_job(checks: DataFrame) -> WindowedStreamJob:
@@ -183,7 +186,11 @@ def speeding_vehicles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_speed_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = segment_speed_report_job(std.SEGMENT)
     area = _replay(spark, tables_dir, job, "segment_speed_report_stream")
-    state = os.path.join(area, "state")
+    return segment_report_output(spark, job, os.path.join(area, "state"))
+
+
+def segment_report_output(spark: SparkSession, job: WindowedStreamJob, state: str) -> DataFrame:
+    """Both outputs of a :func:`segment_speed_report_job`, tagged by ``output``."""
     averages = job.output(spark, state, "averages", SPEED_ROW_SCHEMA)
     fastest = job.output(spark, state, "fastest", SPEED_ROW_SCHEMA)
     return (averages.select(F.lit("average").alias("output"), "*")
@@ -200,7 +207,7 @@ def speeding_vehicles_by_check_stream(spark: SparkSession, tables_dir: str) -> D
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _kept_rows_sql(filtered: str, window: str, partition: str = "") -> str:
+def kept_rows_sql(filtered: str, window: str, partition: str = "") -> str:
     """Rows of ``filtered`` not dropped as late, for a window length expression."""
     part = f"PARTITION BY {partition} " if partition else ""
     key = f"{partition}, " if partition else ""
@@ -216,14 +223,14 @@ kept AS (
   WHERE max_before IS NULL OR max_before < (floor(time / {window}) + 1) * {window})"""
 
 
-EXIT_LANE_COUNTS_STREAM_SQL = "WITH " + _kept_rows_sql(
+EXIT_LANE_COUNTS_STREAM_SQL = "WITH " + kept_rows_sql(
     "SELECT * FROM position_reports WHERE lane = 4 AND time IS NOT NULL AND xway IS NOT NULL",
     "3600") + """
 SELECT min(time) AS first_time, xway, 4 AS lane, count(*) AS n_reports
 FROM kept GROUP BY floor(time / 3600), xway
 """
 
-VEHICLE_WINDOW_SPEED_STREAM_SQL = "WITH " + _kept_rows_sql(
+VEHICLE_WINDOW_SPEED_STREAM_SQL = "WITH " + kept_rows_sql(
     "SELECT * FROM position_reports WHERE time IS NOT NULL AND vid IS NOT NULL"
     " AND speed IS NOT NULL AND xway IS NOT NULL", "3600") + """
 SELECT CAST(floor(time / 3600) AS BIGINT) * 3600 AS window_start, vid, min(time) AS first_time,
@@ -233,7 +240,7 @@ SELECT CAST(floor(time / 3600) AS BIGINT) * 3600 AS window_start, vid, min(time)
 FROM kept GROUP BY 1, vid
 """
 
-SPEEDING_VEHICLES_STREAM_SQL = "WITH " + _kept_rows_sql(
+SPEEDING_VEHICLES_STREAM_SQL = "WITH " + kept_rows_sql(
     "SELECT * FROM position_reports WHERE dir = 0 AND seg BETWEEN 44 AND 50"
     " AND time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL AND xway IS NOT NULL",
     "1800") + """,
@@ -246,7 +253,7 @@ SELECT min(first_time) AS first_time, xway, count(*) AS n_vehicles,
 FROM per_vehicle GROUP BY w, xway
 """
 
-SEGMENT_SPEED_REPORT_STREAM_SQL = "WITH " + _kept_rows_sql(
+SEGMENT_SPEED_REPORT_STREAM_SQL = "WITH " + kept_rows_sql(
     "SELECT * FROM position_reports WHERE seg = 47 AND time IS NOT NULL AND vid IS NOT NULL"
     " AND speed IS NOT NULL AND xway IS NOT NULL", "3600") + """,
 hours AS (
@@ -259,7 +266,7 @@ SELECT 'fastest', vid, xway, avg_speed FROM hours
 QUALIFY row_number() OVER (PARTITION BY h ORDER BY avg_speed DESC, vid) = 1
 """
 
-SPEEDING_VEHICLES_BY_CHECK_STREAM_SQL = "WITH " + _kept_rows_sql(
+SPEEDING_VEHICLES_BY_CHECK_STREAM_SQL = "WITH " + kept_rows_sql(
     """SELECT c.check_id, c.window_seconds AS ws, c.speed_limit, r.*
   FROM position_reports r
   JOIN (SELECT DISTINCT check_id, window_seconds, start_segment, end_segment, speed_limit
