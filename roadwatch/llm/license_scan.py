@@ -41,8 +41,10 @@ NAMES = {
     "bsl-1.0": r"boost software licen[cs]e(?: version)?(?: v?1 0)?",
     "busl-1.1": r"business source licen[cs]e(?: version)?(?: v?1 1)?",
     "cc0-1.0": r"cc0(?: 1 0)?(?: universal)?|creative commons zero(?: v?1 0)?",
-    "cc-by-nc-nd": r"(?:cc|creative commons) by nc nd(?: \d 0)?",
-    "cc-by-nc-sa": r"(?:cc|creative commons) by nc sa(?: \d 0)?",
+    "cc-by-nc-nd": r"(?:cc|creative commons) by nc nd(?: \d 0)?"
+                   r"|creative commons attribution non ?commercial no ?deriv\w+",
+    "cc-by-nc-sa": r"(?:cc|creative commons) by nc sa(?: \d 0)?"
+                   r"|creative commons attribution non ?commercial share ?alike",
     "cc-by-nc": r"(?:cc|creative commons) by nc(?: \d 0)?|creative commons attribution non ?commercial",
     "cc-by-nd": r"(?:cc|creative commons) by nd(?: \d 0)?|creative commons attribution no ?deriv\w+",
     "cc-by-sa": r"(?:cc|creative commons) by sa(?: \d 0)?|creative commons attribution share ?alike",
@@ -83,6 +85,9 @@ NAMES = {
     "zpl-2.1": r"zope public licen[cs]e(?: version)?(?: v?2 1)?",
 }
 
+#: What may follow a label where it stands as an identifier, as in GPL-2.0-or-later or CC-BY-4.0.
+IDENTIFIER_END = r"(?: \d \d)?(?: only| or later)?"
+
 #: How a name is used, most binding first: (kind, score, keyword, pattern round the name).
 USES = (
     ("identifier", 1.0, "spdx", r"spdx license identifier (?:{name})"),
@@ -143,6 +148,9 @@ def signature_rules() -> tuple[Rule, ...]:
     for priority, (_, score, gate, around) in enumerate(USES, 1):
         for label, name in NAMES.items():
             keywords = tuple(_keyword(part) for part in _alternatives(name))
+            if gate == "spdx":  # the label itself is the identifier
+                name = f"{re.sub('[-.]', ' ', label)}{IDENTIFIER_END}|{name}"
+                keywords = (gate.encode(),)
             pattern = re.compile(rb"(?<= )%s(?= )" % around.format(name=name).encode())
             rules.append(Rule(priority, label, score, gate.encode(), keywords, pattern))
     return tuple(rules)

@@ -3,8 +3,10 @@
 Every document gets a few ratios that junk stands out in.  Per language and
 source, mergeable quantile sketches of the ratios give the fences beyond
 which a document is an outlier; groups too small to judge take the sketch
-merged over their language, or over everything.  The fence over everything
-also bounds all others, so a source full of junk can't set its own standard.
+merged over their language, or over everything.  A source that mixes ordinary
+documents with many outliers can't set its own standard: the fence over
+everything bounds it.  A source without ordinary documents, such as one of
+program texts, is merely different and keeps its own fence.
 """
 
 from __future__ import annotations
@@ -90,6 +92,8 @@ RATIOS = {
     "repeat_ratio": ("n_repeat_words", "n_words", 0.05),
 }
 FENCE_SPREADS = 8.0
+#: A group is merely different if at most this share of it is within the fence over everything.
+STRAY_SHARE = 0.05
 MIN_GROUP_DOCUMENTS = 100
 
 
@@ -103,7 +107,8 @@ def adaptive_fences(measures: DataFrame, spreads: float = FENCE_SPREADS,
     and a language of fewer uses the sketch of all documents.  These are
     merged from the sketches of the groups.  No fence is higher than the one
     over all documents, which holds as long as less than a quarter of them
-    are junk.
+    are junk, unless the group lies beyond that one almost whole.  Junk that
+    fills a whole source of its own looks the same and stays.
     """
     groups = work_table(measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -127,8 +132,10 @@ def adaptive_fences(measures: DataFrame, spreads: float = FENCE_SPREADS,
         own = (F.when(F.col("n") >= min_group, F.col(ratio))
                .when(F.col("_lang_n") >= min_group, F.col(f"_lang_{ratio}"))
                .otherwise(F.col(f"_all_{ratio}")))
-        fences.append(F.least(fence(own, least), fence(F.col(f"_all_{ratio}"), least))
-                      .alias(f"max_{ratio}"))
+        common = fence(F.col(f"_all_{ratio}"), least)
+        different = F.kll_sketch_get_quantile_double(own, F.lit(STRAY_SHARE)) > common
+        fences.append(F.when(different, fence(own, least))
+                      .otherwise(F.least(fence(own, least), common)).alias(f"max_{ratio}"))
     return chosen.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *fences)
 
 

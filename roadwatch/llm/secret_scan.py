@@ -37,15 +37,15 @@ CREDENTIAL_WORDS = ("password", "passwd", "passphrase", "passcode", "pwd", "secr
 CREDENTIAL_NAME = ("(?ai:" + "|".join(sorted(CREDENTIAL_WORDS, key=len, reverse=True))
                    + r")s?[\"']?")
 CREDENTIAL = re.compile(
-    CREDENTIAL_NAME + r"(?:\x20+(?ai:is|was)\x20+|\x20*(?:=>|:=|[:=])\x20*|\x20+)([\"'`]?)(?=[!-~]{8})")
+    CREDENTIAL_NAME + r"(?:\x20+(?ai:is|was)\x20+|\x20*(=>|:=|[:=])\x20*|\x20+)([\"'`]?)(?=[!-~]{8})")
 #: A value that only names the credential after it, as in "login password: ...".
 ONLY_NAME = re.compile(CREDENTIAL_NAME + "(?:=>|:=|[:=])?")
 VALUE = re.compile("[!-~]+")
-#: Where a value in quotes ends: at a quote that no further part of a value follows.
-CLOSING = {quote: re.compile(quote + r"(?![\w!#-&*+./<=?@^~-])") for quote in "\"'`"}
-
 #: Log2 of the guesses from which on a value counts as a secret.
 MIN_GUESS_BITS = 40.0
+#: The same for a value that no colon or equals sign introduces, as prose goes on there too.
+#: Such a value must also hold a digit.
+MIN_PROSE_GUESS_BITS = 60.0
 
 #: Words that guessers try first, most common first; the cost of one is its rank.
 COMMON_WORDS = (
@@ -63,6 +63,11 @@ COMMON_WORDS = (
 WORD_BITS = {word: math.log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
 
+#: Other words are told by their syllables; guessing one takes so many bits a letter.
+WORD_LETTERS = re.compile("[A-Za-z][a-z]{3,}")
+SYLLABLES = re.compile("(?:[b-df-hj-np-tv-xz]{0,3}[aeiouy]{1,3})+[b-df-hj-np-tv-xz]{0,3}")
+BITS_A_LETTER, LEAST_WORD_BITS = 1.75, 11.0
+
 #: Keyboard rows; a walk is a run of neighbours in one of them, either way.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEIGHBOURS = {a + b for row in KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
@@ -77,8 +82,9 @@ def guess_bits(value: str) -> float:
     """Log2 of the guesses the cheapest segmentation of ``value`` takes.
 
     ``best[i]`` is the least cost of the first ``i`` characters.  Each
-    position extends it by a common word, a date, a repeated character or
-    keyboard walk, or one brute-forced character; time grows with the length.
+    position extends it by a common word, anything else that reads like a
+    word, a date, a repeated character or keyboard walk, or one brute-forced
+    character; time grows with the length.
     """
     lower, n = value.lower(), len(value)
     plain = lower.translate(LEET)
@@ -86,7 +92,7 @@ def guess_bits(value: str) -> float:
              any(c.isdigit() for c in value), any(not c.isalnum() for c in value)]
     brute = math.log2(max(10, 26 * kinds[0] + 26 * kinds[1] + 10 * kinds[2] + 33 * kinds[3]))
     best = [0.0] + [math.inf] * n
-    run_end = walk_end = 0
+    run_end = walk_end = letters_end = 0
     for i in range(n):
         here = best[i]
         if here + brute < best[i + 1]:
@@ -98,6 +104,12 @@ def guess_bits(value: str) -> float:
                 if bits is not None:
                     capital = 0.0 if value[i:i + size].islower() else 1.0
                     best[i + size] = min(best[i + size], here + bits + extra + capital)
+        if i >= letters_end and (letters := WORD_LETTERS.match(value, i)):
+            letters_end = letters.end()
+            word = SYLLABLES.match(lower, i, letters_end)
+            if word and (size := word.end() - i) >= 4:
+                best[word.end()] = min(best[word.end()],
+                                       here + max(LEAST_WORD_BITS, BITS_A_LETTER * size))
         if date := DATE.match(value, i):
             size = date.end() - i
             best[date.end()] = min(best[date.end()], here + (7.0 if size == 4 else 15.5))
@@ -127,7 +139,8 @@ def costly_values(text: str, min_bits: float) -> Iterator[Span]:
 
     The search goes on behind each credential word, not behind its value, as
     that may hold or be the word that the real value follows.  What lies
-    inside a costly value is not looked at again.
+    inside a costly value is not looked at again.  A value in quotes ends at
+    its quote.
     """
     run_end = costly_end = 0
     for m in CREDENTIAL.finditer(text):
@@ -136,10 +149,12 @@ def costly_values(text: str, min_bits: float) -> Iterator[Span]:
             continue
         if start >= run_end:
             run_end = VALUE.match(text, start).end()
-        closing = CLOSING[m[1]].search(text, start, run_end) if m[1] else None
-        value = text[start:closing.start() if closing else run_end].rstrip("\"'`,;.)")
-        if (any(c.isdigit() or not c.isalnum() for c in value) and not ONLY_NAME.fullmatch(value)
-                and guess_bits(value) >= min_bits):
+        closing = text.find(m[2], start, run_end) if m[2] else -1
+        value = text[start:run_end if closing < 0 else closing].rstrip("\"'`,;.)]}>")
+        telling = str.isdigit if m[1] is None else lambda c: not c.isalpha()
+        least = max(min_bits, MIN_PROSE_GUESS_BITS) if m[1] is None else min_bits
+        if (any(map(telling, value)) and not ONLY_NAME.fullmatch(value)
+                and guess_bits(value) >= least):
             costly_end = start + len(value)
             yield Span(start, 3, costly_end)
 

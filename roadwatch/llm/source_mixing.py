@@ -71,10 +71,15 @@ def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def source_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]],
                    budget_share: float, max_epochs: int) -> DataFrame:
-    """Tokens wanted from each leaf: ``leaves`` (domain, lang, source, tokens) plus ``budget``."""
+    """Tokens wanted from each leaf: ``leaves`` (domain, lang, source, tokens) plus ``budget``.
+
+    Leaves on a branch of weight 0 get nothing, and others take their share.
+    """
+    total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    for level in LEVELS:
+        leaves = leaves.where(_weight(level, weights) > 0)
     leaves = leaves.where("tokens > 0").withColumn(
         "capacity", F.col("tokens").cast("double") * max_epochs)
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = None
     for depth, level in enumerate(LEVELS):
         path, parent = list(LEVELS[:depth + 1]), list(LEVELS[:depth])

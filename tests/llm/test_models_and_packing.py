@@ -87,6 +87,14 @@ def test_mixing_ends_at_the_nearest_document_border(spark):
     assert used == [2, 3, 3]
 
 
+def test_branches_without_weight_leave_their_share_to_others(spark):
+    """Made-up texts: half the words are in a language of weight 0."""
+    docs = spark.createDataFrame([(i, "word " * 50, "en" if i % 2 else "xx", f"s{i % 3}") for i in range(40)],
+                                 "doc_id long, text string, lang string, source string")
+    mixed = source_mixing.mix_sources(docs, {"lang": {"xx": 0.0}}, budget_share=0.5, max_epochs=1)
+    assert sorted(r["doc_id"] for r in mixed.collect()) == list(range(1, 40, 2))
+
+
 def test_vector_links(spark):
     """Made-up vectors: clusters, copies and rows that link with nothing."""
     random = np.random.default_rng(2)

@@ -54,6 +54,16 @@ def test_quality_measures(docs, no_docs, texts):
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_sources_that_are_merely_different_stay(spark):
+    """Made-up prose, and program texts from another source."""
+    prose = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "en", "web")
+             for i in range(1200)]
+    programs = [(5000 + i, " ".join(f"x{k}_{i} = f{k}({{a}}[{i}]);" for k in range(60)), "en", "code")
+                for i in range(200)]
+    docs = spark.createDataFrame(prose + programs, "doc_id long, text string, lang string, source string")
+    assert quality_rules.judge_quality(docs).where("not kept").count() == 0
+
+
 def test_junk_heavy_sources_and_small_languages_are_judged(spark):
     """Made-up texts: 40 % of one source is junk, and so is the only text of one language."""
     def text(i, junk):
@@ -159,6 +169,16 @@ def test_secrets_are_found_whole():
     assert values("token=a1b2c3d4e5f6g7h8") == []
 
 
+def test_prose_after_credential_words_is_no_secret():
+    """Made-up sentences, and made-up values in quotes with marks behind them."""
+    for text in ("The password is case-sensitive and long", "a secret world-famous sauce",
+                 "login middle-aged users", "enter a password (optional) here",
+                 "password: case-sensitive", "secret: world-famous"):
+        assert {s.kind for s in secret_scan.find_secrets(text)} <= {0}, text  # plain assignments stay
+    for text in ("<b token='a1b2c3d4e5f6g7h8'>/x", '[{"secret": "a1b2c3d4e5f6g7h8"}]#'):
+        assert [s.kind for s in secret_scan.find_secrets(text)] == [0]
+
+
 def test_scans_take_odd_rows(docs, no_docs, texts):
     for scan in (license_scan.scan_licenses, secret_scan.scan_secrets):
         assert scan(docs).count() == len(texts)
@@ -170,3 +190,15 @@ def test_licenses():
     assert license_scan.phrase_places(words) == [(2, "apache"), (7, "cc-by"), (12, "mit")]
     assert [d.label for d in license_scan.detect_licenses(words)] == ["apache-2.0", "cc-by-nc", "mit"]
     assert license_scan.detect_licenses(license_scan.word_text(b"")) == []
+
+
+def test_license_identifiers():
+    """Every label that stands for a license of its own is found as an identifier."""
+    def found(text):
+        return [d.label for d in license_scan.detect_licenses(license_scan.word_text(text.encode()))]
+
+    for label in license_scan.NAMES:
+        assert found(f"// SPDX-License-Identifier: {label.upper()}\nimport os") == [label]
+    assert found("SPDX-License-Identifier: GPL-2.0-or-later") == ["gpl-2.0"]
+    assert found("SPDX-License-Identifier: CC-BY-SA-4.0") == ["cc-by-sa"]
+    assert found("Creative Commons Attribution-NonCommercial-ShareAlike") == ["cc-by-nc-sa"]
