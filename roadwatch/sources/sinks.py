@@ -68,6 +68,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(jvm_path) and file_system.getFileStatus(jvm_path).isDirectory()
 
 
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str,
+                    values: set[int]) -> DataFrame | None:
+    """The rows of the given partitions of ``column``, if any exist; no other folder is read."""
+    folders = [f"{path}/{column}={v}" for v in partition_values(spark, path, column) if v in values]
+    if not folders:
+        return None
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """The whole-number values of partition ``column`` directly below ``path``, from one listing."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

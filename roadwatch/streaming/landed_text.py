@@ -26,7 +26,7 @@ from roadwatch.plans import reports as std
 from roadwatch.plans.ingest import FIELDS_SQL, READABLE_SEGMENTS_SQL, READABLE_SPEEDS_SQL
 from roadwatch.session import work_area
 from roadwatch.sources import text
-from roadwatch.sources.sinks import partition_values, path_exists, replace_partitions
+from roadwatch.sources.sinks import path_exists, read_partitions, replace_partitions
 from roadwatch.sources.tables import REPORT_LINES_SCHEMA, stream_table
 from roadwatch.streaming import jobs
 from roadwatch.streaming.closing_windows import WindowedStreamJob
@@ -44,11 +44,9 @@ def _new_lines(lines: DataFrame, batch_id: int, path: str) -> DataFrame:
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
     files = lines.select("file_name", bucket.alias("bucket")).distinct()
     touched = {row[0] for row in files.select("bucket").distinct().collect()}
-    folders = [os.path.join(path, f"bucket={b}") for b in partition_values(spark, path, "bucket")
-               if b in touched]
-    if folders:
-        seen = (spark.read.schema(SEEN_FILES_SCHEMA).option("basePath", path).parquet(*folders)
-                .filter(F.col("batch_id") < batch_id).select("file_name"))
+    seen = read_partitions(spark, path, SEEN_FILES_SCHEMA, "bucket", touched)
+    if seen is not None:
+        seen = seen.filter(F.col("batch_id") < batch_id).select("file_name")
         files = files.join(seen, "file_name", "left_anti")
         lines = lines.join(seen, "file_name", "left_anti")
     replace_partitions(files.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True), path,

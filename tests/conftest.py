@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("position_reports", "report_lines", "camera_lines", "speed_checks")
+TABLES = ("position_reports", "report_lines", "camera_lines", "resent_lines", "speed_checks")
 
 
 @pytest.fixture(scope="session")
