@@ -114,32 +114,31 @@ class Vocabulary:
         return out
 
 
-def posterior_labels(votes: np.ndarray, expected: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, expected: np.ndarray, rounds: int = 3) -> np.ndarray:
     """Probability that each row is toxic, from which voters speak up.
 
-    Expectation maximisation over a hidden class: each voter has a rate of
-    speaking up in either class, drawn towards the accuracy ``expected`` of it.
-    One voter's silence says nothing, since most know only one language; a text
-    on which all are silent counts as clean.  Voters that still agree once the
-    class is accounted for repeat each other, so each one's evidence is divided
-    by how many it stands with.
+    Expectation maximisation over a hidden class: which voters speak up
+    together tells each one's rate of doing so in either class.  The accuracy
+    ``expected`` of each voter only sets the first guess.  ``rounds`` are few,
+    as the hidden class would in time become what most divides the voters,
+    such as the language they know.  A text on which all are silent counts as
+    clean.  Voters that still agree once the class is accounted for repeat
+    each other, so each one's evidence is divided by how many it stands with.
     """
     spoke = votes.astype(np.float64)
-    n, times = len(spoke), spoke.sum(0)
+    n, rate = len(spoke), spoke.mean(0)
     silent = spoke.sum(1) == 0
     belief = 1 - np.exp(spoke @ np.log(1 - expected))
-    weight = np.ones(spoke.shape[1])
-    for turn in range(rounds):
+    for _ in range(rounds):
         toxic = np.clip(belief.sum(), 1.0, n / 2)
-        in_toxic = (belief @ spoke + expected * times + 0.1) / (2 * toxic)
-        in_clean = ((1 - belief) @ spoke + (1 - expected) * times + 0.1) / (2 * (n - toxic))
-        in_toxic, in_clean = np.clip(in_toxic, 1e-6, 0.99), np.clip(in_clean, 1e-6, 0.99)
-        if turn % 10 == 5:
-            rest = spoke - (belief[:, None] * in_toxic + (1 - belief)[:, None] * in_clean)
-            spread = np.sqrt((rest ** 2).mean(0)) + 1e-9
-            agreement = (rest.T @ rest) / n / np.outer(spread, spread)
-            weight = 1.0 / np.where(agreement > 0.3, agreement, 0).sum(0).clip(min=1.0)
-        odds = np.log(toxic / (n - toxic)) + spoke @ (weight * np.log(in_toxic / in_clean))
+        in_toxic = np.clip((belief @ spoke + rate) / (toxic + 1), 1e-6, 0.99)
+        in_clean = np.clip(((1 - belief) @ spoke + rate) / (n - toxic + 1), 1e-6, 0.99)
+        rest = spoke - (belief[:, None] * in_toxic + (1 - belief)[:, None] * in_clean)
+        spread = np.sqrt((rest ** 2).mean(0)) + 1e-9
+        agreement = (rest.T @ rest) / n / np.outer(spread, spread)
+        weight = 1.0 / np.where(agreement > 0.3, agreement, 0).sum(0).clip(min=1.0)
+        odds = (np.log(toxic / (n - toxic)) + spoke @ (weight * np.log(in_toxic / in_clean))
+                + (1 - spoke) @ (weight * np.log((1 - in_toxic) / (1 - in_clean))))
         belief = np.where(silent, 0.0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
     return belief
 
@@ -182,8 +181,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
                    most: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fit on about ``most`` of the documents with a non-null ``toxic`` label.
 
-    Labels are used to mine stems, to set what accuracy is expected of each
-    voter and to calibrate the final score; what the classifier learns are the
+    Labels are used to mine stems, to set the first guess of each voter's
+    accuracy and to calibrate the final score; what the classifier learns are the
     voters' posterior labels.  Without labelled
     documents every score is low.
     """

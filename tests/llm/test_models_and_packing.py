@@ -87,6 +87,18 @@ def test_mixing_ends_at_the_nearest_document_border(spark):
     assert used == [2, 3, 3]
 
 
+def test_label_model_finds_out_which_voters_are_good():
+    """Made-up votes of six good and three useless voters, all expected to be right half the time."""
+    random = np.random.default_rng(1)
+    toxic = random.random(6000) < 0.2
+    good = random.random((6000, 6)) < np.where(toxic, 0.5, 0.04)[:, None]
+    votes = np.hstack([good, random.random((6000, 3)) < 0.12])
+    belief = toxicity.posterior_labels(votes, np.full(9, 0.5))
+    assert ((belief > 0.5) == toxic).mean() > 0.93
+    precision = belief @ votes / votes.sum(0)
+    assert precision[:6].min() > 0.7 and precision[6:].max() < 0.5
+
+
 def test_branches_without_weight_leave_their_share_to_others(spark):
     """Made-up texts: half the words are in a language of weight 0."""
     docs = spark.createDataFrame([(i, "word " * 50, "en" if i % 2 else "xx", f"s{i % 3}") for i in range(40)],
