@@ -53,6 +53,12 @@ def range_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
+def broken_range() -> F.Column:
+    """The first documented range that a report breaks, or null if it keeps to all of them."""
+    return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in range_rules()
+                        if name.endswith("_range")])
+
+
 def report_range_violations(reports: DataFrame) -> DataFrame:
     """Rows breaking each documented rule: one row per rule, always all ten.
 

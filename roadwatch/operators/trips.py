@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.rows import with_values
-from roadwatch.functions.windows import (check_window_seconds, first_report_key, first_time_of,
-                                         first_xway_of, window_start)
+from roadwatch.functions.windows import (HOUR_SECONDS, check_window_seconds, first_report_key,
+                                         first_time_of, first_xway_of, window_start)
 
 GAP_SECONDS = 120
 VEHICLE = ("vid", "xway", "dir")
 
 
+def numbered_trips(slots: DataFrame, keys: tuple[str, ...], gap_seconds: int) -> DataFrame:
+    """Add ``trip`` to slots (start_time, end_time): it rises after more than ``gap_seconds`` of silence."""
+    in_order = Window.partitionBy(*keys).orderBy("start_time")
+    silent = F.col("start_time") - F.lag("end_time").over(in_order)
+    return slots.withColumn("new", (F.coalesce(silent, F.lit(0)) > gap_seconds).cast("int")).withColumn(
+        "trip", F.sum("new").over(in_order))
+
+
 def vehicle_trips(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per trip: where and when it began and ended, and its mean speed.
 
@@ -42,11 +50,7 @@ def vehicle_trips(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
         first_time_of(F.col("last"), slot).alias("end_time"),
         first_xway_of(F.col("first")).alias("start_seg"),
         (-1 - first_xway_of(F.col("last"))).alias("end_seg"), "n_reports", "speed_sum", "n_speeds")
-    in_order = Window.partitionBy(*VEHICLE).orderBy("start_time")
-    silent = F.col("start_time") - F.lag("end_time").over(in_order)
-    trips = slots.withColumn("new", (F.coalesce(silent, F.lit(0)) > gap_seconds).cast("int")).withColumn(
-        "trip", F.sum("new").over(in_order))
-    return trips.groupBy(*VEHICLE, "trip").agg(
+    return numbered_trips(slots, VEHICLE, gap_seconds).groupBy(*VEHICLE, "trip").agg(
         F.min_by("start_seg", "start_time").alias("start_seg"),
         F.max_by("end_seg", "end_time").alias("end_seg"),
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
@@ -55,6 +59,31 @@ def vehicle_trips(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
         *VEHICLE, "start_time", "end_time", "start_seg", "end_seg", "n_reports", "avg_speed")
 
 
+def peak_traffic(trips: DataFrame) -> DataFrame:
+    """Per hour, expressway and direction: the most vehicles on the road at once, and since when.
+
+    ``trips`` are those of :func:`vehicle_trips`.  A vehicle is on the road at
+    every second from its trip's start to its end, and counts in each hour it
+    touches.  Vehicles that come and go are added up per second before they are
+    ordered, so no task sorts more than the 3,600 seconds of an hour.
+    ``peak_time`` is the earliest second with the largest number.
+    """
+    road = ("window_start", "xway", "dir")
+    hours = trips.select("xway", "dir", "start_time", "end_time", F.explode(F.sequence(
+        window_start(F.col("start_time"), HOUR_SECONDS), window_start(F.col("end_time"), HOUR_SECONDS),
+        F.lit(HOUR_SECONDS).cast("long"))).alias("window_start"))
+    came = F.struct(F.greatest("start_time", "window_start").alias("second"), F.lit(1).alias("change"))
+    gone = F.struct((F.col("end_time") + 1).alias("second"), F.lit(-1).alias("change"))
+    changes = (hours.select(*road, F.inline(F.array(came, gone)))
+               .where(F.col("second") < F.col("window_start") + HOUR_SECONDS)
+               .groupBy(*road, "second").agg(F.sum("change").alias("change")))
+    present = changes.withColumn("n_vehicles", F.sum("change").over(
+        Window.partitionBy(*road).orderBy("second")))
+    peak = F.max(F.struct("n_vehicles", (-F.col("second")).alias("earliness")))
+    return present.groupBy(*road).agg(peak.alias("peak")).select(
+        *road, "peak.n_vehicles", (-F.col("peak.earliness")).alias("peak_time"))
+
+
 # Reference SQL (DuckDB): every report ordered by time.
 VEHICLE_TRIPS_SQL = f"""
 WITH marked AS (
@@ -72,3 +101,18 @@ SELECT vid, xway, dir, min(time) AS start_time, max(time) AS end_time,
        count(*) AS n_reports, sum(speed)::DOUBLE / nullif(count(speed), 0) AS avg_speed
 FROM trips GROUP BY vid, xway, dir, trip
 """
+
+# Reference SQL (DuckDB): vehicles counted at every second at which an hour or a trip starts.
+PEAK_TRAFFIC_SQL = f"""
+WITH trips AS ({VEHICLE_TRIPS_SQL}),
+hours AS (
+  SELECT *, unnest(generate_series(CAST(floor(start_time / {HOUR_SECONDS}) AS BIGINT),
+                                   CAST(floor(end_time / {HOUR_SECONDS}) AS BIGINT))) AS h FROM trips),
+seconds AS (SELECT DISTINCT h, xway, dir, greatest(start_time, h * {HOUR_SECONDS}) AS s FROM hours),
+present AS (
+  SELECT h, xway, dir, s, count(*) AS n FROM seconds JOIN hours USING (h, xway, dir)
+  WHERE s BETWEEN start_time AND end_time GROUP BY ALL)
+SELECT h * {HOUR_SECONDS} AS window_start, xway, dir, max(n) AS n_vehicles,
+       first(s ORDER BY n DESC, s) AS peak_time
+FROM present GROUP BY h, xway, dir
+"""

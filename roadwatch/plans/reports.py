@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadwatch.functions.rows import with_values
 from roadwatch.operators import arrival, congestion, exit_lanes, quality, segment_speed, speeding
-from roadwatch.operators import trips
+from roadwatch.operators import section_speed, trips
 from roadwatch.operators.vehicle_speed import vehicle_window_speed
 from roadwatch.session import work_area
 from roadwatch.sources.sinks import read_csv, write_csv, write_table, write_text
@@ -159,6 +159,26 @@ def congestion_episodes_report(spark: SparkSession, tables_dir: str) -> DataFram
     return congestion.congestion_episodes(read_position_reports(spark, tables_dir))
 
 
+def traffic_jams_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jams: where mean speeds below 40 mph spread along the road and through time."""
+    return congestion.traffic_jams(read_position_reports(spark, tables_dir))
+
+
+def section_speeding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eastbound vehicles that covered segments 44-50 faster than 60 mph."""
+    return section_speed.section_speeding(read_position_reports(spark, tables_dir),
+                                          SPEEDING_START_SEGMENT, SPEEDING_END_SEGMENT, SPEEDING_LIMIT)
+
+
+def peak_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most vehicles at once on each expressway and direction, hour by hour."""
+    return trips.peak_traffic(trips.vehicle_trips(read_position_reports(spark, tables_dir)))
+
+
+SECTION_SPEEDING_SQL = section_speed.section_speeding_sql(
+    SPEEDING_START_SEGMENT, SPEEDING_END_SEGMENT, SPEEDING_LIMIT)
+
+
 # ------------------------------------------------------------ filtered report streams
 
 def exit_reports_report(spark: SparkSession, tables_dir: str) -> DataFrame:

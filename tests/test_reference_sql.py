@@ -13,7 +13,7 @@ import pytest
 from roadwatch.operators import arrival, congestion, exit_lanes, quality, segment_speed, speeding
 from roadwatch.operators import trips
 from roadwatch.operators.vehicle_speed import VEHICLE_WINDOW_SPEED_SQL
-from roadwatch.plans import ingest, reports
+from roadwatch.plans import ingest, reports, traffic_table
 from roadwatch.streaming import ingest as stream_ingest
 from roadwatch.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
@@ -41,6 +41,11 @@ CASES = {
     "vehicle_trips": (reports.vehicle_trips_report, trips.VEHICLE_TRIPS_SQL),
     "congestion_episodes": (reports.congestion_episodes_report,
                             congestion.CONGESTION_EPISODES_SQL),
+    "traffic_jams": (reports.traffic_jams_report, congestion.TRAFFIC_JAMS_SQL),
+    "section_speeding": (reports.section_speeding_report, reports.SECTION_SPEEDING_SQL),
+    "peak_traffic": (reports.peak_traffic_report, trips.PEAK_TRAFFIC_SQL),
+    "segment_traffic_lines": (traffic_table.segment_traffic_lines,
+                              traffic_table.SEGMENT_TRAFFIC_LINES_SQL),
     "speeding_vehicles_lines_exact": (ingest.speeding_vehicles_lines_exact,
                                       ingest.SPEEDING_VEHICLES_LINES_EXACT_SQL),
     "exit_reports": (reports.exit_reports_report, reports.EXIT_REPORTS_SQL),
