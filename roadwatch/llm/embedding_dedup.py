@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import work_table
-from roadwatch.llm.components import candidate_groups, connected_components, links_in_groups
+from roadwatch.llm.components import candidate_groups, links_in_groups
+from roadwatch.operators.linking import connected_components
 from roadwatch.sources.tables import read_table
 
 N_TABLES = 8

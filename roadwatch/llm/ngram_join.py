@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import broadcast_if_few, documents, text_slices, work_table
-from roadwatch.llm.components import connected_components, contracted, key_links
+from roadwatch.llm.components import contracted, key_links
 from roadwatch.llm.components import links_in_groups, sorted_runs
+from roadwatch.operators.linking import connected_components
 
 #: Sizes of one level differ by at most this factor, and share a number of blocks.
 LEVEL_RATIO = 1.3
