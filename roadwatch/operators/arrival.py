@@ -11,30 +11,28 @@ row to one task:
 
 1. Rows with the same ``recv_seq`` are copies of one arrival; they collapse
    first (map-side), keeping their number, so even a huge group of copies
-   becomes one row.  The collapsed arrivals are checkpointed to the shared
-   checkpoint folder, since the next steps read them several times.
-2. Arrivals are cut into contiguous ``recv_seq`` ranges of similar size,
-   using approximate quantiles.
-3. Each range gets the maximum of all ranges before it, from a table with
-   one row per range (small, and broadcast).
-4. Inside a range, a window function sorted by ``recv_seq`` adds the running
+   becomes one row.  The collapsed arrivals are stored in the shared
+   checkpoint folder, since the next steps read them twice.
+2. Arrivals are cut into ranges of equally many ``recv_seq`` numbers, so a
+   range never holds more arrivals than numbers, whatever the input's size.
+3. Inside a range, a window function sorted by ``recv_seq`` gives the running
    maximum of the earlier rows of the same range.
+4. The maxima of whole ranges are a far smaller table of the same kind.  Their
+   running maximum is found in the same way and joined to the ranges' rows.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.windows import HOUR_SECONDS, check_window_seconds, window_start
+from roadwatch.sources.sinks import work_table
 
-# Distinct arrivals sorted by one task when computing running maxima.
-ARRIVALS_PER_RANGE = 8_000_000
-# Upper bound on the number of arrival ranges (the broadcast table's rows).
-MAX_ARRIVAL_RANGES = 50_000
+# Consecutive arrival numbers whose rows one task sorts when computing running maxima.
+ARRIVALS_PER_RANGE = 1 << 18
+# Times that ranges are cut into ranges again; at most 2^64 / 2^(3 * 18) = 1,024 are left then.
+RANGE_LEVELS = 3
 # Rows one task writes when the copies of one arrival are listed again.
 COPIES_PER_TASK = 1_000_000
 
@@ -67,27 +65,28 @@ def expand_copies(rows: DataFrame, copies_col: str = "copies",
             .drop(copies_col, "copy_chunk", "chunk_copies", "copy"))
 
 
-def _arrival_ranges(rows: DataFrame, seq_col: str, arrivals_per_range: int) -> DataFrame:
-    """Add ``arrival_range``: contiguous, roughly equal ranges of ``seq_col``."""
-    n_rows = rows.count()
-    n_ranges = max(1, min(MAX_ARRIVAL_RANGES, math.ceil(n_rows / arrivals_per_range)))
-    if n_ranges == 1:
-        return rows.withColumn("arrival_range", F.lit(0))
-    probabilities = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = rows.approxQuantile(seq_col, probabilities, max(1e-6, 0.25 / n_ranges))
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-    as_double = rows.withColumn("arrival_seq_value", F.col(seq_col).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="arrival_seq_value",
-                            outputCol="arrival_range_value")
-    return (bucketizer.transform(as_double)
-            .withColumn("arrival_range", F.col("arrival_range_value").cast("int"))
-            .drop("arrival_seq_value", "arrival_range_value"))
+def _with_earlier_max(rows: DataFrame, keys: tuple[str, ...], number: str, value: str,
+                      per_range: int, levels: int) -> DataFrame:
+    """Add ``earlier_max``: the largest ``value`` among rows of the same keys with a smaller ``number``."""
+    if not levels:
+        earlier = Window.partitionBy(*keys).orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("earlier_max", F.max(value).over(earlier))
+    part = f"range_{levels}"
+    ranged = rows.withColumn(part, F.expr(
+        f"{number} div {per_range} - if({number} % {per_range} < 0, 1, 0)"))
+    totals = ranged.groupBy(*keys, part).agg(F.max(value).alias("range_max"))
+    before = _with_earlier_max(totals, keys, part, "range_max", per_range, levels - 1).select(
+        *keys, part, F.col("earlier_max").alias("before_range"))
+    earlier = Window.partitionBy(*keys, part).orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("within_range", F.max(value).over(earlier))
+            .join(before, [*keys, part], "left")
+            .withColumn("earlier_max", F.greatest("before_range", "within_range"))
+            .drop(part, "before_range", "within_range"))
 
 
 def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col: str = "time",
                          keys: tuple[str, ...] = (), carried: DataFrame | int | None = None,
-                         arrivals_per_range: int = ARRIVALS_PER_RANGE,
-                         max_rows: int | None = None) -> DataFrame:
+                         arrivals_per_range: int = ARRIVALS_PER_RANGE) -> DataFrame:
     """Add ``max_time_before``: the largest ``time_col`` among earlier arrivals.
 
     Earlier means a smaller ``seq_col`` with the same ``keys``.  ``rows``
@@ -95,44 +94,17 @@ def with_max_time_before(rows: DataFrame, *, seq_col: str = "recv_seq", time_col
     ``carried``, when given, is the maximum already seen before these rows
     (earlier micro-batches of a stream): a number, or with ``keys`` a
     DataFrame of ``keys`` and ``carried_max``.
-    The column is null when nothing came before.  ``max_rows``, an upper
-    bound on the number of rows known beforehand (a count taken before
-    copies collapsed), lets a small input skip cutting ranges altogether.
+    The column is null when nothing came before.
     """
-    if max_rows is not None and max_rows <= arrivals_per_range:
-        # Small enough for one sorted range: no ranges to cut or combine.
-        earlier = (Window.partitionBy(*keys).orderBy(seq_col)
-                   .rangeBetween(Window.unboundedPreceding, -1))
-        joined = (rows.withColumn("before_range", F.lit(None).cast("long"))
-                  .withColumn("within_range", F.max(time_col).over(earlier)))
-    else:
-        # Counting, cutting ranges and the running maximum each read the
-        # arrivals: checkpoint them once rather than recompute their shuffle.
-        ranged = _arrival_ranges(rows.checkpoint(eager=True), seq_col, arrivals_per_range)
-        range_max = ranged.groupBy(*keys, "arrival_range").agg(F.max(time_col).alias("range_max"))
-        earlier_ranges = Window.partitionBy(*keys).orderBy("arrival_range").rowsBetween(
-            Window.unboundedPreceding, -1)
-        before_range = range_max.select(
-            *keys, "arrival_range",
-            F.max("range_max").over(earlier_ranges).alias("before_range"))
-        earlier_rows = (Window.partitionBy(*keys, "arrival_range").orderBy(seq_col)
-                        .rangeBetween(Window.unboundedPreceding, -1))
-        within = ranged.withColumn("within_range", F.max(time_col).over(earlier_rows))
-        # One row per key and range.  Without keys that is at most
-        # MAX_ARRIVAL_RANGES rows, safe to broadcast; with keys it grows with
-        # their number, so adaptive execution decides from its measured size.
-        small_side = before_range if keys else F.broadcast(before_range)
-        joined = (within.join(small_side, [*keys, "arrival_range"], "left")
-                  .drop("arrival_range"))
-    parts = [F.col("before_range"), F.col("within_range")]
-    drop = ["before_range", "within_range"]
+    tagged = _with_earlier_max(work_table(rows, "arrivals"), keys, seq_col, time_col,
+                               arrivals_per_range, RANGE_LEVELS)
+    before = [F.col("earlier_max")]
     if isinstance(carried, DataFrame):
-        joined = joined.join(carried.select(*keys, "carried_max"), list(keys), "left")
-        parts.append(F.col("carried_max"))
-        drop.append("carried_max")
-    elif carried is not None:
-        parts.append(F.lit(int(carried)).cast("long"))
-    return joined.withColumn("max_time_before", F.greatest(*parts)).drop(*drop)
+        tagged = tagged.join(carried.select(*keys, "carried_max"), list(keys), "left")
+        before.append(F.col("carried_max"))
+    else:
+        before.append(F.lit(carried).cast("long"))
+    return tagged.withColumn("max_time_before", F.greatest(*before)).drop("earlier_max", "carried_max")
 
 
 def mark_late(rows: DataFrame, *, keys: tuple[str, ...] = (),
@@ -186,8 +158,7 @@ def late_reports(reports: DataFrame, window_seconds: int = HOUR_SECONDS,
     window_seconds = check_window_seconds(window_seconds)
     rows = reports.select("recv_seq", "time", "vid")
     arrivals = collapse_copies(rows, ["recv_seq", "time", "vid"])
-    tagged = with_max_time_before(arrivals, arrivals_per_range=arrivals_per_range,
-                                  max_rows=rows.count())
+    tagged = with_max_time_before(arrivals, arrivals_per_range=arrivals_per_range)
     late = tagged.filter(late_flag(window_seconds))
     return expand_copies(late).select("recv_seq", "time", "vid", "max_time_before")
 

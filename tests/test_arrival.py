@@ -89,3 +89,12 @@ def test_late_rows_equal_brute_force(spark, rows, carry):
                 earlier.append(carry)
             expected.append((k, seq, time, any(t >= (time // 100 + 1) * 100 for t in earlier)))
         assert_same_rows(out.select("k", "recv_seq", "time", "late").collect(), expected)
+
+
+def test_no_task_sorts_all_arrivals(spark):
+    """Arrival numbers far apart, negative ones too; one task only sees the maxima of ranges."""
+    numbers = [-2 ** 62, -2 ** 40, -1, 0, 1, 2 ** 18, 2 ** 36 + 5, 2 ** 62]
+    df = spark.createDataFrame([(n, t) for t, n in enumerate(numbers)], "recv_seq long, time long")
+    out = arrival.with_max_time_before(df)
+    assert_same_rows(out.select("recv_seq", "max_time_before").collect(),
+                     [(n, t - 1 if t else None) for t, n in enumerate(numbers)])
