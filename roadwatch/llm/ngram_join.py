@@ -35,6 +35,8 @@ BLOCKS_PER_DIFFERENCE = 2
 BUCKET_GRAMS = 5_000_000
 #: Bytes of a key that travel; the bucket tells the rest, or nearly so.
 KEY_BYTES = 6
+#: Parts in which a task compares a bucket's keys, one after another to save memory.
+KEY_PARTS = 8
 
 #: N-grams a task compares at a time, and the least that a document counts for.
 SLICE_GRAMS, LEAST_GRAMS = 400_000, 400
@@ -136,6 +138,46 @@ def gram_rows(docs: DataFrame, words: int) -> DataFrame:
         rows, ROWS_SCHEMA)
 
 
+def shared_keys(table: pa.Table, part: int) -> Iterator[pa.RecordBatch]:
+    """One of ``KEY_PARTS`` parts of a bucket's keys: those that several sets have, with these."""
+    keys, sets, of_set, n_before = [], [], [], 0
+    for dealt, owners in zip(table.column("keys"), table.column("sets")):
+        owners = np.frombuffer(owners.as_buffer(), np.int64).reshape(-1, 4)
+        short = np.frombuffer(dealt.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
+        chosen = np.flatnonzero(short[:, 0] % KEY_PARTS == part)
+        whole = np.zeros((len(chosen), 8), np.uint8)
+        whole[:, :KEY_BYTES] = short[chosen]
+        keys.append(whole)
+        of_set.append(np.repeat(np.arange(n_before, n_before + len(owners), dtype=np.int32), owners[:, 3])[chosen])
+        sets.append(owners)
+        n_before += len(owners)
+    keys, sets, of_set = np.concatenate(keys), np.concatenate(sets), np.concatenate(of_set)
+    # Two buckets may hold different keys with the same short form.
+    keys[:, KEY_BYTES:] = np.array([table.column("bucket")[0].as_py()]).view(np.uint8)[:8 - KEY_BYTES]
+    keys = keys.view(np.int64).ravel()
+    order = np.argsort(keys, kind="stable")
+    keys, of_set = keys[order], of_set[order]
+    same = np.diff(keys) == 0
+    shared = (np.append(same, False) | np.append(False, same))[:len(keys)]
+    keys, of_set = keys[shared], of_set[shared]
+    # Copies of a text in other slices gave the same set again.
+    order = np.lexsort((sets[of_set, 0], keys))
+    keys, of_set = keys[order], of_set[order]
+    nodes = sets[of_set, 0]
+    new = np.append(True, (np.diff(keys) != 0) | (np.diff(nodes) != 0))[:len(keys)]
+    keys, of_set = keys[new], of_set[new]
+    _, place, n_sets = np.unique(keys, return_inverse=True, return_counts=True)
+    several = n_sets[place] > 1
+    keys, of_set, n_sets = keys[several], of_set[several], n_sets[place][several]
+    for start in range(0, len(keys), 100_000):
+        some = slice(start, start + 100_000)
+        node, level, spare, _ = sets[of_set[some]].T
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[some]), pa.array(n_sets[some].astype(np.int32)), pa.array(node),
+             pa.array(level.astype(np.int32)), pa.array(spare.astype(np.int32))],
+            names=["key", "n_sets", "node", "level", "spare"])
+
+
 def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int) -> DataFrame:
     """The block keys that several sets have: key, n_sets, and node, level and spare of each.
 
@@ -173,37 +215,10 @@ def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int
                  pa.array(sets_of, pa.binary())], names=["bucket", "keys", "sets"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes().clear()  # an earlier task of this process may have left many
         for table in sorted_runs(batches, ["bucket"]):
-            short = np.concatenate([np.frombuffer(k.as_py(), np.uint8) for k in table.column("keys")])
-            keys = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
-            keys[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
-            # Two buckets may hold different keys with the same short form.
-            keys[:, KEY_BYTES:] = np.array([table.column("bucket")[0].as_py()]).view(np.uint8)[:8 - KEY_BYTES]
-            keys = keys.view(np.int64).ravel()
-            sets = np.concatenate([np.frombuffer(s.as_py(), np.int64).reshape(-1, 4)
-                                   for s in table.column("sets")])
-            of_set = np.repeat(np.arange(len(sets), dtype=np.int32), sets[:, 3])
-            order = np.argsort(keys, kind="stable")
-            keys, of_set = keys[order], of_set[order]
-            same = np.diff(keys) == 0
-            shared = np.append(same, False) | np.append(False, same)
-            keys, of_set = keys[shared], of_set[shared]
-            # Copies of a text in other slices gave the same set again.
-            order = np.lexsort((sets[of_set, 0], keys))
-            keys, of_set = keys[order], of_set[order]
-            nodes = sets[of_set, 0]
-            new = np.append(True, (np.diff(keys) != 0) | (np.diff(nodes) != 0))[:len(keys)]
-            keys, of_set = keys[new], of_set[new]
-            _, place, n_sets = np.unique(keys, return_inverse=True, return_counts=True)
-            several = n_sets[place] > 1
-            keys, of_set, n_sets = keys[several], of_set[several], n_sets[place][several]
-            for start in range(0, len(keys), 100_000):
-                part = slice(start, start + 100_000)
-                node, level, spare, _ = sets[of_set[part]].T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[part]), pa.array(n_sets[part].astype(np.int32)), pa.array(node),
-                     pa.array(level.astype(np.int32)), pa.array(spare.astype(np.int32))],
-                    names=["key", "n_sets", "node", "level", "spare"])
+            for part in range(KEY_PARTS):
+                yield from shared_keys(table, part)
 
     return (docs.select("text").mapInArrow(deal, DEALT_SCHEMA)
             .repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket")

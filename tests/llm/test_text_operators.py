@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from roadwatch.llm import license_scan, line_dedup, ngram_join, quality_rules, secret_scan
 
@@ -202,3 +204,23 @@ def test_license_identifiers():
     assert found("SPDX-License-Identifier: GPL-2.0-or-later") == ["gpl-2.0"]
     assert found("SPDX-License-Identifier: CC-BY-SA-4.0") == ["cc-by-sa"]
     assert found("Creative Commons Attribution-NonCommercial-ShareAlike") == ["cc-by-nc-sa"]
+
+
+def test_block_keys_are_compared_in_little_memory():
+    """Made-up keys: sets 2n and 2n + 1 share one, and set 0 came from two slices."""
+    n_sets, n_keys = 200, 2000
+    own = np.array([(node, 5, 1, n_keys) for node in range(n_sets)])
+    keys = np.random.default_rng(2).integers(0, 2 ** 48, (n_sets, n_keys))
+    keys[1::2, 0] = keys[::2, 0]
+    short = keys.view(np.uint8).reshape(n_sets, n_keys * 8).reshape(n_sets, n_keys, 8)[:, :, :ngram_join.KEY_BYTES]
+    table = pa.table({"bucket": pa.array([3] * (n_sets + 1), pa.int32()),
+                      "keys": [s.tobytes() for s in short] + [short[0].tobytes()],
+                      "sets": [o.tobytes() for o in own] + [own[0].tobytes()]})
+    tracemalloc.start()
+    found = [row for part in range(ngram_join.KEY_PARTS) for batch in ngram_join.shared_keys(table, part)
+             for row in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(row["node"] for row in found) == list(range(n_sets))
+    assert {row["n_sets"] for row in found} == {2}
+    assert peak < 16 * keys.size  # bytes a key; all at once take over 30
