@@ -13,6 +13,10 @@ This is Spark's own stateful streaming (watermark, window, append mode,
 checkpoint).  A report is late when a report of an earlier micro-batch had
 already passed its hour; Spark's file source never re-reads a file it has
 seen, so a file landed again under the same name adds nothing.
+
+An open hour is one row of state per expressway, so the state lies in few
+partitions.  Every micro-batch runs a task for each, and each task reports to
+the driver on all of them.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from roadwatch.functions.windows import HOUR_SECONDS
 from roadwatch.operators.exit_lanes import EXIT_LANE
 from roadwatch.sources import text
 
+#: Partitions of the counts' state; a checkpoint keeps the number it was made with.
+STATE_PARTITIONS = 8
+
 
 def landed_files(spark: SparkSession, landing_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,6 +82,18 @@ def start_exit_lane_counts(spark: SparkSession, landing_dir: str, output_dir: st
                            checkpoint_dir: str, available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the counts and the rejected-file report; both append Parquet files."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # A query copies the session's settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        return _start_queries(spark, landing_dir, output_dir, checkpoint_dir, available_now,
+                              max_files_per_trigger)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def _start_queries(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                   available_now: bool, max_files_per_trigger: int | None) -> list[StreamingQuery]:
     checked = checked_files(landed_files(spark, landing_dir, max_files_per_trigger))
     queries = []
     for name, df in (("counts", exit_lane_counts_from_files(checked)),

@@ -35,3 +35,17 @@ def test_landing_folder_counts_and_rejections(spark):
     rejected = {(os.path.basename(r["file_path"]), r["line_no"], r["value"])
                 for r in spark.read.parquet(f"{work}/out/rejected_files").collect()}
     assert rejected == {("c.csv", 1, "time,vid,speed,xway,lane,dir,seg,pos"), ("d.csv", 2, "")}
+
+
+def test_counts_keep_their_state_in_few_partitions(spark):
+    work = tempfile.mkdtemp(prefix="landing-")
+    land(f"{work}/landing", "a.csv", "10,1,50,0,4,0,11,5\n", 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        counts, rejected = start_exit_lane_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    counts.awaitTermination(), rejected.awaitTermination()
+    assert counts.lastProgress["stateOperators"][0]["numShufflePartitions"] <= 8
