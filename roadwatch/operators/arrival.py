@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.rows import join_per_key
 from roadwatch.functions.windows import HOUR_SECONDS, check_window_seconds, window_start
 from roadwatch.sources.sinks import work_table
 
@@ -114,10 +115,10 @@ def mark_late(rows: DataFrame, *, keys: tuple[str, ...] = (),
 
     Such an arrival lies in a later window of the same ``keys``, so a row is
     late exactly when some later window holds a smaller ``recv_seq``.  Only a
-    table of one row per window is sorted for that, never the rows.  Rows that
-    arrive in the order of several columns name them in ``order``.
-    ``carried`` is the largest time seen before these rows, as in
-    :func:`with_max_time_before`.
+    table of one row per window is sorted for that, never the rows, and a
+    window's rows are not gathered in one task either.  Rows that arrive in the
+    order of several columns name them in ``order``.  ``carried`` is the largest
+    time seen before these rows, as in :func:`with_max_time_before`.
     """
     later = (Window.partitionBy(*keys).orderBy(F.desc("window_end"))
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -137,7 +138,7 @@ def mark_late(rows: DataFrame, *, keys: tuple[str, ...] = (),
     windows = windows.select(*keys, "window_end", "closed_by",
                              (F.col("carried_max") >= F.col("window_end")).alias("was_closed"))
     late = F.col("was_closed") | (seq > F.col("closed_by"))
-    return (rows.join(windows, [*keys, "window_end"], "left")
+    return (join_per_key(rows, work_table(windows, "windows"), [*keys, "window_end"], "left")
             .withColumn("late", F.coalesce(late, F.lit(False))).drop("closed_by", "was_closed"))
 
 
