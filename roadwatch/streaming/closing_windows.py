@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.functions.rows import join_per_key
 from roadwatch.functions.windows import window_start
 from roadwatch.operators.arrival import mark_late
 from roadwatch.sources.sinks import partition_values, path_exists, replace_partitions
@@ -177,7 +178,7 @@ class WindowedStreamJob:
             return
         partials = partials.filter(F.col("batch_id") <= batch_id)
         if keys:
-            partials = (partials.join(limits, keys)
+            partials = (join_per_key(partials, limits.checkpoint(eager=True), keys)
                         .filter((F.col("window_end") > F.col("low"))
                                 & (F.col("window_end") <= F.col("high")))
                         .drop("low", "high"))

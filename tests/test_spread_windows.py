@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.functions import rows as joins
 from roadwatch.operators import arrival
+from roadwatch.sources.tables import POSITION_REPORTS_SCHEMA, SPEED_CHECKS_SCHEMA
+from roadwatch.streaming.jobs import SPEEDING_BY_CHECK_SCHEMA, speeding_vehicles_by_check_job
 
 
 @pytest.fixture
@@ -34,3 +38,21 @@ def test_a_window_is_marked_by_several_tasks(spark, plain_joins, monkeypatch, br
     assert {r.recv_seq for r in marked.where("late").collect()} == set(range(901, 1000))
     assert marked.count() == 1000
     assert tasks_of(marked.where("window_end = 3600")) > 1
+
+
+def test_a_closing_window_of_one_check_is_merged_by_several_tasks(spark, plain_joins, tmp_path):
+    checks = spark.createDataFrame([(1, 3600, 0, 9, 50, "made up")], SPEED_CHECKS_SCHEMA)
+    job, tasks = speeding_vehicles_by_check_job(checks), []
+
+    def merge(partials):
+        tasks.append(tasks_of(partials))
+        return job.merge(partials)
+
+    watched = dataclasses.replace(job, merge=merge)
+    for batch in range(2):
+        reports = spark.createDataFrame([(10 + batch, 5 + batch, 60, 0, 1, 0, 3, 9, batch)], POSITION_REPORTS_SCHEMA)
+        watched.process_batch(reports, batch, str(tmp_path))
+    watched.flush(spark, str(tmp_path))
+    assert tasks[-1] == 2
+    emitted = watched.output(spark, str(tmp_path), "speeding", SPEEDING_BY_CHECK_SCHEMA).collect()
+    assert [tuple(r) for r in emitted] == [(1, 10, 0, 2, "[ 5 - 6 ]")]
