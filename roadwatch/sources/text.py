@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.fields import (exact_decimal, field_text, split_fields,
                                         strict_decimal, strict_integer)
+from roadwatch.functions.rows import BROADCAST_KEYS
 
 
 @dataclass(frozen=True)
@@ -183,7 +184,8 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file of any size is read in parts by several tasks.  Each part's lines
     are counted first, which tells how many lines stand before every part; a
-    line's number follows from its place within its part.
+    line's number follows from its place within its part.  The lines themselves
+    stay where they are read, unless there are very many files.
     """
     part = F.col("_metadata.file_block_start")
     lines = spark.read.text(path, lineSep="\n").select(
@@ -194,5 +196,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("file_name", "part", (F.coalesce(F.sum("n").over(before), F.lit(0))
                                                - F.col("first") + 1).alias("move"))
+    if len(lines.inputFiles()) <= BROADCAST_KEYS:
+        parts = F.broadcast(parts)
     return lines.join(parts, ["file_name", "part"]).select(
         "file_name", (F.col("row") + F.col("move")).alias("line_no"), "value", "landed_at")
