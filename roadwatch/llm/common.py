@@ -55,7 +55,11 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``most`` bytes of text, or one row."""
+    """Cut Arrow batches so that each holds about ``most`` bytes of text, or one row.
+
+    After the last one, memory that Arrow has free goes back to the system, as
+    Python workers outlive their tasks.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -70,3 +74,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 start, held = i, 0
             held += size
         yield batch.slice(start)
+    batch = None
+    pa.default_memory_pool().release_unused()

@@ -47,7 +47,12 @@ MIN_SCRIPT_SHARE = 0.05
 SWITCH_PENALTY = 12.0
 #: The most that one word may say for one language against another.
 WORD_SPREAD = 6.0
-REMEMBERED_WORDS = 400_000
+#: Words whose scores a task keeps before it forgets them all.
+REMEMBERED_WORDS = 200_000
+#: New words scored at a time; each takes some 20 rows of letter statistics.
+SCORED_WORDS = 10_000
+#: Text bytes labelled at a time.
+LABELLED_BYTES = 4 << 20
 
 UNDETERMINED = "und"
 letters_and_signs = re.compile(r"[^\W\d_]+").findall
@@ -159,26 +164,28 @@ class WordScores(dict):
 
     def learn(self) -> None:
         """Score the words met since the last call."""
-        if self.new:
-            self.table = np.vstack([self.table, self.model.word_scores(self.new)])
-            self.new = []
+        parts = [self.model.word_scores(self.new[i:i + SCORED_WORDS])
+                 for i in range(0, len(self.new), SCORED_WORDS)]
+        self.table = np.vstack([self.table, *parts])
+        self.new = []
 
 
-def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+def best_paths(table: np.ndarray, words: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi over many texts at once: a language number for every word.
 
-    ``scores`` holds the texts' words in a row, ``sizes`` their numbers.  Step
-    t handles word t of every text that long; texts are sorted so that these
-    are the first ones.
+    ``words`` holds the texts' words in a row, each as its row of scores in
+    ``table``, and ``sizes`` how many a text has.  Step t handles word t of
+    every text that long; texts are sorted so that these are the first ones.
     """
     order = np.argsort(-sizes, kind="stable")
     starts = (np.cumsum(sizes) - sizes)[order]
     sizes = sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(1, longest + 1), "right")
-    came_from = np.empty(scores.shape, np.int8 if scores.shape[1] < 128 else np.int16)
-    own = np.arange(scores.shape[1])
-    reached = np.zeros((len(sizes), scores.shape[1]), np.float32)
+    n_languages = table.shape[1]
+    came_from = np.empty((len(words), n_languages), np.int8 if n_languages < 128 else np.int16)
+    own = np.arange(n_languages)
+    reached = np.zeros((len(sizes), n_languages), np.float32)
     for t in range(longest):
         now = reached[:active[t]]
         at = starts[:active[t]] + t
@@ -186,9 +193,9 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndar
         change = now.max(1, keepdims=True) - penalty
         came_from[at] = np.where(change > now, top[:, None], own)
         np.maximum(now, change, out=now)
-        now += scores[at]
+        now += table[words[at]]
         now -= now.max(1, keepdims=True)
-    path = np.empty(len(scores), came_from.dtype)
+    path = np.empty(len(words), came_from.dtype)
     state = reached.argmax(1)
     for t in range(longest - 1, -1, -1):
         at = starts[:active[t]] + t
@@ -214,28 +221,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     through, but for ones named like the three new columns.
     """
     docs = docs.drop("lang_pred", "score", "spans")
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordScores(model)
-        for batch in text_slices(batches, most=32 << 20):
-            if len(known) > REMEMBERED_WORDS:
-                known = WordScores(model)
-            numbers, letters = [], []
-            for text in batch.column("text"):
-                words = words_of((text.as_py() or "").lower()) if model.languages else []
-                numbers.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-                letters.append(np.fromiter(map(len, words), np.int32, len(words)))
-            sizes = np.array([len(n) for n in numbers], np.int64)
-            known.learn()
-            scores, letters = known.table[np.concatenate(numbers)], np.concatenate(letters)
-            path = best_paths(scores, sizes, switch_penalty) if len(scores) else scores[:, 0:0]
-            yield _summary(batch, model.languages, sizes, scores, letters, path)
-
     schema = T.StructType(docs.schema.fields + T.StructType.fromDDL(SPANS_SCHEMA).fields)
-    return docs.mapInArrow(label, schema)
-
-
-def _summary(batch: pa.RecordBatch, languages: list[str], sizes: np.ndarray, scores: np.ndarray,
-             letters: np.ndarray, path: np.ndarray) -> pa.RecordBatch:
+    return docs.mapInArrow(lambda batches: label_batches(batches, model, switch_penalty), schema)
+
+
+def label_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel,
+                  switch_penalty: float = SWITCH_PENALTY) -> Iterator[pa.RecordBatch]:
+    """``identify_languages`` for the rows of one task, in memory that batch sizes don't change."""
+    known = WordScores(model)
+    for batch in text_slices(batches, most=LABELLED_BYTES):
+        if len(known) > REMEMBERED_WORDS:
+            known = WordScores(model)
+        numbers, letters = [], []
+        for text in batch.column("text"):
+            words = words_of((text.as_py() or "").lower()) if model.languages else []
+            numbers.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+            letters.append(np.fromiter(map(len, words), np.int32, len(words)))
+        sizes = np.array([len(n) for n in numbers], np.int64)
+        known.learn()
+        numbers, letters = np.concatenate(numbers), np.concatenate(letters)
+        path = best_paths(known.table, numbers, sizes, switch_penalty)
+        yield _summary(batch, model.languages, sizes, known.table, numbers, letters, path)
+
+
+def _summary(batch: pa.RecordBatch, languages: list[str], sizes: np.ndarray, table: np.ndarray,
+             words: np.ndarray, letters: np.ndarray, path: np.ndarray) -> pa.RecordBatch:
     predicted, sure, spans = [], [], []
     ends = np.cumsum(sizes)
     for start, end in zip((ends - sizes).tolist(), ends.tolist()):
@@ -251,7 +261,7 @@ def _summary(batch: pa.RecordBatch, languages: list[str], sizes: np.ndarray, sco
         total = np.bincount(own, weights=length, minlength=len(languages))
         best = int(total.argmax())
         # Evidence against the runner-up, over the words of the main language.
-        summed = scores[start:end][own == best].sum(0)
+        summed = table[words[start:end][own == best]].sum(0)
         margin = summed[best] - max(np.delete(summed, best), default=summed[best] - WORD_SPREAD)
         predicted.append(languages[best])
         sure.append(float(total[best] / total.sum() / (1 + math.exp(-min(float(margin), 50.0)))))

@@ -12,7 +12,6 @@ block, and stops once no pair left can reach its bound.  The result is exact.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -40,7 +39,6 @@ KEY_PARTS = 8
 
 #: N-grams a task compares at a time, and the least that a document counts for.
 SLICE_GRAMS, LEAST_GRAMS = 400_000, 400
-REMEMBERED_WORDS = 600_000
 PRODUCT_CELLS = 8_000_000
 
 
@@ -51,19 +49,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-class WordHashes(dict):
-    """Stable 64-bit hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-@functools.cache
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def gram_set(text: str | None, size: int) -> np.ndarray:
     """The sorted hashes of a text's distinct ``size``-word n-grams.
 
@@ -71,10 +56,7 @@ def gram_set(text: str | None, size: int) -> np.ndarray:
     with fewer words is one n-gram; one without words has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = word_hashes()
-    if len(hashes) > REMEMBERED_WORDS:
-        hashes.clear()
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if not words:
         return values
     n = max(1, len(words) - size + 1)
@@ -186,7 +168,7 @@ def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int
     set's alone and end where they arrive.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=8 << 20):
             sets = {}
             for text in batch.column("text"):
                 grams = gram_set(text.as_py(), words)
@@ -215,7 +197,6 @@ def shared_blocks(docs: DataFrame, words: int, similarity: float, n_buckets: int
                  pa.array(sets_of, pa.binary())], names=["bucket", "keys", "sets"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_hashes().clear()  # an earlier task of this process may have left many
         for table in sorted_runs(batches, ["bucket"]):
             for part in range(KEY_PARTS):
                 yield from shared_keys(table, part)

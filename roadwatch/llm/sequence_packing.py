@@ -37,7 +37,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN_LETTERS, LATIN_NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾"
 
 #: Words a Python worker remembers the ids of before it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 
 
 class WordIds(dict):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadwatch.llm import embedding_dedup, language_id, sequence_packing, source_mixing, toxicity
@@ -142,3 +144,17 @@ def test_every_letter_gets_the_tokenizers_ids():
 def test_numbers_are_no_letters():
     assert language_id.words_of("½ ² ① Ⅷ 12") == []
     assert language_id.words_of("x² ½ état") == ["x", "état"]
+
+
+def test_labelling_languages_takes_little_memory_for_large_batches():
+    """Made-up texts of 16 MB in one batch, with 60,000 different words."""
+    model = language_id.LanguageModel(["en", "fr"], {}, np.zeros((1, 2), np.float32), {})
+    names = ["".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(60_000)]
+    texts = [" ".join(names[i * 15:i * 15 + 15] * 53) for i in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in language_id.label_batches(iter([batch]), model))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 40 << 20
